@@ -1,0 +1,46 @@
+"""Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="earlytally-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The folder that the caller chose, or else a new one inside the shared folder."""
+    if out_dir is not None:
+        return str(out_dir)
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Computes `rows` once and keeps them in the shared folder, safe from lost executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet in a new folder of `parent` or of the shared folder.
+
+    Spark then knows the true size of the rows, and broadcasts them exactly if they are small.
+    """
+    spark = rows.sparkSession
+    folder = f"{parent or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
