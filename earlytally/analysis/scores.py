@@ -10,7 +10,7 @@ from earlytally.functions.lookup import array_of
 from earlytally.functions.voters import party, valid_score
 from earlytally.operators.measures import weighted_counts
 from earlytally.plans.ballots import kept_in_election
-from earlytally.plans.tally import match_profiles, voter_profiles, with_crosswalk
+from earlytally.plans.tally import match_profiles, merge_heavy_ids, voter_profiles, with_crosswalk
 from earlytally.plans.voters import electorate
 from earlytally.rules import STANDARD_RULES
 from earlytally.sources.folder import read_tables
@@ -66,7 +66,8 @@ def sweep_cutoffs(
     dem_up_to = F.coalesce(
         *[F.when(party(replace(STANDARD_RULES, score_cutoff=c)) == "Dem", c) for c in cutoffs]
     )
-    tally = match_profiles(kept, voter_profiles(voters, dem_up_to=dem_up_to), keep=["dem_up_to"])
+    profiles = merge_heavy_ids(voter_profiles(voters, dem_up_to=dem_up_to))
+    tally = match_profiles(kept, profiles, keep=["dem_up_to"])
     split = {
         "DemVotedCount": "dem_up_to >= Cutoff",
         "RepVotedCount": "party != 'Unknown' AND (dem_up_to IS NULL OR dem_up_to < Cutoff)",

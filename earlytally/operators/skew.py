@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlytally.operators.joins import join_null_safe
+from earlytally.storage.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.earlytally.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 100_000
+DEFAULT_HEAVY_ROWS = 20_000
 
 # Bounds everything that is collected or broadcast per heavy key. A key that misses the cut is
 # outweighed by this many others, so the plain plan spreads it well enough.
 MAX_HEAVY_KEYS = 2_000
 
 # How often the probe expects to meet a key that is just heavy.
-_PROBE_HITS = 100
+_PROBE_HITS = 40
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,7 @@ def left_join_many(unique: DataFrame, many: DataFrame, keys: Sequence[str]) -> D
     joined = light_unique.join(light_many, keys, "left")
     if heavy_many is None:
         return joined
+    heavy_unique = materialize(heavy_unique)
     matched = heavy_many.join(F.broadcast(heavy_unique), keys)
     # A key without partners lands here if it shares its hash with a heavy key.
     unmatched = heavy_unique.join(heavy_many.select(*keys).distinct(), keys, "left_anti")

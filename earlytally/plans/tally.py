@@ -1,8 +1,8 @@
 """The tally: kept records joined to the voter file, as weighted rows that reports add up.
 
 The published reports count a ballot once for every voter-file row and crosswalk row that it
-matches. Instead of repeating rows, the joins here first collapse lookup rows that count alike,
-and carry their number as `weight`. An id that fills much of the voter file therefore reaches
+matches. Instead of repeating rows, lookup rows that count alike can be merged before the join,
+with their number as `weight`. An id that fills much of the voter file therefore reaches
 its task as a few rows. A negative weight takes a count back.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from earlytally.functions.ballots import channel, is_outstanding, is_voted, receipt_day
 from earlytally.functions.voters import party, party_or_unknown
 from earlytally.operators.measures import roll_up
+from earlytally.operators.skew import HeavyKeys
 from earlytally.rules import STANDARD_RULES, Rules
 
 # `matched` is the part of the weight that has a voter-file id.
@@ -28,21 +29,29 @@ def tally_ballots(
     `county_name` is the voter file's alone until `with_crosswalk` completes it. `keep` names
     further columns to carry along.
     """
-    return match_profiles(kept, voter_profiles(voters, rules), keep, rules)
+    return match_profiles(kept, merge_heavy_ids(voter_profiles(voters, rules)), keep, rules)
 
 
 def voter_profiles(voters: DataFrame, rules: Rules = STANDARD_RULES, **traits: Column) -> DataFrame:
-    """The voter file with the rows of one id, place, party and further `traits` merged."""
-    return (
-        voters.withColumns({"party": party(rules), **traits})
-        .withColumnsRenamed(
-            {"state_file_id": "identification_number", "precinct_name": "file_precinct"}
-        )
-        .groupBy("identification_number", "county_name", "file_precinct", "party", *traits)
-        .agg(F.expr("count(*) AS weight"), F.expr("count(voter_file_id) AS matched"))
+    """The id, place, party and further `traits` of each voter-file row, with a weight of 1."""
+    named = voters.where(F.isnotnull("state_file_id"))
+    return named.withColumns({"party": party(rules), **traits}).selectExpr(
+        "state_file_id AS identification_number",
+        "county_name",
+        "precinct_name AS file_precinct",
+        "party",
+        *traits,
+        "1L AS weight",
+        "bigint(voter_file_id IS NOT NULL) AS matched",
     )
 
 
+def merge_heavy_ids(profiles: DataFrame) -> DataFrame:
+    """Merges the equal profiles of heavy ids. For the rest that would only cost a shuffle."""
+    light, heavy = HeavyKeys.find(profiles, ["identification_number"]).split(profiles)
+    return light if heavy is None else light.unionByName(condensed(heavy))
+
+
 def match_profiles(
     kept: DataFrame, profiles: DataFrame, keep: Sequence[str] = (), rules: Rules = STANDARD_RULES
 ) -> DataFrame:

@@ -42,7 +42,9 @@ def conform(rows: DataFrame, schema: StructType, table: str, *, strict: bool = F
         if converted[field.name] is None:
             expected = field.dataType.simpleString()
             raise SchemaError(f"{table}.{field.name} is {actual.simpleString()}, not {expected}")
-    return rows.select(*schema.names).withColumns(converted)
+    if rows.columns != schema.names:
+        rows = rows.select(*schema.names)
+    return rows.withColumns(converted) if converted else rows
 
 
 def _conversion(field: StructField, actual: DataType, table: str) -> Column | None:

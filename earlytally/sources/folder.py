@@ -1,7 +1,10 @@
 """Input tables in a data folder, each a Parquet file or folder called ``<table>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from earlytally.operators.parallel import side_by_side
 from earlytally.schemas import INPUTS
 from earlytally.sources.conform import conform
 from earlytally.storage.files import Files
@@ -19,14 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, strict: bool =
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return side_by_side(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input table as a stream of the files that land in it, in its declared schema."""
-    if Files(spark).holds_data(f"{data_dir}/{name}.parquet"):
+    """One input table as a stream of the files that land in it, in its declared schema.
+
+    What has landed so far is checked against that schema first.
+    """
+    if not Files(spark).is_empty_folder(f"{data_dir}/{name}.parquet"):
         read_table(spark, data_dir, name, strict=True)
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch is not None:

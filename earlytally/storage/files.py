@@ -6,13 +6,15 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Files:
     """Hadoop's file system interface with the session's settings, taking paths as text."""
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop("fs.Path")
 
     def exists(self, path: str) -> bool:
@@ -26,18 +28,18 @@ class Files:
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def holds_data(self, path: str) -> bool:
-        """True for a file, or a folder with something in it."""
+    def is_empty_folder(self, path: str) -> bool:
+        """True for a folder with nothing but hidden entries."""
         system, location = self._locate(path)
         if not system.exists(location):
             return False
         entries = system.listStatusIterator(location)
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
+            if not entries.next().getPath().getName().startswith(_HIDDEN):
+                return False
+        return True
 
     def make_folder(self, path: str) -> None:
         """Creates a folder and its parents."""

@@ -13,7 +13,7 @@ remove. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,13 +68,12 @@ class Table:
 
     def exists(self) -> bool:
         """True once a write has finished."""
-        return bool(self._current())
+        return any(self._finished())
 
     def has_batch(self, batch: int | None) -> bool:
         """True if this batch or a later one has been written. Batch numbers must rise."""
-        return batch is not None and any(
-            version.batch is not None and version.batch >= batch for version in self._current()
-        )
+        last = None if batch is None else self._last_batch()
+        return last is not None and batch <= last
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the frame."""
@@ -82,12 +81,12 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Makes `rows` the whole content of the table."""
-        if not self.has_batch(batch):
+        if not self._is_replay(batch):
             self._commit(rows, self._next_version(is_full=True, batch=batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Adds `rows` to the table."""
-        if not self.has_batch(batch):
+        if not self._is_replay(batch):
             self._commit(rows, self._next_version(is_full=False, batch=batch))
 
     def superseded(self) -> list[str]:
@@ -104,16 +103,30 @@ class Table:
         ]
         return sorted(versions, key=lambda version: version.number)
 
+    def _finished(self) -> Iterator[_Version]:
+        """The versions whose write finished, newest first."""
+        return (v for v in reversed(self._versions()) if self._files.exists(f"{v.path}/{_MARKER}"))
+
     def _current(self) -> list[_Version]:
         """The finished versions from the last full one on, oldest first."""
         current = []
-        for version in reversed(self._versions()):
-            if self._files.exists(f"{version.path}/{_MARKER}"):
-                current.insert(0, version)
-                if version.is_full:
-                    break
+        for version in self._finished():
+            current.insert(0, version)
+            if version.is_full:
+                break
         return current
 
+    def _last_batch(self) -> int | None:
+        return next((v.batch for v in self._finished() if v.batch is not None), None)
+
+    def _is_replay(self, batch: int | None) -> bool:
+        """Only the last batch can come again; skipping an older number would lose its rows."""
+        if not self.has_batch(batch):
+            return False
+        if batch != self._last_batch():
+            raise RuntimeError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
+        return True
+
     def _next_version(self, *, is_full: bool, batch: int | None = None) -> _Version:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = f"{number:06d}-{'full' if is_full else 'delta'}"
@@ -132,7 +145,9 @@ class Table:
         rows = rows.withColumns(layout)
         if self.sorted_by:
             order = [*layout, *self.sorted_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # Left to itself, Spark would have one task create all the folders of a small table.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         writer = rows.write.partitionBy(*layout).option("ignoreNullFields", False)
         writer.save(version.path, format=self.file_format)
         for folder in folders:
@@ -196,12 +211,19 @@ class KeyedTable(Table):
             rows = without_keys_in(rows, changes, self.keys).unionByName(newest)
         return rows.where("NOT _deleted").select(*self.schema.names)
 
+    def rows_for(self, others: DataFrame) -> DataFrame:
+        """The rows with a key that is in `others`. Versions are compared for those keys alone."""
+        versions = self._scan([version.path for version in self._current()])
+        wanted = with_keys_in(versions, others, self.keys)
+        newest = first_per_key(wanted, self.keys, [F.desc("_version")])
+        return newest.where("NOT _deleted").select(*self.schema.names)
+
     def improvements(self, candidates: DataFrame, order: Sequence[Column]) -> DataFrame:
         """Per key, the first candidate in `order`, if it comes before the stored row."""
         best = first_per_key(candidates.select(*self.schema.names), self.keys, order)
         if not self.exists():
             return best
-        rivals = with_keys_in(self.read(), best, self.keys).withColumn("_is_new", F.lit(False))
+        rivals = self.rows_for(best).withColumn("_is_new", F.lit(False))
         field = rivals.unionByName(best.withColumn("_is_new", F.lit(True)))
         return first_per_key(field, self.keys, [*order, "_is_new"]).where("_is_new").drop("_is_new")
 
@@ -209,7 +231,7 @@ class KeyedTable(Table):
         self, changes: DataFrame, batch: int | None = None, deleted: Column | None = None
     ) -> None:
         """Inserts or replaces one row per key, and removes the keys whose row meets `deleted`."""
-        if self.has_batch(batch):
+        if self._is_replay(batch):
             return
         changes = changes.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
         changes = changes.select(*self.schema.names, "_deleted")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.changes import is_delete
 from earlytally.functions.dates import hour_start
-from earlytally.operators.joins import with_keys_in
 from earlytally.operators.measures import roll_up
 from earlytally.schemas import LONG, MOMENT, TEXT, schema_of
 from earlytally.sources.folder import stream_table
@@ -38,12 +37,13 @@ def stream_hourly_activity(
     hours = KeyedTable(spark, f"{out_dir}/hours", HOURS_SCHEMA, _HOUR)
 
     def update(batch: Batch) -> None:
-        # Picking the repeats out first lets Spark filter the stored ids instead of shuffling them.
         entries = _entries(batch.rows).distinct()
-        repeats = seen.read().join(entries, "change_id", "left_semi")
+        # Ids rise over time, so this range lets Parquet statistics skip most of the stored ones.
+        lowest, highest = batch.rows.agg(F.min("change_id"), F.max("change_id")).first()
+        repeats = seen.rows_for(batch.rows).where(F.col("change_id").between(lowest, highest))
         fresh = batch.stage(entries.join(repeats, "change_id", "left_anti"))
         added = roll_up(fresh, _HOUR, _COUNTS)
-        so_far = with_keys_in(hours.read(), added, _HOUR)
+        so_far = hours.rows_for(added)
         hours.merge(roll_up(so_far.unionByName(added), _HOUR, _COUNTS), batch.number)
         seen.merge(fresh, batch.number)
 

@@ -11,7 +11,8 @@ from earlytally.functions.changes import earliest_first, is_delete, is_issue
 from earlytally.functions.dates import moment
 from earlytally.operators.joins import overlay
 from earlytally.operators.ranking import first_per_key
-from earlytally.operators.skew import left_join_many, rows_of_keys, with_group_aggregates
+from earlytally.operators.skew import left_join_many, with_group_aggregates
+from earlytally.operators.small import literal_frame
 from earlytally.plans.ballots import VOTER_IN_ELECTION
 from earlytally.schemas import LONG, MOMENT, TEXT, extend, schema_of
 from earlytally.sources.folder import stream_table
@@ -51,23 +52,23 @@ def stream_overdue_ballots(
     events = KeyedTable(spark, f"{out_dir}/events", _EVENTS, ["change_id"])
     unsettled = KeyedTable(spark, f"{out_dir}/unsettled", OVERDUE_SCHEMA, ["record_id"])
     alerts = KeyedTable(spark, f"{out_dir}/alerts", OVERDUE_SCHEMA, ["record_id"])
-    clock = Table(spark, f"{out_dir}/clock", schema_of(changed_at=MOMENT))
+    clock = Table(spark, f"{out_dir}/clock", schema_of(now=MOMENT))
 
     def update(batch: Batch) -> None:
         arrived = batch.stage(_issues_and_settlements(batch.rows))
-        known = batch.stage(rows_of_keys(events.read(), arrived.select("record_id")))
+        known = batch.fetch(events, arrived.select("record_id"))
         assessed = batch.stage(assess_issues(known.unionByName(arrived)))
         unsettled.merge(assessed, batch.number, deleted=F.col("settled"))
 
-        times = clock.read().union(batch.rows.select("changed_at"))
-        (before,), (now,) = (t.agg(F.max("changed_at")).first() for t in (clock.read(), times))
+        times = clock.read().unionByName(batch.rows.select("changed_at"), allowMissingColumns=True)
+        before, now = times.selectExpr("max(now)", "max(coalesce(now, changed_at))").first()
         due_at = F.col("due_at")
         is_due = due_at < moment(now)
         fell_due = unsettled.read().where(is_due & (due_at >= moment(before)))
         verdicts = overlay(fell_due.withColumn("settled", F.lit(False)), assessed, ["record_id"])
         alerts.merge(verdicts, batch.number, deleted=F.col("settled") | ~is_due)
         events.merge(arrived, batch.number)
-        clock.replace(spark.range(1).select(moment(now).alias("changed_at")), batch.number)
+        clock.replace(literal_frame(spark, clock.schema, [(moment(now),)]), batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
     process_available(changes, out_dir, update)
@@ -108,15 +109,9 @@ def stream_second_returns(
         marked = batch.rows.where(~is_delete() & names_election() & has_id() & is_voted())
         marked = marked.withColumnRenamed("changed_at", "returned_at")
         earlier = batch.stage(returns.improvements(marked, [F.asc("returned_at")]))
-        known = batch.stage(rows_of_keys(returns.read(), earlier.select(*VOTER_IN_ELECTION)))
-        first = F.min(F.struct("returned_at", "record_id"))
-        ranked = with_group_aggregates(
-            overlay(known, earlier, _RETURN), VOTER_IN_ELECTION, first=first, records=F.count("*")
-        )
+        known = batch.fetch(returns, earlier.select(*VOTER_IN_ELECTION))
+        verdicts = _rank_returns(known, earlier)
         # A late change can make an alerted record the first; its alert then goes.
-        verdicts = ranked.where("records > 1").selectExpr(
-            "*", "first.record_id AS first_record_id", "first.returned_at AS first_returned_at"
-        )
         alerts.merge(verdicts, batch.number, deleted=F.expr("record_id = first_record_id"))
         returns.merge(earlier, batch.number)
 
@@ -125,6 +120,23 @@ def stream_second_returns(
     return alerts.read()
 
 
+def _rank_returns(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The returns whose alert may have changed, each beside its voter's first return.
+
+    A filler id is in nearly every batch, so its old alerts are redone only if its first is new.
+    """
+    returns = overlay(
+        known.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)), _RETURN
+    )
+    first = F.min(F.struct("returned_at", "record_id", "is_new"))
+    return (
+        with_group_aggregates(returns, VOTER_IN_ELECTION, first=first, records=F.count("*"))
+        .where("records > 1 AND (is_new OR first.is_new)")
+        .withColumn("first_record_id", F.col("first.record_id"))
+        .withColumn("first_returned_at", F.col("first.returned_at"))
+    )
+
+
 def _issues_and_settlements(changes: DataFrame) -> DataFrame:
     """The changes that can decide an alert. All are kept: a late issue can move the due date."""
     settles = has_receipt() | has_status("Deleted") | is_delete()

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import most_resolved_first
-from earlytally.operators.joins import with_keys_in
 from earlytally.operators.measures import roll_up
 from earlytally.plans.ballots import VOTER_IN_ELECTION, live_records
 from earlytally.plans.elections import election_activity, most_active, of_election
-from earlytally.plans.tally import match_profiles, net_change, voter_profiles
+from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
 from earlytally.schemas import BALLOTS, DATE, LONG, MOMENT, TEXT, schema_of
 from earlytally.sources.folder import read_table, stream_table
@@ -56,7 +55,7 @@ def stream_daily_report(
     ends, the trend is redrawn from those counts without going back to the ballots.
     """
     out_dir = output_folder(spark, out_dir, "daily-stream")
-    voters = read_table(spark, data_dir, "voters")
+    profiles = merge_heavy_ids(voter_profiles(read_table(spark, data_dir, "voters")))
     kept = _open_kept(spark, out_dir)
     votes = Table(spark, f"{out_dir}/votes", _VOTES)
     activity = Table(spark, f"{out_dir}/activity", _ACTIVITY)
@@ -68,9 +67,9 @@ def stream_daily_report(
 
     def update(batch: Batch) -> None:
         better = batch.stage(_better_records(kept, batch.rows))
-        beaten = with_keys_in(kept.read(), better, VOTER_IN_ELECTION)
-        profiles = with_keys_in(voter_profiles(voters), better, ["identification_number"])
-        before, after = (match_profiles(k, profiles, ["election_name"]) for k in (beaten, better))
+        touched = profiles.join(better, "identification_number", "left_semi")
+        before = match_profiles(kept.rows_for(better), touched, ["election_name"])
+        after = match_profiles(better, touched, ["election_name"])
         change = net_change(before, after).where("voted")
         entries = votes.read().unionByName(change.select(*_VOTES.names))
         totals = roll_up(entries, _VOTES.names[:-1], ["weight"])

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from earlytally.loading.ballot_list import newer_changes, open_ballot_records
 from earlytally.loading.voter_file import newer_updates, open_voter_file
-from earlytally.operators.joins import overlay, with_keys_in
+from earlytally.operators.joins import overlay
 from earlytally.operators.measures import roll_up, sums
-from earlytally.operators.skew import rows_of_keys
+from earlytally.operators.parallel import side_by_side
 from earlytally.plans.ballots import kept_records
 from earlytally.plans.changes import still_present
 from earlytally.plans.elections import election_activity, most_active, of_election
-from earlytally.plans.tally import match_profiles, net_change, voter_profiles
+from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
 from earlytally.reports.precincts import (
     COUNTS,
     COUNTY_SCHEMA,
@@ -46,16 +46,17 @@ def stream_precinct_report(
     """
     out_dir = output_folder(spark, out_dir, "precinct-stream")
     voters, localities = read_tables(spark, data_dir, "voters", "localities")
+    profiles = merge_heavy_ids(voter_profiles(voters))
     records = open_ballot_records(spark, f"{out_dir}/records")
     report = _open_totals(spark, f"{out_dir}/report", PRECINCT_SCHEMA)
 
     def update(batch: Batch) -> None:
         changes = batch.stage(newer_changes(records, batch.rows))
         touched = batch.stage(_ids_touched_by(changes, records).distinct())
-        before = batch.stage(rows_of_keys(records.read(), touched))
+        before = batch.fetch(records, touched)
         after = overlay(before, changes, records.keys)
-        profiles = with_keys_in(voter_profiles(voters), touched, [_ID])
-        change = net_change(_tally(before, profiles), _tally(after, profiles))
+        their_profiles = profiles.join(touched, _ID, "left_semi")
+        change = net_change(_tally(before, their_profiles), _tally(after, their_profiles))
         _add_to_totals(report, change, localities, batch)
         records.merge(changes, batch.number)
 
@@ -84,14 +85,18 @@ def stream_county_report_two_feeds(
     report = Table(spark, f"{out_dir}/report", COUNTY_SCHEMA)
 
     def update(batch: Batch) -> None:
-        changes = batch.stage(newer_changes(records, batch.rows.where("is_ballot_change")))
-        updates = batch.stage(newer_updates(voter_file, batch.rows.where("NOT is_ballot_change")))
+        from_log = F.col("is_ballot_change")
+        changes, updates = side_by_side(
+            spark,
+            lambda: batch.stage(newer_changes(records, batch.rows.where(from_log))),
+            lambda: batch.stage(newer_updates(voter_file, batch.rows.where(~from_log))),
+        )
         ids = _ids_touched_by(changes, records).union(updates.select("state_file_id"))
         touched = batch.stage(ids.distinct())
 
-        old_records = batch.stage(rows_of_keys(records.read(), touched))
+        old_records = batch.fetch(records, touched)
         new_records = overlay(old_records, changes, records.keys)
-        old_voters = with_keys_in(voter_file.read(), touched.toDF("state_file_id"), voter_file.keys)
+        old_voters = voter_file.rows_for(touched.toDF("state_file_id"))
         new_voters = overlay(old_voters, updates, voter_file.keys)
         change = net_change(
             _tally(old_records, voter_profiles(still_present(old_voters))),
@@ -122,8 +127,7 @@ def _open_totals(spark: SparkSession, path: str, report: StructType) -> Table:
 
 def _ids_touched_by(changes: DataFrame, records: KeyedTable) -> DataFrame:
     """The ids that the changed records had before and have now."""
-    replaced = with_keys_in(records.read(), changes, records.keys)
-    return replaced.select(_ID).union(changes.select(_ID))
+    return records.rows_for(changes).select(_ID).union(changes.select(_ID))
 
 
 def _tally(records: DataFrame, profiles: DataFrame) -> DataFrame:
