@@ -19,7 +19,7 @@ STATUSES = ["Marked", "Pre-Processed", "On Machine", "Unmarked", "Issued", "Issu
 ODD_STATUSES = ["Deleted", "Not Issued", None, "MARKED", "Deleted ", "Late", ""]
 FLAGS = ["True", "True", "True", "False", "true", "True ", "", None]
 COUNTIES = ["Brelamoor", "Brelamoor", "BRELAMOOR", "Peñavorn", "O'Tarvley", "Orm (City)", "", None]
-PRECINCTS = ["1 School", "1_1", "101", "Café", 'Old "Mill" {\n},\\ ]', "😀" * 300, "\uffee", "", None]
+PRECINCTS = ["School", "1_1", "101", "Café", 'Old "Mill" {\n},\\ ]', "😀" * 300, "\uffee", "", None]
 OFFICES = ["BRELAMOOR CO", "BRELAMOOR CO", "PEÑAVORN CO", "ORM CITY", "TWICE", "NO COUNTY"]
 ODD_OFFICES = [" brelamoor co ", "PENAVORN C", "ORM CTY", "ELSEWHERE", "a", "", None]
 CODES = ["sd", "ld", "sr", "lr", "nd", "U", "I", "u", "SD ", "", None]
