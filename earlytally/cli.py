@@ -90,12 +90,14 @@ def _value_syntax(annotation: Any) -> dict[str, Any]:
         return {"action": "append", **_value_syntax(parts[0])}
     if origin is tuple:
         return {"nargs": len(parts), **_value_syntax(parts[0])}
+    if annotation is bool:
+        return {"action": "store_true"}
     return {"type": _PARSERS[annotation]}
 
 
 def _job_list() -> str:
     def entry(job: Job) -> str:
-        return f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}".replace("%", " percent")
+        return f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}"
 
     sections = ([f"{topic}:", *map(entry, jobs)] for topic, jobs in TOPICS.items())
     return "\n\n".join("\n".join(lines) for lines in sections)
