@@ -15,7 +15,8 @@ from earlytally.functions.ballots import (
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ranking import top_per_key
-from earlytally.plans.ballots import kept_in_election, kept_records
+from earlytally.operators.skew import with_group_aggregates
+from earlytally.plans.ballots import VOTER_IN_ELECTION, kept_in_election, kept_records
 from earlytally.sources.folder import read_table
 
 
@@ -65,19 +66,29 @@ def multiple_return_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_multiple_returns(ballots: DataFrame) -> DataFrame:
-    """One row per election and id with two or more distinct pairs of channel and receipt."""
+    """One row per election and id with two or more distinct pairs of channel and receipt.
+
+    Distinct counts multiply the rows that they shuffle, so they run only on the few ids whose
+    receipts or channels are not all equal.
+    """
+    returns = ballots.where(names_election() & has_id() & is_voted())
+    extremes = {
+        "first_receipt": F.min("ballot_receipt_date"),
+        "last_receipt": F.max("ballot_receipt_date"),
+        "by_mail": F.bool_or(channel() == "Mail"),
+        "in_person": F.bool_or(channel() == "InPerson"),
+    }
     return (
-        ballots.where(names_election() & has_id() & is_voted())
-        .withColumn("by_mail", channel() == "Mail")
+        with_group_aggregates(returns, VOTER_IN_ELECTION, **extremes)
+        .where("first_receipt < last_receipt OR (by_mail AND in_person)")
         .groupBy("election_name", "identification_number")
         .agg(
-            F.count_distinct("by_mail", "ballot_receipt_date").alias("return_count"),
-            F.min("ballot_receipt_date").alias("first_receipt"),
-            F.max("ballot_receipt_date").alias("last_receipt"),
-            (F.min("by_mail") != F.max("by_mail")).alias("both_channels"),
+            F.count_distinct(channel(), "ballot_receipt_date").alias("return_count"),
+            F.min("first_receipt").alias("first_receipt"),
+            F.max("last_receipt").alias("last_receipt"),
+            F.expr("bool_or(by_mail AND in_person) AS both_channels"),
             F.count_distinct("locality_name").alias("locality_count"),
         )
-        .where("return_count > 1")
     )
 
 

@@ -12,9 +12,10 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _RECEIPT = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
-def bare_line(line: Column | str) -> Column:
+def bare_line(line: Column) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(line, r"\A\uFEFF|\r\z", "")
+    mark, carriage_return = line.startswith("\ufeff").cast("int"), line.endswith("\r").cast("int")
+    return F.substring(line, mark + 1, F.length(line) - mark - carriage_return)
 
 
 def split_fields(line: Column, count: int) -> Column:

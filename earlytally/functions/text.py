@@ -19,6 +19,6 @@ def folder_name(text: Column | str) -> Column:
 
     The digest keeps apart names that differ only in case, punctuation or a long tail.
     """
-    label = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 48)
+    label = F.translate(F.substring(F.url_encode(text), 1, 48), "+%*.", "-___")
     digest = F.substring(F.sha2(text, 256), 1, 16)
     return F.coalesce(F.concat(label, F.lit("-"), digest), F.lit("none"))

@@ -8,7 +8,7 @@ from earlytally.functions.changes import is_delete, latest_first
 from earlytally.functions.voters import party
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import left_join_many
-from earlytally.plans.ballots import kept_in_election
+from earlytally.plans.ballots import VOTER, kept_in_election
 from earlytally.plans.changes import latest_updates
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.sources.folder import read_tables
@@ -27,12 +27,11 @@ def party_at_return_time(
 
 def attribute_returns(kept: DataFrame, master: DataFrame, updates: DataFrame) -> DataFrame:
     """An as-of join of one election's votes to the latest update at or before their receipt."""
-    voter = ["identification_number"]
     votes = with_registration(kept.where(has_id() & is_voted()), master)
     in_force = F.col("changed_at") <= F.col("ballot_receipt_date")
-    candidates = left_join_many(votes, _outcomes(updates), voter)
-    return first_per_key(candidates, voter, [in_force.desc(), *latest_first("update_id")]).select(
-        *voter,
+    candidates = left_join_many(votes, _outcomes(updates), VOTER)
+    return first_per_key(candidates, VOTER, [in_force.desc(), *latest_first("update_id")]).select(
+        *VOTER,
         "ballot_receipt_date",
         F.when(in_force, F.col("update_id")).alias("update_id"),
         F.when(in_force, F.col("new_county")).otherwise(F.col("file_county")).alias("county_name"),

@@ -79,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     }
     is_loaded = F.col("outcome") == "loaded"
     return (
-        lines.withColumn("bare_text", bare_line("line_text"))
+        lines.withColumn("bare_text", bare_line(F.col("line_text")))
         .withColumn("fields", split_fields(text, len(BALLOTS)))
         .withColumns(cells)
         .withColumn("received", receipt_time(written))

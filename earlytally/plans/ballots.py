@@ -9,8 +9,9 @@ from earlytally.operators.ranking import first_per_key
 from earlytally.plans.elections import choose_election, of_election
 from earlytally.rules import STANDARD_RULES, Rules
 
+VOTER = ("identification_number",)
 # The id leads because Spark sorts fastest when the first key differs early.
-VOTER_IN_ELECTION = ("identification_number", "election_name")
+VOTER_IN_ELECTION = (*VOTER, "election_name")
 
 
 def live_records(ballots: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -36,5 +37,4 @@ def kept_in_election(
 
     The result is partitioned by id alone, so a join to the voter file does not shuffle it again.
     """
-    chosen = of_election(ballots, choose_election(ballots, election))
-    return kept_records(chosen, ["identification_number"], rules)
+    return kept_records(of_election(ballots, choose_election(ballots, election)), VOTER, rules)

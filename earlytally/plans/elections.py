@@ -48,11 +48,16 @@ def most_active(activity: DataFrame) -> str | None:
 
 
 def choose_election(ballots: DataFrame, election: str | None = None) -> str:
-    """The election that the caller named, or else the active one."""
+    """The election that the caller named, or else the active one.
+
+    A name that no row has fails: a typing error must not publish a report of zeros.
+    """
     if election is None:
         election = most_active(election_activity(ballots))
-    if election is None:
-        raise NoElectionError
+        if election is None:
+            raise NoElectionError
+    elif of_election(ballots, election).isEmpty():
+        raise NoElectionError(f"no row of the ballot list names the election {election!r}")
     return election
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.text import folded
 from earlytally.operators.measures import roll_up, sums, weighted_counts
-from earlytally.plans.ballots import kept_in_election, kept_records
+from earlytally.plans.ballots import VOTER, kept_in_election, kept_records
 from earlytally.plans.elections import of_own_election
 from earlytally.plans.tally import tally_ballots, with_crosswalk
 from earlytally.rules import STANDARD_RULES, Rules
@@ -106,7 +106,7 @@ def report_lists(
 ) -> DataFrame:
     """The precinct reports of several ballot lists at once, each for its own election."""
     chosen = of_own_election(lists, list_key, elections)
-    kept = kept_records(chosen, ["identification_number", list_key])
+    kept = kept_records(chosen, [*VOTER, list_key])
     return count_precincts(tally_ballots(kept, voters, keep=[list_key]), localities, by=[list_key])
 
 

@@ -53,6 +53,8 @@ def test_reports_match_the_hand_worked_rows_in_order(spark, example_dir):
 
 def test_a_named_election_replaces_the_active_one(spark, example_dir):
     assert statewide_summary(spark, example_dir, election="Autumn").first().VotedCount == 1
+    with pytest.raises(NoElectionError, match="'autumn'"):
+        statewide_summary(spark, example_dir, election="autumn")
 
 
 @pytest.mark.parametrize(
