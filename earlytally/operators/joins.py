@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bounds the broadcast Bloom filter. With ten million keys it passes about 1% of the other rows.
+_FILTER_WORDS = 2**21
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,9 +21,23 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
+def likely_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `others`, and a few more, found without shuffling `rows`.
+
+    Use it ahead of an exact join to a far smaller frame that may still be too large to broadcast.
+    Each key sets four bits in one 64-bit word of a Bloom filter, which has one row per word.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({digest}, 24) % {_FILTER_WORDS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (0, 6, 12, 18))
+    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`."""
-    return join_null_safe(rows, others.select(*keys), keys, "left_semi")
+    """The rows of a large table whose key occurs in `others`. Few of the rest are shuffled."""
+    return join_null_safe(likely_in(rows, others, keys), others.select(*keys), keys, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

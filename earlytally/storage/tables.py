@@ -13,7 +13,7 @@ remove. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from earlytally.functions.text import folder_name
-from earlytally.operators.joins import with_keys_in, without_keys_in
+from earlytally.operators.joins import likely_in, with_keys_in, without_keys_in
 from earlytally.operators.ranking import first_per_key
+from earlytally.operators.skew import rows_of_keys
 from earlytally.operators.small import literal_frame
 from earlytally.schemas import LONG, TEXT, extend, schema_of
 from earlytally.storage.files import Files
@@ -203,13 +204,12 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the frame."""
-        paths = [version.path for version in self._current()]
-        rows = self._scan(paths[:1])
-        if paths[1:]:
-            changes = self._scan(paths[1:])
-            newest = first_per_key(changes, self.keys, [F.desc("_version")])
-            rows = without_keys_in(rows, changes, self.keys).unionByName(newest)
-        return rows.where("NOT _deleted").select(*self.schema.names)
+        return self._overlaid(lambda oldest: oldest)
+
+    def rows_with(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal some row of `wanted` in its columns, which need not be the key."""
+        likely = self._overlaid(lambda oldest: likely_in(oldest, wanted, wanted.columns))
+        return rows_of_keys(likely, wanted)
 
     def rows_for(self, others: DataFrame) -> DataFrame:
         """The rows with a key that is in `others`. Versions are compared for those keys alone."""
@@ -243,3 +243,13 @@ class KeyedTable(Table):
             )
         version = self._next_version(is_full=compact, batch=batch)
         self._commit(changes.withColumn("_version", F.lit(version.number).cast(LONG)), version)
+
+    def _overlaid(self, thin_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The later versions laid over what `thin_out` leaves of the oldest and largest one."""
+        paths = [version.path for version in self._current()]
+        rows = thin_out(self._scan(paths[:1]))
+        if paths[1:]:
+            changes = self._scan(paths[1:])
+            newest = first_per_key(changes, self.keys, [F.desc("_version")])
+            rows = without_keys_in(rows, changes, self.keys).unionByName(newest)
+        return rows.where("NOT _deleted").select(*self.schema.names)

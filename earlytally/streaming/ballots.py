@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import most_resolved_first
+from earlytally.operators.joins import likely_in
 from earlytally.operators.measures import roll_up
-from earlytally.plans.ballots import VOTER_IN_ELECTION, live_records
+from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, live_records
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
@@ -67,7 +68,7 @@ def stream_daily_report(
 
     def update(batch: Batch) -> None:
         better = batch.stage(_better_records(kept, batch.rows))
-        touched = profiles.join(better, "identification_number", "left_semi")
+        touched = likely_in(profiles, better, VOTER)
         before = match_profiles(kept.rows_for(better), touched, ["election_name"])
         after = match_profiles(better, touched, ["election_name"])
         change = net_change(before, after).where("voted")

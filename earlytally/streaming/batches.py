@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from earlytally.operators.skew import rows_of_keys
 from earlytally.storage.files import Files
 from earlytally.storage.scratch import shared_folder, stage
-from earlytally.storage.tables import Table
+from earlytally.storage.tables import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -28,9 +27,9 @@ class Batch:
         """Stores an intermediate result until the batch ends."""
         return stage(rows, self.scratch)
 
-    def fetch(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def fetch(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
         """Stages the table's rows that match a row of `wanted`, for use in several steps."""
-        return self.stage(rows_of_keys(table.read(), wanted)) if table.exists() else table.read()
+        return self.stage(table.rows_with(wanted)) if table.exists() else table.read()
 
 
 def process_available(stream: DataFrame, out_dir: str, handle: Callable[[Batch], None]) -> int:

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from earlytally.loading.ballot_list import newer_changes, open_ballot_records
 from earlytally.loading.voter_file import newer_updates, open_voter_file
-from earlytally.operators.joins import overlay
+from earlytally.operators.joins import likely_in, overlay
 from earlytally.operators.measures import roll_up, sums
 from earlytally.operators.parallel import side_by_side
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import VOTER, kept_records
 from earlytally.plans.changes import still_present
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
@@ -30,8 +30,6 @@ from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import KeyedTable, Table
 from earlytally.streaming.batches import Batch, process_available
 
-_ID = "identification_number"
-
 
 def stream_precinct_report(
     spark: SparkSession,
@@ -55,7 +53,7 @@ def stream_precinct_report(
         touched = batch.stage(_ids_touched_by(changes, records).distinct())
         before = batch.fetch(records, touched)
         after = overlay(before, changes, records.keys)
-        their_profiles = profiles.join(touched, _ID, "left_semi")
+        their_profiles = likely_in(profiles, touched, VOTER)
         change = net_change(_tally(before, their_profiles), _tally(after, their_profiles))
         _add_to_totals(report, change, localities, batch)
         records.merge(changes, batch.number)
@@ -103,8 +101,11 @@ def stream_county_report_two_feeds(
             _tally(new_records, voter_profiles(still_present(new_voters))),
         )
         _add_to_totals(totals, change, localities, batch)
-        records.merge(changes, batch.number)
-        voter_file.merge(updates, batch.number)
+        side_by_side(
+            spark,
+            lambda: records.merge(changes, batch.number),
+            lambda: voter_file.merge(updates, batch.number),
+        )
 
         election = most_active(election_activity(still_present(records.read())))
         report.replace(sum_counties(of_election(totals.read(), election)), batch.number)
@@ -127,7 +128,7 @@ def _open_totals(spark: SparkSession, path: str, report: StructType) -> Table:
 
 def _ids_touched_by(changes: DataFrame, records: KeyedTable) -> DataFrame:
     """The ids that the changed records had before and have now."""
-    return records.rows_for(changes).select(_ID).union(changes.select(_ID))
+    return records.rows_for(changes).select(*VOTER).union(changes.select(*VOTER))
 
 
 def _tally(records: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earlytally.operators.components import connected_components
+from earlytally.operators.joins import likely_in, with_keys_in
 from earlytally.operators.ordered import OrderedGroups
 from earlytally.operators.parallel import side_by_side
 from earlytally.operators.quantiles import exact_percentiles
@@ -88,6 +89,15 @@ def test_heavy_keys_beyond_the_bound_take_the_plain_plan(spark, heavy_keys, monk
     assert_same_rows(sized.collect(), [(*r, sum(o[0] == r[0] for o in rows)) for r in rows])
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 20_000), (200, 1_500)])
+def test_bloom_filter_loses_no_key_however_full(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr("earlytally.operators.joins._FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id")
+    wanted = rows.where("id % 20 = 0")
+    assert likely_in(rows, wanted, ["key"]).count() <= most_passed
+    assert_same_rows(with_keys_in(rows, wanted, ["key"]).collect(), wanted.collect())
+
+
 def test_percentiles_are_exact(spark, heavy_keys):
     rows = [(key, place // 3, None) for key, place, _ in skewed_rows(5)]
     percents = {"low": 1, "half": 50, "high": 95, "top": 100}
