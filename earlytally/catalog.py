@@ -25,6 +25,7 @@ from earlytally.audits.geography import (
 from earlytally.audits.matching import join_fanout_audit, unmatched_ballots
 from earlytally.audits.receipts import receipt_date_audit, reporting_gaps
 from earlytally.audits.records import audit_sample, multiple_return_audit, record_funnel
+from earlytally.audits.repairs import repaired_precinct_report
 from earlytally.dashboard.archive import backfill_daily_reports, backfill_precinct_reports
 from earlytally.dashboard.database import refresh_from_database
 from earlytally.dashboard.pages import publish_pinned_tables
@@ -40,7 +41,11 @@ from earlytally.history.ballot_log import (
     county_report_as_known,
     outstanding_backlog,
 )
-from earlytally.history.durations import entry_lag_by_locality, mail_return_curve
+from earlytally.history.durations import (
+    entry_lag_by_locality,
+    mail_return_curve,
+    status_transitions,
+)
 from earlytally.history.snapshots import (
     daily_restatements,
     snapshot_county_trend,
@@ -54,6 +59,7 @@ from earlytally.loading.validation import validate_inputs
 from earlytally.loading.voter_file import upsert_voter_file, voter_master
 from earlytally.models.forecast import forecast_final_returns
 from earlytally.models.lean import impute_support_scores, unknown_party_model
+from earlytally.models.nowcast import nowcast_daily_returns
 from earlytally.models.propensity import early_vote_propensity, return_propensity
 from earlytally.models.segments import precinct_segments
 from earlytally.reports.cube import returns_cube
@@ -152,6 +158,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         precinct_crosswalk,
         reporting_gaps,
         audit_sample,
+        repaired_precinct_report,
     ),
     "history": (
         snapshot_voter_diff,
@@ -162,6 +169,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         outstanding_backlog,
         mail_return_curve,
         entry_lag_by_locality,
+        status_transitions,
         party_at_return_time,
         voter_update_impact,
     ),
@@ -171,6 +179,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         unknown_party_model,
         impute_support_scores,
         forecast_final_returns,
+        nowcast_daily_returns,
         precinct_segments,
     ),
 }

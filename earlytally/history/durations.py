@@ -1,4 +1,4 @@
-"""How long voters take to return a ballot, and offices to enter it."""
+"""How long voters take to return a ballot, and offices to enter and process it."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from earlytally.functions.ballots import has_receipt, receipt_day
 from earlytally.functions.changes import earliest_first, is_delete, is_issue
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.measures import weighted_counts
+from earlytally.operators.ordered import OrderedGroups
 from earlytally.operators.quantiles import exact_percentiles
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import left_join_many
@@ -77,5 +78,40 @@ def measure_entry_lag(changes: DataFrame) -> DataFrame:
     return join_null_safe(records, percentiles.drop("count"), ["locality_name"], "left")
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves from one ballot status to another, with the time spent before each.
+
+    This shows where ballots pile up, and how many that need a cure end up counted.
+    """
+    return count_transitions(read_table(spark, data_dir, "ballot_changes"))
+
+
+def count_transitions(changes: DataFrame) -> DataFrame:
+    """One row per election and step. A `removed` step is a delete and has no `to_status`."""
+    state = F.struct(
+        is_delete().alias("removed"), F.when(~is_delete(), F.col("ballot_status")).alias("status")
+    )
+    steps = changes.withColumn("state", state).select(
+        "record_id", "changed_at", "change_id", "election_name", "state"
+    )
+    moves = F.expr("state IS DISTINCT FROM previous")
+    return (
+        OrderedGroups.of(materialize(steps.distinct()), ["record_id"], earliest_first())
+        .with_previous("previous", F.col("state"))
+        .with_next("next", F.when(moves, F.struct("changed_at", "state")))
+        .rows()
+        .where(moves & ~F.col("state.removed") & F.isnotnull("next"))
+        .selectExpr(
+            "election_name",
+            "state.status AS from_status",
+            "next.state.status AS to_status",
+            "next.state.removed",
+            "CAST(next.changed_at - changed_at AS DECIMAL(20, 6)) AS seconds",
+        )
+        .groupBy("election_name", "from_status", "to_status", "removed")
+        .agg(F.expr("count(*) AS moves"), F.expr("avg(double(seconds)) / 3600 AS mean_hours"))
+    )
+
+
 def _with_receipt(changes: DataFrame) -> DataFrame:
     return changes.where(has_receipt() & ~is_delete())

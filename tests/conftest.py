@@ -18,7 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "earlytally tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             # A zone whose clocks change during the voting period, which must affect nothing.

@@ -1,12 +1,13 @@
 """The models: accuracy on rows they have not seen, no leakage, and sane results on odd inputs."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
 from earlytally.catalog import JOBS
+from earlytally.models.nowcast import nowcast_daily_returns
 from tests import accuracy
 from tests.compare import assert_same_rows
 from tests.made_up import odd_tables, write_tables
@@ -80,6 +81,14 @@ def test_forecast_final_returns(spark, medium_dir):
     assert model < simple
 
 
+def test_nowcast_is_nearer_to_the_later_counts_than_the_counts_so_far(spark, medium_dir):
+    then = nowcast_daily_returns(spark, medium_dir, today=date(2026, 4, 10)).toPandas()
+    later = nowcast_daily_returns(spark, medium_dir).toPandas()
+    days = then.merge(later, on=["election_name", "receipt_day"], suffixes=("", "_later"))
+    errors = [(days[count] - days.reported_later).abs().sum() for count in ("expected", "reported")]
+    assert errors[0] < errors[1]
+
+
 def test_precinct_segments(spark, medium_dir):
     result = run(spark, "precinct_segments", medium_dir)
     profiles = [
