@@ -1,7 +1,8 @@
 """One JSON file per dashboard table, so that a page loads one county instead of all precincts.
 
-Each run writes a new release folder and then replaces ``index.json``, which lists the file of
-every table. A page sees one whole release, and a county that has vanished is in none after it.
+Each run writes a new release into ``site`` and then replaces ``site/index.json``, which lists
+the file of every table, so a page sees one whole release. Earlier releases are then moved to
+``earlier``: they are kept for the record, but no table of a vanished county stays published.
 """
 
 import uuid
@@ -19,6 +20,7 @@ from earlytally.storage.documents import write_array, write_arrays
 from earlytally.storage.files import Files
 from earlytally.storage.scratch import materialize, output_folder
 
+_RELEASE = "tables-release-"
 _TABLE = schema_of(TableKind=TEXT, TableCounty=TEXT)
 _ROW = extend(_TABLE, schema_of(RowNo=LONG, IsTotal=BooleanType(), RowName=TEXT), COUNTS_SCHEMA)
 
@@ -28,7 +30,7 @@ def publish_pinned_tables(
 ) -> DataFrame:
     """Publish the county table and each county's precinct table, total row first.
 
-    Returns the rows of the published files.
+    The folder to serve is ``<out_dir>/site``. Returns the rows of the published files.
     """
     tables = all_tables(materialize(read_precincts(spark, data_dir, election)))
     return publish_tables(tables, output_folder(spark, out_dir, "pages"))
@@ -50,18 +52,21 @@ def all_tables(precincts: DataFrame) -> DataFrame:
 def publish_tables(tables: DataFrame, out_dir: str) -> DataFrame:
     """Writes a release, points the index at it and returns what it holds."""
     spark = tables.sparkSession
-    release = f"release-{uuid.uuid4().hex}"
+    site, release = f"{out_dir}/site", f"{_RELEASE}{uuid.uuid4().hex}"
     folder = F.when(F.isnull("TableCounty"), "counties").otherwise(folder_name("TableCounty"))
-    write_arrays(tables, f"{out_dir}/{release}", folder, "RowNo")
+    write_arrays(tables, f"{site}/{release}", folder, "RowNo")
 
     published = spark.read.schema(_ROW).json(
-        f"{out_dir}/{release}", multiLine=True, mode="FAILFAST", recursiveFileLookup=True
+        f"{site}/{release}", multiLine=True, mode="FAILFAST", recursiveFileLookup=True
     )
     index = published.where("IsTotal").select(
         *_TABLE.names, F.substring_index("_metadata.file_path", "/", -3).alias("File")
     )
     files = Files(spark)
-    with files.staging_folder(out_dir) as staging:
+    with files.staging_folder(site) as staging:
         write_array(materialize(index).orderBy(*_TABLE.names), f"{staging}/index.json")
-        files.move_over(f"{staging}/index.json", f"{out_dir}/index.json")
+        files.move_over(f"{staging}/index.json", f"{site}/index.json")
+    for name in files.names(site):
+        if name.startswith(_RELEASE) and name != release:
+            files.move_into(f"{site}/{name}", f"{out_dir}/earlier")
     return published

@@ -77,6 +77,20 @@ class Files:
         context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
         context.rename(self._path(source), location, options)
 
+    def move_into(self, source: str, folder: str) -> None:
+        """Moves a file or folder into `folder`, under its own name and replacing nothing."""
+        system, location = self._locate(folder)
+        if not (system.mkdirs(location) and system.rename(self._path(source), location)):
+            raise OSError(f"could not move {source} into {folder}")
+
+    def enclosing_folders(self, path: str) -> Iterator[str]:
+        """The path itself and every folder above it."""
+        system, location = self._locate(path)
+        location = system.makeQualified(location)
+        while location is not None:
+            yield location.toString().rstrip("/")
+            location = location.getParent()
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in `parent`, removed on exit: the one thing this library deletes."""

@@ -1,10 +1,13 @@
 """Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,7 +29,9 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
     if out_dir is not None:
         return str(out_dir)
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    log.info("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from earlytally.analysis.reminders import outstanding_voter_list
 from earlytally.dashboard.archive import backfill_daily_reports, backfill_precinct_reports
 from earlytally.dashboard.pages import publish_pinned_tables
 from earlytally.dashboard.refresh import DOCUMENTS, refresh_all
@@ -85,6 +86,12 @@ def test_metadata_comes_last_and_a_rerun_completes_the_set(spark, example_dir, o
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_voter_lists_cannot_be_written_into_the_published_folder(spark, example_dir, tmp_path):
+    refresh_all(spark, example_dir, out_dir=tmp_path)
+    with pytest.raises(ValueError, match="inside the public dashboard"):
+        outstanding_voter_list(spark, example_dir, out_dir=tmp_path / "work" / "lists")
+
+
 def test_tables_come_total_first_and_in_name_order(spark, example_dir):
     shown = select_county(spark, example_dir, county="Alder").collect()
     assert [row[:3] for row in shown] == [(0, True, None), (1, False, "P1"), (2, False, "P2")]
@@ -96,8 +103,12 @@ def test_tables_come_total_first_and_in_name_order(spark, example_dir):
 
 
 def test_index_leads_to_one_array_per_table(spark, odd_dir, example_dir, tmp_path):
+    site = tmp_path / "site"
+
     def published() -> dict:
-        return {e["TableCounty"]: load(tmp_path / e["File"]) for e in load(tmp_path / "index.json")}
+        files = {entry["TableCounty"]: site / entry["File"] for entry in load(site / "index.json")}
+        assert set(files.values()) == set(site.rglob("part-*"))
+        return {county: load(file) for county, file in files.items()}
 
     publish_pinned_tables(spark, odd_dir, out_dir=tmp_path)
     tables = published()
@@ -109,6 +120,7 @@ def test_index_leads_to_one_array_per_table(spark, odd_dir, example_dir, tmp_pat
 
     rerun = publish_pinned_tables(spark, example_dir, out_dir=tmp_path)
     assert set(published()) == {None, "Alder", "Birch"}
+    assert len(list((tmp_path / "earlier").rglob("part-*"))) == len(tables)
     assert_matches_definition(rerun, "publish_pinned_tables", example_dir)
 
 
