@@ -8,7 +8,7 @@ from earlytally.operators.components import connected_components
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import with_group_aggregates
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import ignoring_precinct, kept_records
 from earlytally.sources.folder import read_table, read_tables
 from earlytally.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ def linked_ids(voters: DataFrame) -> DataFrame:
 def person_level_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count returns by person instead of by id, to show how many are counted twice."""
     ballots, voters = read_tables(spark, data_dir, "ballots", "voters")
-    return count_persons(kept_records(ballots), linked_ids(voters))
+    return count_persons(kept_records(ignoring_precinct(ballots)), linked_ids(voters))
 
 
 def count_persons(kept: DataFrame, linked: DataFrame) -> DataFrame:

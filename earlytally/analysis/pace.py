@@ -7,7 +7,7 @@ from earlytally.functions.ballots import is_voted, receipt_day
 from earlytally.functions.lookup import array_of
 from earlytally.operators.measures import roll_up
 from earlytally.operators.quantiles import exact_percentiles
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import ignoring_place, ignoring_precinct, kept_records
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.rules import PARTIES
 from earlytally.sources.folder import read_table, read_tables
@@ -21,7 +21,8 @@ def pace_vs_previous_election(
 ) -> DataFrame:
     """Compare each party's returns so far with the previous election at the same days out."""
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    return compare_pace(kept_records(ballots), master_records(voters), elections, max_days_out)
+    kept = kept_records(ignoring_place(ballots))
+    return compare_pace(kept, master_records(voters), elections, max_days_out)
 
 
 def compare_pace(
@@ -55,7 +56,7 @@ def compare_pace(
 
 def return_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact moments when each locality had a quarter, half and 90% of its returns."""
-    return find_milestones(kept_records(read_table(spark, data_dir, "ballots")))
+    return find_milestones(kept_records(ignoring_precinct(read_table(spark, data_dir, "ballots"))))
 
 
 def find_milestones(kept: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from earlytally.dashboard.refresh import is_published
 from earlytally.functions.ballots import is_outstanding, is_voted
 from earlytally.operators.ordered import with_row_number
-from earlytally.plans.ballots import kept_records
-from earlytally.plans.elections import choose_election
+from earlytally.plans.ballots import VOTER, ignoring_place, kept_records
+from earlytally.plans.elections import choose_election, of_election
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.sources.folder import read_tables
 from earlytally.storage.scratch import materialize, output_folder
@@ -35,16 +35,13 @@ def list_outstanding(
     ballots: DataFrame, voters: DataFrame, election: str | None = None
 ) -> DataFrame:
     """Every registered voter with a ballot out, numbered within their county as `list_no`."""
-    is_current = F.col("election_name") == choose_election(ballots, election)
+    election = choose_election(ballots, election)
+    others = ignoring_place(ballots).where(F.col("election_name") != election)
+    other_votes = kept_records(others).where(is_voted()).groupBy(*VOTER).count()
     waiting = (
-        kept_records(ballots)
-        .where(F.when(is_current, is_outstanding()).otherwise(is_voted()))
-        .groupBy("identification_number")
-        .agg(
-            F.max(F.when(is_current, F.col("ballot_status"))).alias("ballot_status"),
-            F.count_if(~is_current).alias("other_votes"),
-        )
-        .where(F.isnotnull("ballot_status"))
+        kept_records(of_election(ballots, election), VOTER)
+        .where(is_outstanding())
+        .join(other_votes, list(VOTER), "left")
     )
     listed = with_registration(waiting, master_records(voters), "inner").selectExpr(
         "identification_number",
@@ -52,7 +49,7 @@ def list_outstanding(
         "file_county AS county_name",
         "file_precinct AS precinct_name",
         "party",
-        "other_votes",
+        "coalesce(count, 0) AS other_votes",
     )
     regulars_first = [F.desc("other_votes"), "identification_number"]
     return with_row_number(materialize(listed), ["county_name"], regulars_first, "list_no")

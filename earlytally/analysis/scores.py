@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earlytally.functions.lookup import array_of
 from earlytally.functions.voters import party, valid_score
 from earlytally.operators.measures import weighted_counts
-from earlytally.plans.ballots import kept_in_election
+from earlytally.plans.ballots import ignoring_precinct, kept_in_election
 from earlytally.plans.tally import match_profiles, merge_heavy_ids, voter_profiles, with_crosswalk
 from earlytally.plans.voters import electorate
 from earlytally.rules import STANDARD_RULES
@@ -51,7 +51,8 @@ def party_threshold_sweep(
 ) -> DataFrame:
     """Show how each county's party split depends on the score cutoff for undetermined voters."""
     ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
-    return sweep_cutoffs(kept_in_election(ballots, election), voters, localities, cutoffs)
+    kept = kept_in_election(ignoring_precinct(ballots), election)
+    return sweep_cutoffs(kept, voters, localities, cutoffs)
 
 
 def sweep_cutoffs(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earlytally.functions.ballots import has_receipt, is_ongoing, is_voted
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.ordered import OrderedGroups
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.voters import electorate, master_records, with_registration
 from earlytally.sources.folder import read_tables
 from earlytally.storage.scratch import materialize
@@ -52,7 +52,7 @@ def ongoing_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Past rates show how much of today's outstanding count is likely to come back.
     """
     ballots, voters = read_tables(spark, data_dir, "ballots", "voters")
-    return rate_ongoing_returns(kept_records(ballots), master_records(voters))
+    return rate_ongoing_returns(kept_records(ignoring_place(ballots)), master_records(voters))
 
 
 def rate_ongoing_returns(kept: DataFrame, master: DataFrame) -> DataFrame:

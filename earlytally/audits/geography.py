@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earlytally.functions.ballots import is_voted
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.similar import near_pairs
-from earlytally.plans.ballots import kept_in_election, kept_records
+from earlytally.plans.ballots import ignoring_precinct, kept_in_election, kept_records
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.sources.folder import read_tables
 from earlytally.storage.scratch import materialize
@@ -20,7 +20,8 @@ def geography_mismatch_flows(
     The voter file decides a ballot's county, so movers make the totals differ from the offices'.
     """
     ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
-    return count_flows(kept_in_election(ballots, election), master_records(voters), localities)
+    kept = kept_in_election(ignoring_precinct(ballots), election)
+    return count_flows(kept, master_records(voters), localities)
 
 
 def count_flows(kept: DataFrame, master: DataFrame, localities: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import has_id, is_voted
 from earlytally.functions.voters import support_score
-from earlytally.plans.ballots import kept_in_election
+from earlytally.plans.ballots import ignoring_precinct, kept_in_election
 from earlytally.sources.folder import read_tables
 
 
@@ -17,7 +17,7 @@ def unmatched_ballots(
     Unmatched ballots count as Unknown, and ids that went through a spreadsheet lose their zeros.
     """
     ballots, voters = read_tables(spark, data_dir, "ballots", "voters")
-    return suggest_ids(kept_in_election(ballots, election), voters)
+    return suggest_ids(kept_in_election(ignoring_precinct(ballots), election), voters)
 
 
 def suggest_ids(kept: DataFrame, voters: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def join_fanout_audit(
 ) -> DataFrame:
     """Find the repeated voter-file and crosswalk keys that inflate the published counts."""
     ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
-    return measure_fanout(kept_in_election(ballots, election), voters, localities)
+    kept = kept_in_election(ignoring_precinct(ballots), election)
+    return measure_fanout(kept, voters, localities)
 
 
 def measure_fanout(kept: DataFrame, voters: DataFrame, localities: DataFrame) -> DataFrame:

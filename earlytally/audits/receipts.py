@@ -10,7 +10,7 @@ from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import is_voted, receipt_day
 from earlytally.functions.lookup import array_of
 from earlytally.operators.small import collect_small
-from earlytally.plans.ballots import kept_in_election, kept_records
+from earlytally.plans.ballots import ignoring_precinct, kept_in_election, kept_records
 from earlytally.sources.folder import read_table, read_tables
 from earlytally.storage.scratch import materialize
 
@@ -21,7 +21,7 @@ def receipt_date_audit(spark: SparkSession, data_dir: str, *, today: date = TODA
     Such dates bend the daily trend, and a future one can even decide the active election.
     """
     ballots, elections = read_tables(spark, data_dir, "ballots", "elections")
-    return time_receipts(kept_records(ballots), elections, today)
+    return time_receipts(kept_records(ignoring_precinct(ballots)), elections, today)
 
 
 def time_receipts(kept: DataFrame, elections: DataFrame, today: date) -> DataFrame:
@@ -60,7 +60,7 @@ def reporting_gaps(
 
     A gap with many `expected` returns and a spike on the next day is a backlog, not a lull.
     """
-    kept = kept_in_election(read_table(spark, data_dir, "ballots"), election)
+    kept = kept_in_election(ignoring_precinct(read_table(spark, data_dir, "ballots")), election)
     return find_gaps(kept, start_date, today, min_days)
 
 

@@ -16,7 +16,12 @@ from earlytally.operators.joins import join_null_safe
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ranking import top_per_key
 from earlytally.operators.skew import with_group_aggregates
-from earlytally.plans.ballots import VOTER_IN_ELECTION, kept_in_election, kept_records
+from earlytally.plans.ballots import (
+    VOTER_IN_ELECTION,
+    ignoring_precinct,
+    kept_in_election,
+    kept_records,
+)
 from earlytally.sources.folder import read_table
 
 
@@ -49,7 +54,7 @@ def count_fates(ballots: DataFrame) -> DataFrame:
     )
     booked = ballots.select(*office, dropped_as.alias("fate"), F.lit(1).alias("record_count"))
     moved = (
-        kept_records(ballots)
+        kept_records(ignoring_precinct(ballots))
         .withColumn("kept_as", kept_as)
         .selectExpr(*office, "stack(2, 'superseded', -1, kept_as, 1) AS (fate, record_count)")
     )
@@ -105,7 +110,7 @@ def audit_sample(
     A voter's ticket is the SHA-256 of ``<seed>:<id>`` and the smallest tickets are drawn, so
     anyone can repeat the draw, and a larger size only adds to it.
     """
-    kept = kept_in_election(read_table(spark, data_dir, "ballots"), election)
+    kept = kept_in_election(ignoring_precinct(read_table(spark, data_dir, "ballots")), election)
     return draw_sample(kept, seed, size)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earlytally.defaults import TODAY
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.elections import of_election
 from earlytally.plans.tally import tally_ballots
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
@@ -80,7 +80,7 @@ def days_per_election(
     ballots: DataFrame, voters: DataFrame, elections: DataFrame, today: date
 ) -> DataFrame:
     """The daily trend of each named election. One that the calendar lacks has no start date."""
-    tally = tally_ballots(kept_records(ballots), voters, keep=["election_name"])
+    tally = tally_ballots(kept_records(ignoring_place(ballots)), voters, keep=["election_name"])
     dated = tally.join(elections, "election_name", "left")
     report = count_days(dated, F.col("start_date"), today, by=["election_name"])
     return report.withColumnRenamed("election_name", "ElectionName")

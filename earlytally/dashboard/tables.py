@@ -10,7 +10,7 @@ from earlytally.functions.text import matches_search
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ordered import with_row_number
 from earlytally.operators.small import literal_frame
-from earlytally.reports.precincts import COUNTS, read_precincts, sum_counties
+from earlytally.reports.precincts import COUNTS, read_precincts, read_whole_counties, sum_counties
 from earlytally.schemas import TEXT, schema_of
 from earlytally.storage.scratch import materialize
 
@@ -43,7 +43,7 @@ def search_counties(
     election: str | None = None,
 ) -> DataFrame:
     """Show, for each typed text, the counties whose names contain it under their total."""
-    counties = sum_counties(read_precincts(spark, data_dir, election))
+    counties = sum_counties(read_whole_counties(spark, data_dir, election))
     return find_counties(counties, texts).orderBy("SearchText", "RowNo")
 
 

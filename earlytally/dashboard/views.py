@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ranking import top_per_key
-from earlytally.reports.precincts import COUNTS, PRECINCT, read_precincts, sum_counties
+from earlytally.reports.precincts import (
+    COUNTS,
+    PRECINCT,
+    read_precincts,
+    read_whole_counties,
+    sum_counties,
+)
 from earlytally.rules import PARTIES
 from earlytally.storage.scratch import materialize
 
@@ -14,7 +20,7 @@ def returned_vs_out(
     spark: SparkSession, data_dir: str, *, election: str | None = None
 ) -> DataFrame:
     """Set returned against still-out ballots per party, for the state and for every county."""
-    return chart_parties(read_precincts(spark, data_dir, election))
+    return chart_parties(read_whole_counties(spark, data_dir, election))
 
 
 def chart_parties(precincts: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ def status_priority(rules: Rules = STANDARD_RULES) -> Column:
     return F.coalesce(*places, F.lit(len(places) + 1))
 
 
+def standing_rank(rules: Rules = STANDARD_RULES) -> Column:
+    """The start of `most_resolved_first` as one number: by status, then dated before undated.
+
+    A voter's records with the lowest rank agree with the kept one on channel and being voted.
+    """
+    return 2 * status_priority(rules) + (~has_receipt()).cast("int")
+
+
 def most_resolved_first(rules: Rules = STANDARD_RULES) -> list[Column]:
     """The order in which one voter's records compete: status first, then latest receipt.
 

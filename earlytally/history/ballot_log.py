@@ -12,7 +12,7 @@ from earlytally.functions.dates import days_between, moment, not_before
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ordered import OrderedGroups
 from earlytally.operators.ranking import first_per_key
-from earlytally.plans.ballots import VOTER_IN_ELECTION, kept_records
+from earlytally.plans.ballots import VOTER_IN_ELECTION, ignoring_precinct, kept_records
 from earlytally.plans.changes import replay_ballot_changes, still_present
 from earlytally.plans.elections import active_elections
 from earlytally.reports.precincts import report_lists, sum_counties
@@ -76,6 +76,7 @@ def report_counties_as_of(
     changes: DataFrame, voters: DataFrame, localities: DataFrame, as_of: datetime
 ) -> DataFrame:
     """The county report on each `Basis`, each with its own active election."""
+    changes, voters = ignoring_precinct(changes), ignoring_precinct(voters)
     clocks = {"known": "arrived_at", "actual": "changed_at"}
     bases = [F.when(F.col(clock) <= moment(as_of), basis) for basis, clock in clocks.items()]
     in_time = changes.withColumn("Basis", F.explode(F.array(*bases))).where(F.isnotnull("Basis"))
@@ -102,7 +103,7 @@ def count_backlog(changes: DataFrame, start_date: date, today: date) -> DataFram
     """
     office = ["election_name", "locality_name"]
     periods = (
-        _kept_periods(_record_periods(changes, start_date, today))
+        _kept_periods(_record_periods(ignoring_precinct(changes), start_date, today))
         .groupBy(*office, "since", "until")
         .agg(
             F.count("*").alias("kept_records"),

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import is_voted, receipt_day
 from earlytally.functions.lookup import lookup
-from earlytally.plans.ballots import VOTER_IN_ELECTION, kept_records
+from earlytally.plans.ballots import (
+    VOTER_IN_ELECTION,
+    ignoring_place,
+    ignoring_precinct,
+    kept_records,
+)
 from earlytally.plans.elections import active_elections
 from earlytally.plans.snapshots import Snapshot, beside_previous, complete_snapshots, of_snapshots
 from earlytally.reports.precincts import report_lists, sum_counties
@@ -56,9 +61,9 @@ def trend_counties(
     rows: DataFrame, snapshots: Sequence[Snapshot], voters: DataFrame, localities: DataFrame
 ) -> DataFrame:
     """The totals per snapshot and county. Changes are null where the active election is new."""
-    lists = of_snapshots(rows, snapshots)
+    lists = ignoring_precinct(of_snapshots(rows, snapshots))
     elections = active_elections(lists, "snapshot_id")
-    precincts = report_lists(lists, "snapshot_id", elections, voters, localities)
+    precincts = report_lists(lists, "snapshot_id", elections, ignoring_precinct(voters), localities)
     counties = sum_counties(precincts, by=["snapshot_id"])
     steps = pairwise(snapshot.id for snapshot in snapshots)
     continues = F.col("snapshot_id").isin(
@@ -91,7 +96,7 @@ def find_restatements(rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFra
     """The days that were over when one snapshot was taken, yet count differently in the next."""
     published_until = {new.id: old.taken_at.date() for old, new in pairwise(snapshots)}
     days = (
-        _kept_per_snapshot(rows, snapshots)
+        _kept_per_snapshot(ignoring_place(rows), snapshots)
         .where(is_voted())
         .groupBy("snapshot_id", "election_name", receipt_day().alias("receipt_day"))
         .count()

@@ -8,7 +8,7 @@ from earlytally.functions.changes import is_delete, latest_first
 from earlytally.functions.voters import party
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import left_join_many
-from earlytally.plans.ballots import VOTER, kept_in_election
+from earlytally.plans.ballots import VOTER, ignoring_place, kept_in_election
 from earlytally.plans.changes import latest_updates
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.sources.folder import read_tables
@@ -22,7 +22,8 @@ def party_at_return_time(
     Unlike the reports, this does not shift when a voter moves or is rescored afterwards.
     """
     ballots, voters, updates = read_tables(spark, data_dir, "ballots", "voters", "voter_updates")
-    return attribute_returns(kept_in_election(ballots, election), master_records(voters), updates)
+    kept = kept_in_election(ignoring_place(ballots), election)
+    return attribute_returns(kept, master_records(voters), updates)
 
 
 def attribute_returns(kept: DataFrame, master: DataFrame, updates: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def voter_update_impact(
     Run it before switching to the new file, to explain the jump in the dashboard.
     """
     ballots, voters, updates = read_tables(spark, data_dir, "ballots", "voters", "voter_updates")
-    return count_moves(kept_in_election(ballots, election), master_records(voters), updates)
+    kept = kept_in_election(ignoring_place(ballots), election)
+    return count_moves(kept, master_records(voters), updates)
 
 
 def count_moves(kept: DataFrame, master: DataFrame, updates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from earlytally.functions.ballots import is_voted, receipt_day
 from earlytally.functions.lookup import array_of, lookup
 from earlytally.models.regression import fit_value
 from earlytally.operators.measures import roll_up
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.elections import Election, of_calendar, read_calendar
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.sources.folder import read_tables
@@ -60,7 +60,7 @@ def _count_early_and_final(
     """The votes of every county in the election at every `place` of the calendar."""
     places = {election.name: place for place, election in enumerate(calendar)}
     cutoffs = {e.name: e.election_day - timedelta(days=days_out) for e in calendar}
-    votes = kept_records(of_calendar(ballots, calendar)).where(is_voted())
+    votes = kept_records(of_calendar(ignoring_place(ballots), calendar)).where(is_voted())
     counted = (
         with_registration(votes, master_records(voters), "right")
         .where(F.isnotnull("file_county"))

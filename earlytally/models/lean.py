@@ -7,12 +7,12 @@ from the result itself.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.functions.ballots import channel, has_id, is_ongoing
+from earlytally.functions.ballots import channel, is_ongoing
 from earlytally.functions.voters import valid_score
 from earlytally.models.regression import fit_probability, fit_value, log_odds
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.skew import left_join_many
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.voters import master_records
 from earlytally.rules import STANDARD_RULES
 from earlytally.sources.folder import read_table, read_tables
@@ -30,7 +30,7 @@ def unknown_party_model(spark: SparkSession, data_dir: str) -> DataFrame:
     It never looks at the voter's own code or score, so it applies equally to the Unknown.
     """
     ballots, voters = read_tables(spark, data_dir, "ballots", "voters")
-    return predict_party(kept_records(ballots.where(has_id())), master_records(voters))
+    return predict_party(kept_records(ignoring_place(ballots)), master_records(voters))
 
 
 def predict_party(kept: DataFrame, master: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import is_live, most_resolved_first, names_election
 from earlytally.operators.ranking import first_per_key
@@ -19,6 +20,20 @@ def live_records(ballots: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     return ballots.where(names_election() & is_live(rules))
 
 
+def ignoring_precinct(rows: DataFrame) -> DataFrame:
+    """Blanks the precinct, so that a job which never shows it neither reads nor shuffles it.
+
+    Spark cannot prune it, because it breaks ties between records. But those records agree in
+    channel, receipt, ongoing flag and locality, so none of these depends on it.
+    """
+    return rows.withColumn("precinct_name", F.lit(None).cast("string"))
+
+
+def ignoring_place(ballots: DataFrame) -> DataFrame:
+    """Like `ignoring_precinct`, for a job that does not need the locality either."""
+    return ignoring_precinct(ballots).withColumn("locality_name", F.lit(None).cast("string"))
+
+
 def kept_records(
     ballots: DataFrame, voter: Sequence[str] = VOTER_IN_ELECTION, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

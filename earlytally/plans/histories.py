@@ -1,12 +1,13 @@
 """Each voter's part in the calendar's elections, as text with one mark per election."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.functions.ballots import channel, has_id, is_ongoing, is_voted
-from earlytally.plans.ballots import kept_records
+from earlytally.functions.ballots import channel, has_id, is_ongoing, is_voted, standing_rank
+from earlytally.plans.ballots import live_records
 from earlytally.plans.elections import Election, of_calendar
 
 # The marks of a history and the state that each stands for.
@@ -19,20 +20,26 @@ def voter_histories(ballots: DataFrame, calendar: Sequence[Election]) -> DataFra
     """One row per id with a kept record in a calendar election.
 
     `history` has one of the marks in `STATES` per election. `ongoing_history` is the same, but
-    shows only the elections in which the voter was on the ongoing mail list.
+    shows only the elections in which the voter was on the ongoing mail list. Each election's
+    kept record is picked inside one aggregation by id, which saves a shuffle.
     """
     mark = F.when(~is_voted(), ord("N")).when(channel() == "Mail", ord("M")).otherwise(ord("P"))
-    marks = kept_records(of_calendar(ballots, calendar).where(has_id())).withColumns(
-        {"mark": mark, "ongoing_mark": F.when(is_ongoing(), mark)}
+    records = live_records(of_calendar(ballots, calendar).where(has_id())).withColumns(
+        {
+            # Rank and mark in one number, which Spark can aggregate by hashing instead of sorting.
+            "ranked_mark": standing_rank() * 256 + mark,
+            "ongoing_mark": F.when(is_ongoing(), mark),
+            "strength": F.struct(-standing_rank(), "ballot_receipt_date", "ongoing"),
+        }
     )
 
-    def spelled_out(code: str) -> Column:
-        # Marks are aggregated as numbers, which Spark can do by hashing instead of sorting.
-        codes = [F.max(F.when(F.col("election_name") == e.name, F.col(code))) for e in calendar]
-        return F.concat(*[F.coalesce(F.char(each), F.lit(NO_BALLOT)) for each in codes])
+    def spelled_out(name: str, pick: Callable[[Column], Column]) -> Column:
+        codes = [pick(F.when(F.col("election_name") == e.name, F.col(name))) for e in calendar]
+        return F.concat(*[F.coalesce(F.char(code), F.lit(NO_BALLOT)) for code in codes])
 
-    return marks.groupBy("identification_number").agg(
-        spelled_out("mark").alias("history"), spelled_out("ongoing_mark").alias("ongoing_history")
+    return records.groupBy("identification_number").agg(
+        spelled_out("ranked_mark", lambda ranked: F.min(ranked) % 256).alias("history"),
+        spelled_out("strength", partial(F.max_by, "ongoing_mark")).alias("ongoing_history"),
     )
 
 

@@ -14,13 +14,30 @@ from pyspark.sql import functions as F
 from earlytally.functions.ballots import channel, is_outstanding, is_voted, receipt_day
 from earlytally.functions.voters import party, party_or_unknown
 from earlytally.operators.measures import roll_up
+from earlytally.operators.parallel import side_by_side
 from earlytally.operators.skew import HeavyKeys
+from earlytally.plans.ballots import kept_in_election
 from earlytally.rules import STANDARD_RULES, Rules
 
 # `matched` is the part of the weight that has a voter-file id.
 WEIGHTS = ("weight", "matched")
 
 
+def tally_election(
+    ballots: DataFrame,
+    voters: DataFrame,
+    election: str | None = None,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """The tally of one election, by default the active one."""
+    kept, profiles = side_by_side(
+        ballots.sparkSession,
+        lambda: kept_in_election(ballots, election, rules),
+        lambda: merge_heavy_ids(voter_profiles(voters, rules)),
+    )
+    return match_profiles(kept, profiles, rules=rules)
+
+
 def tally_ballots(
     kept: DataFrame, voters: DataFrame, keep: Sequence[str] = (), rules: Rules = STANDARD_RULES
 ) -> DataFrame:

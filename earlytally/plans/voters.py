@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earlytally.functions.ballots import channel, is_outstanding, is_voted
 from earlytally.functions.voters import party, party_or_unknown, support_score
 from earlytally.operators.ranking import first_per_key
-from earlytally.plans.ballots import kept_in_election
+from earlytally.plans.ballots import ignoring_place, kept_in_election
 
 
 def master_records(voters: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def electorate(ballots: DataFrame, voters: DataFrame, election: str | None = Non
     Adds `has_ballot`, `voted`, `outstanding` and `channel`. Unmatched ballots do not appear.
     """
     master = master_records(voters)
-    kept = kept_in_election(ballots, election).selectExpr(
+    kept = kept_in_election(ignoring_place(ballots), election).selectExpr(
         "identification_number AS state_file_id", "ballot_status", "ballot_receipt_date", "ongoing"
     )
     return master.join(kept, "state_file_id", "left").select(

@@ -9,8 +9,8 @@ from earlytally.defaults import START_DATE
 from earlytally.functions.dates import not_before, week_start
 from earlytally.operators.measures import roll_up
 from earlytally.operators.small import literal_frame
-from earlytally.plans.ballots import kept_in_election
-from earlytally.plans.tally import tally_ballots, with_crosswalk
+from earlytally.plans.ballots import ignoring_precinct
+from earlytally.plans.tally import tally_election, with_crosswalk
 from earlytally.schemas import TEXT, schema_of
 from earlytally.sources.folder import read_tables
 
@@ -31,8 +31,8 @@ def returns_cube(
     tells a subtotal from ballots that really have no county.
     """
     ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
-    tally = with_crosswalk(tally_ballots(kept_in_election(ballots, election), voters), localities)
-    return cube_returns(tally, start_date)
+    tally = tally_election(ignoring_precinct(ballots), voters, election)
+    return cube_returns(with_crosswalk(tally, localities), start_date)
 
 
 def cube_returns(tally: DataFrame, start_date: date) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.text import folded
 from earlytally.operators.measures import roll_up, sums, weighted_counts
-from earlytally.plans.ballots import VOTER, kept_in_election, kept_records
+from earlytally.plans.ballots import VOTER, ignoring_precinct, kept_records
 from earlytally.plans.elections import of_own_election
-from earlytally.plans.tally import tally_ballots, with_crosswalk
+from earlytally.plans.tally import tally_ballots, tally_election, with_crosswalk
 from earlytally.rules import STANDARD_RULES, Rules
 from earlytally.schemas import LONG, TEXT, extend, schema_of
 from earlytally.sources.folder import read_tables
@@ -53,7 +53,7 @@ def precinct_report(
 
 def county_report(spark: SparkSession, data_dir: str, *, election: str | None = None) -> DataFrame:
     """Roll the precinct report up to one row per county."""
-    return sum_counties(read_precincts(spark, data_dir, election)).orderBy("CountyName")
+    return sum_counties(read_whole_counties(spark, data_dir, election)).orderBy("CountyName")
 
 
 def statewide_summary(
@@ -85,6 +85,14 @@ def read_precincts(spark: SparkSession, data_dir: str, election: str | None = No
     return report_precincts(*tables, election=election)
 
 
+def read_whole_counties(
+    spark: SparkSession, data_dir: str, election: str | None = None
+) -> DataFrame:
+    """A cheaper `read_precincts` with one row per county, the null county included."""
+    ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
+    return report_precincts(*map(ignoring_precinct, (ballots, voters)), localities, election)
+
+
 def report_precincts(
     ballots: DataFrame,
     voters: DataFrame,
@@ -93,8 +101,7 @@ def report_precincts(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The unsorted precinct report of one election, by default the active one."""
-    tally = tally_ballots(kept_in_election(ballots, election, rules), voters, rules=rules)
-    return count_precincts(tally, localities)
+    return count_precincts(tally_election(ballots, voters, election, rules), localities)
 
 
 def report_lists(

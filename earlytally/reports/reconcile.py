@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from earlytally.defaults import START_DATE, TODAY
 from earlytally.operators.measures import roll_up, weighted_counts
-from earlytally.plans.ballots import kept_in_election
-from earlytally.plans.tally import condensed, tally_ballots, with_crosswalk
+from earlytally.plans.tally import condensed, tally_election, with_crosswalk
 from earlytally.reports.daily import count_days
 from earlytally.reports.precincts import count_precincts, sum_counties, sum_state
 from earlytally.sources.folder import read_tables
@@ -43,7 +42,7 @@ def reconcile_reports(
     Run it before publishing: it fails if anything is left unexplained.
     """
     ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
-    tally = materialize(condensed(tally_ballots(kept_in_election(ballots, election), voters)))
+    tally = materialize(condensed(tally_election(ballots, voters, election)))
     precincts = count_precincts(tally, localities)
     return reconcile(precincts, count_days(tally, START_DATE, today), tally, localities, today)
 

@@ -9,7 +9,7 @@ from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import most_resolved_first
 from earlytally.operators.joins import likely_in
 from earlytally.operators.measures import roll_up
-from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, live_records
+from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, ignoring_place, live_records
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
@@ -67,7 +67,7 @@ def stream_daily_report(
         trend.replace(count_days(tally.withColumn("voted", F.lit(True)), start_date, today))
 
     def update(batch: Batch) -> None:
-        better = batch.stage(_better_records(kept, batch.rows))
+        better = batch.stage(_better_records(kept, ignoring_place(batch.rows)))
         touched = likely_in(profiles, better, VOTER)
         before = match_profiles(kept.rows_for(better), touched, ["election_name"])
         after = match_profiles(better, touched, ["election_name"])

@@ -39,9 +39,18 @@ def test_election_and_status_filters_reach_the_scan(plan):
     assert "Not(In(ballot_status" in pushed
 
 
-def test_daily_report_reads_no_places_from_the_voter_file(plan):
-    columns = "struct<state_file_id:string,likely_party:string,dem_support:double>"
-    assert f"ReadSchema: {columns}" in plan("daily_report")
+@pytest.mark.parametrize(
+    ("name", "unused"),
+    [("daily_report", "precinct|locality|county"), ("county_report", "precinct")],
+)
+def test_unused_places_are_not_read(plan, name, unused):
+    assert not re.search(f"ReadSchema: .*({unused})", plan(name))
+
+
+def test_voter_history_takes_one_shuffle_and_no_sort(plan):
+    history = plan("voter_history")
+    assert history.count("Exchange") == 1
+    assert "Sort" not in history
 
 
 def test_sample_and_its_weights_share_one_pass_over_the_ballots(plan):
@@ -56,7 +65,7 @@ def test_sample_and_its_weights_share_one_pass_over_the_ballots(plan):
         "precinct_report",
         "returns_cube",
         "record_funnel",
-        "channel_switching",
+        "ongoing_return_rates",
         "party_threshold_sweep",
         "party_at_return_time",
         "snapshot_voter_diff",
