@@ -9,8 +9,8 @@ from earlytally.operators.measures import roll_up
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import with_group_aggregates
 from earlytally.plans.ballots import ignoring_precinct, kept_records
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize
 
 
 def voter_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

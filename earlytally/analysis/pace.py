@@ -10,8 +10,8 @@ from earlytally.operators.quantiles import exact_percentiles
 from earlytally.plans.ballots import ignoring_place, ignoring_precinct, kept_records
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.rules import PARTIES
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize
 
 MILESTONES = {"quarter_at": 25, "half_at": 50, "ninety_at": 90}
 

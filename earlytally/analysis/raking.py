@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from earlytally.operators.measures import weighted_counts
 from earlytally.plans.voters import electorate
 from earlytally.rules import PARTIES
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 
 def rake_returns(

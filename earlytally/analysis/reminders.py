@@ -9,8 +9,8 @@ from earlytally.operators.ordered import with_row_number
 from earlytally.plans.ballots import VOTER, ignoring_place, kept_records
 from earlytally.plans.elections import choose_election, of_election
 from earlytally.plans.voters import master_records, with_registration
+from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize, output_folder
 from earlytally.storage.tables import Table
 
 

@@ -12,8 +12,8 @@ from earlytally.operators.small import literal_frame
 from earlytally.plans.ballots import live_records
 from earlytally.plans.voters import electorate
 from earlytally.schemas import TEXT, schema_of
+from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize, output_folder
 from earlytally.storage.tables import Table
 
 # With 2**14 entries, a distinct count has a standard error of about 0.8%.

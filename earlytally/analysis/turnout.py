@@ -8,8 +8,8 @@ from earlytally.operators.joins import join_null_safe
 from earlytally.operators.ordered import OrderedGroups
 from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.voters import electorate, master_records, with_registration
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 
 def precinct_turnout(

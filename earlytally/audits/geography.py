@@ -8,8 +8,8 @@ from earlytally.operators.ranking import first_per_key
 from earlytally.operators.similar import near_pairs
 from earlytally.plans.ballots import ignoring_precinct, kept_in_election, kept_records
 from earlytally.plans.voters import master_records, with_registration
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 
 def geography_mismatch_flows(

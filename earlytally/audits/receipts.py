@@ -11,8 +11,8 @@ from earlytally.functions.ballots import is_voted, receipt_day
 from earlytally.functions.lookup import array_of
 from earlytally.operators.small import collect_small
 from earlytally.plans.ballots import ignoring_precinct, kept_in_election, kept_records
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize
 
 
 def receipt_date_audit(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:

@@ -10,8 +10,8 @@ from earlytally.plans.ballots import VOTER, kept_in_election, kept_records
 from earlytally.plans.tally import condensed, match_profiles, voter_profiles
 from earlytally.plans.voters import master_records
 from earlytally.reports.precincts import PRECINCT, count_precincts
+from earlytally.scratch import stage
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import stage
 
 
 def repaired_precinct_report(

@@ -14,8 +14,8 @@ from earlytally.plans.tally import tally_ballots
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
 from earlytally.reports.precincts import PRECINCT_SCHEMA, count_precincts
 from earlytally.schemas import TEXT, extend, schema_of
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import PartitionedTable
 
 

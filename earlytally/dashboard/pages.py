@@ -9,20 +9,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from earlytally.dashboard.tables import pin_totals
 from earlytally.functions.text import folder_name
 from earlytally.operators.small import literal_frame
 from earlytally.reports.precincts import COUNTS_SCHEMA, read_precincts, sum_counties
-from earlytally.schemas import LONG, TEXT, extend, schema_of
+from earlytally.schemas import FLAG, LONG, TEXT, extend, schema_of
+from earlytally.scratch import materialize, output_folder
 from earlytally.storage.documents import write_array, write_arrays
 from earlytally.storage.files import Files
-from earlytally.storage.scratch import materialize, output_folder
 
 _RELEASE = "tables-release-"
 _TABLE = schema_of(TableKind=TEXT, TableCounty=TEXT)
-_ROW = extend(_TABLE, schema_of(RowNo=LONG, IsTotal=BooleanType(), RowName=TEXT), COUNTS_SCHEMA)
+_ROW = extend(_TABLE, schema_of(RowNo=LONG, IsTotal=FLAG, RowName=TEXT), COUNTS_SCHEMA)
 
 
 def publish_pinned_tables(

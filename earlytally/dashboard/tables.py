@@ -12,7 +12,7 @@ from earlytally.operators.ordered import with_row_number
 from earlytally.operators.small import literal_frame
 from earlytally.reports.precincts import COUNTS, read_precincts, read_whole_counties, sum_counties
 from earlytally.schemas import TEXT, schema_of
-from earlytally.storage.scratch import materialize
+from earlytally.scratch import materialize
 
 DEFAULT_COUNTY = "Brelamoor"
 DEFAULT_COUNTY_SEARCHES = ("OR", "PEÑA", "(city", "%", "")

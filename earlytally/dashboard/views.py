@@ -13,7 +13,7 @@ from earlytally.reports.precincts import (
     sum_counties,
 )
 from earlytally.rules import PARTIES
-from earlytally.storage.scratch import materialize
+from earlytally.scratch import materialize
 
 
 def returned_vs_out(

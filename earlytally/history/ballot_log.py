@@ -17,8 +17,8 @@ from earlytally.plans.changes import replay_ballot_changes, still_present
 from earlytally.plans.elections import active_elections
 from earlytally.reports.precincts import report_lists, sum_counties
 from earlytally.schemas import BALLOTS
+from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize, output_folder
 from earlytally.storage.tables import Table
 
 DEFAULT_MOMENT = datetime(2026, 3, 30, 7, 0)

@@ -11,8 +11,8 @@ from earlytally.operators.ordered import OrderedGroups
 from earlytally.operators.quantiles import exact_percentiles
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import left_join_many
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table
-from earlytally.storage.scratch import materialize
 
 
 def mail_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:

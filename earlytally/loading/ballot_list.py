@@ -13,8 +13,8 @@ from earlytally.functions.dates import moment
 from earlytally.plans.changes import still_present
 from earlytally.plans.snapshots import complete_snapshots, of_snapshots
 from earlytally.schemas import BALLOT_CHANGES, BALLOTS
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import KeyedTable, PartitionedTable
 
 DEFAULT_BATCH_ENDS = (datetime(2026, 4, 1),)

@@ -11,8 +11,8 @@ from earlytally.functions.export_lines import (
     split_fields,
 )
 from earlytally.schemas import BALLOT_LINES, BALLOTS, LONG, TEXT, extend, schema_of
+from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_table
-from earlytally.storage.scratch import materialize, output_folder
 from earlytally.storage.tables import Table
 
 HEADER_START = "IDENTIFICATION_NUMBER"

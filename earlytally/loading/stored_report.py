@@ -7,8 +7,8 @@ from earlytally.operators.joins import join_null_safe
 from earlytally.plans.elections import active_elections
 from earlytally.plans.snapshots import complete_snapshots, of_snapshots
 from earlytally.reports.precincts import COUNTS, PRECINCT, PRECINCT_SCHEMA, report_lists
+from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize, output_folder
 from earlytally.storage.tables import KeyedTable
 
 
@@ -31,7 +31,7 @@ def incremental_precinct_refresh(
     elections = active_elections(lists, "snapshot_id")
     reports = materialize(report_lists(lists, "snapshot_id", elections, voters, localities))
     if is_new:
-        stored.merge(of_snapshots(reports, needed[:-1]))
+        stored.replace(of_snapshots(reports, needed[:-1]))
 
     actions = materialize(compare_reports(stored.read(), of_snapshots(reports, needed[-1:])))
     action = F.col("MergeAction")

@@ -12,8 +12,8 @@ from earlytally.operators.measures import sums
 from earlytally.operators.skew import HeavyKeys
 from earlytally.rules import STANDARD_RULES
 from earlytally.schemas import INPUTS, LONG, TEXT, schema_of
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import Table
 
 # One row per distinct failing row, as JSON, and rule; `failed_rows` says how many copies fail.

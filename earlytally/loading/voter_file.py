@@ -7,8 +7,8 @@ from earlytally.functions.changes import latest_first
 from earlytally.plans.changes import still_present, usable_updates
 from earlytally.plans.voters import master_records
 from earlytally.schemas import LONG, TEXT, VOTER_UPDATES, VOTERS, extend, schema_of
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import KeyedTable, Table
 
 MASTER_SCHEMA = extend(VOTERS, schema_of(source_rows=LONG, party=TEXT))
@@ -51,7 +51,8 @@ def open_voter_file(voters: DataFrame, path: str) -> KeyedTable:
     """
     table = KeyedTable(voters.sparkSession, path, VOTER_UPDATES, ["state_file_id"])
     if not table.exists():
-        table.merge(master_records(voters).unionByName(table.read(), allowMissingColumns=True))
+        no_update = {f.name: F.lit(None).cast(f.dataType) for f in VOTER_UPDATES if f not in VOTERS}
+        table.replace(master_records(voters).withColumns(no_update))
     return table
 
 

@@ -13,8 +13,8 @@ from earlytally.operators.measures import roll_up
 from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.elections import Election, of_calendar, read_calendar
 from earlytally.plans.voters import master_records, with_registration
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 
 def forecast_final_returns(spark: SparkSession, data_dir: str, *, days_out: int = 14) -> DataFrame:

@@ -15,8 +15,8 @@ from earlytally.operators.skew import left_join_many
 from earlytally.plans.ballots import ignoring_place, kept_records
 from earlytally.plans.voters import master_records
 from earlytally.rules import STANDARD_RULES
+from earlytally.scratch import materialize, stage
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize, stage
 
 # How many voters' worth of evidence pulls a county towards the state, and a precinct towards
 # its county.

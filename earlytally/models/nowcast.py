@@ -10,8 +10,8 @@ from earlytally.functions.ballots import is_voted, names_election, receipt_day
 from earlytally.functions.changes import earliest_first, is_delete
 from earlytally.operators.measures import roll_up
 from earlytally.operators.ranking import first_per_key
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table
-from earlytally.storage.scratch import materialize
 
 
 def nowcast_daily_returns(

@@ -22,8 +22,8 @@ from earlytally.plans.histories import (
 )
 from earlytally.plans.voters import master_records
 from earlytally.rules import STANDARD_RULES
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 _HISTORIES = ("history", "ongoing_history")
 _RECORD_MARKS = VOTE_MARKS + "N"

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlytally.storage.scratch import materialize
+from earlytally.scratch import materialize
 
 # Just enough to keep constant, collinear or perfectly separating features harmless.
 _RIDGE = 1e-3

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.plans.voters import electorate
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 SHARES = ("turnout", "dem_share", "mail_share")
 

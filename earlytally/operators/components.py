@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from earlytally.operators.skew import HeavyKeys
-from earlytally.storage.scratch import materialize
+from earlytally.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earlytally.operators.joins import join_null_safe
 from earlytally.operators.skew import HeavyKeys
-from earlytally.storage.scratch import materialize
+from earlytally.scratch import materialize
 
 
 @dataclass(frozen=True)

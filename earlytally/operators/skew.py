@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlytally.operators.joins import join_null_safe
-from earlytally.storage.scratch import materialize
+from earlytally.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.earlytally.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000

@@ -10,8 +10,8 @@ from earlytally.operators.measures import roll_up, weighted_counts
 from earlytally.plans.tally import condensed, tally_election, with_crosswalk
 from earlytally.reports.daily import count_days
 from earlytally.reports.precincts import count_precincts, sum_counties, sum_state
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
-from earlytally.storage.scratch import materialize
 
 FIGURES = (
     "state_voted",

@@ -8,8 +8,8 @@ from earlytally.functions.voters import party
 from earlytally.operators.skew import left_join_many
 from earlytally.plans.ballots import kept_in_election, kept_records
 from earlytally.plans.elections import NoElectionError, election_activity, most_active
+from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table, read_tables
-from earlytally.storage.scratch import materialize
 
 
 def active_election(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The declared columns of the input tables. Every column may hold nulls."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
 LONG = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()

@@ -1 +1 @@
-"""Where results go: stored tables, JSON documents and the cluster's shared scratch folder."""
+"""Where results go: stored tables and JSON documents."""

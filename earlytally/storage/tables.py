@@ -18,14 +18,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from earlytally.functions.text import folder_name
 from earlytally.operators.joins import likely_in, with_keys_in, without_keys_in
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import rows_of_keys
 from earlytally.operators.small import literal_frame
-from earlytally.schemas import LONG, TEXT, extend, schema_of
+from earlytally.schemas import FLAG, LONG, TEXT, extend, schema_of
 from earlytally.storage.files import Files
 
 _MARKER = "_COMMITTED"
@@ -99,7 +99,7 @@ class Table:
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._files.names(self.path)))
         versions = [
-            _Version(int(m[1]), m[2] == "full", m[3] and int(m[3]), f"{self.path}/{m[0]}")
+            _Version(int(m[1]), m[2] == "full", int(m[3]) if m[3] else None, f"{self.path}/{m[0]}")
             for m in matches
         ]
         return sorted(versions, key=lambda version: version.number)
@@ -200,7 +200,7 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = keys
         self.max_deltas = max_deltas
-        self._stored_schema = extend(schema, schema_of(_deleted=BooleanType(), _version=LONG))
+        self._stored_schema = extend(schema, schema_of(_deleted=FLAG, _version=LONG))
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the frame."""
@@ -224,8 +224,8 @@ class KeyedTable(Table):
         if not self.exists():
             return best
         rivals = self.rows_for(best).withColumn("_is_new", F.lit(False))
-        field = rivals.unionByName(best.withColumn("_is_new", F.lit(True)))
-        return first_per_key(field, self.keys, [*order, "_is_new"]).where("_is_new").drop("_is_new")
+        both = rivals.unionByName(best.withColumn("_is_new", F.lit(True)))
+        return first_per_key(both, self.keys, [*order, "_is_new"]).where("_is_new").drop("_is_new")
 
     def merge(
         self, changes: DataFrame, batch: int | None = None, deleted: Column | None = None
@@ -234,21 +234,23 @@ class KeyedTable(Table):
         if self._is_replay(batch):
             return
         changes = changes.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
-        changes = changes.select(*self.schema.names, "_deleted")
         compact = len(self._current()) > self.max_deltas
         if compact:
-            untouched = without_keys_in(self.read(), changes, self.keys)
-            changes = changes.where("NOT _deleted").unionByName(
-                untouched.withColumn("_deleted", F.lit(False))
-            )
-        version = self._next_version(is_full=compact, batch=batch)
-        self._commit(changes.withColumn("_version", F.lit(version.number).cast(LONG)), version)
+            upserts = changes.where("NOT _deleted").select(*self.schema.names)
+            changes = without_keys_in(self.read(), changes, self.keys).unionByName(upserts)
+        self._commit(changes, self._next_version(is_full=compact, batch=batch))
+
+    def _commit(self, rows: DataFrame, version: _Version, folders: Sequence[str] = ()) -> None:
+        if "_deleted" not in rows.columns:
+            rows = rows.withColumn("_deleted", F.lit(False))
+        numbered = rows.withColumn("_version", F.lit(version.number).cast(LONG))
+        super()._commit(numbered, version, folders)
 
     def _overlaid(self, thin_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The later versions laid over what `thin_out` leaves of the oldest and largest one."""
         paths = [version.path for version in self._current()]
         rows = thin_out(self._scan(paths[:1]))
-        if paths[1:]:
+        if len(paths) > 1:
             changes = self._scan(paths[1:])
             newest = first_per_key(changes, self.keys, [F.desc("_version")])
             rows = without_keys_in(rows, changes, self.keys).unionByName(newest)

@@ -9,8 +9,8 @@ from earlytally.functions.changes import is_delete
 from earlytally.functions.dates import hour_start
 from earlytally.operators.measures import roll_up
 from earlytally.schemas import LONG, MOMENT, TEXT, schema_of
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import KeyedTable
 from earlytally.streaming.batches import Batch, process_available
 

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from earlytally.functions.ballots import has_id, has_receipt, has_status, is_voted, names_election
 from earlytally.functions.changes import earliest_first, is_delete, is_issue
@@ -14,19 +13,16 @@ from earlytally.operators.ranking import first_per_key
 from earlytally.operators.skew import left_join_many, with_group_aggregates
 from earlytally.operators.small import literal_frame
 from earlytally.plans.ballots import VOTER_IN_ELECTION
-from earlytally.schemas import LONG, MOMENT, TEXT, extend, schema_of
+from earlytally.schemas import FLAG, LONG, MOMENT, TEXT, extend, schema_of
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import KeyedTable, Table
 from earlytally.streaming.batches import Batch, process_available
 
 RETURN_PERIOD = timedelta(days=21)
 
 _RECORD = schema_of(record_id=LONG, election_name=TEXT, identification_number=TEXT)
-_EVENTS = extend(
-    _RECORD,
-    schema_of(change_id=LONG, changed_at=MOMENT, issues=BooleanType(), settles=BooleanType()),
-)
+_EVENTS = extend(_RECORD, schema_of(change_id=LONG, changed_at=MOMENT, issues=FLAG, settles=FLAG))
 OVERDUE_SCHEMA = extend(_RECORD, schema_of(issued_at=MOMENT, due_at=MOMENT))
 
 _RETURN = ("identification_number", "election_name", "record_id")
@@ -60,6 +56,7 @@ def stream_overdue_ballots(
         assessed = batch.stage(assess_issues(known.unionByName(arrived)))
         unsettled.merge(assessed, batch.number, deleted=F.col("settled"))
 
+        # Records that this batch did not touch still fall due as the clock passes them.
         times = clock.read().unionByName(batch.rows.select("changed_at"), allowMissingColumns=True)
         before, now = times.selectExpr("max(now)", "max(coalesce(now, changed_at))").first()
         due_at = F.col("due_at")

@@ -11,13 +11,14 @@ from earlytally.operators.joins import likely_in
 from earlytally.operators.measures import roll_up
 from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, ignoring_place, live_records
 from earlytally.plans.elections import election_activity, most_active, of_election
-from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
+from earlytally.plans.tally import match_profiles, net_change
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
 from earlytally.schemas import BALLOTS, DATE, LONG, MOMENT, TEXT, schema_of
-from earlytally.sources.folder import read_table, stream_table
-from earlytally.storage.scratch import output_folder
+from earlytally.scratch import output_folder
+from earlytally.sources.folder import stream_table
 from earlytally.storage.tables import KeyedTable, Table
 from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.lookups import pinned_profiles
 
 _ACTIVITY = schema_of(election_name=TEXT, last_receipt=MOMENT)
 _VOTES = schema_of(election_name=TEXT, receipt_day=DATE, channel=TEXT, party=TEXT, weight=LONG)
@@ -56,7 +57,7 @@ def stream_daily_report(
     ends, the trend is redrawn from those counts without going back to the ballots.
     """
     out_dir = output_folder(spark, out_dir, "daily-stream")
-    profiles = merge_heavy_ids(voter_profiles(read_table(spark, data_dir, "voters")))
+    profiles = pinned_profiles(spark, data_dir, out_dir)
     kept = _open_kept(spark, out_dir)
     votes = Table(spark, f"{out_dir}/votes", _VOTES)
     activity = Table(spark, f"{out_dir}/activity", _ACTIVITY)

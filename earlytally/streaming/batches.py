@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from earlytally.scratch import shared_folder, stage
 from earlytally.storage.files import Files
-from earlytally.storage.scratch import shared_folder, stage
 from earlytally.storage.tables import KeyedTable
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from earlytally.loading.exports import QUARANTINED, SKIPPED, ExportTables, classify_lines
 from earlytally.operators.measures import sums
 from earlytally.schemas import LONG, MOMENT, TEXT, schema_of
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
-from earlytally.storage.scratch import output_folder
 from earlytally.storage.tables import Table
 from earlytally.streaming.batches import Batch, process_available
 

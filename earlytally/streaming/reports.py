@@ -16,7 +16,7 @@ from earlytally.operators.parallel import side_by_side
 from earlytally.plans.ballots import VOTER, kept_records
 from earlytally.plans.changes import still_present
 from earlytally.plans.elections import election_activity, most_active, of_election
-from earlytally.plans.tally import match_profiles, merge_heavy_ids, net_change, voter_profiles
+from earlytally.plans.tally import match_profiles, net_change, voter_profiles
 from earlytally.reports.precincts import (
     COUNTS,
     COUNTY_SCHEMA,
@@ -25,10 +25,11 @@ from earlytally.reports.precincts import (
     sum_counties,
 )
 from earlytally.schemas import LONG, TEXT, extend, schema_of
-from earlytally.sources.folder import read_tables, stream_table
-from earlytally.storage.scratch import output_folder
+from earlytally.scratch import output_folder
+from earlytally.sources.folder import read_table, stream_table
 from earlytally.storage.tables import KeyedTable, Table
 from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.lookups import pinned_crosswalk, pinned_profiles
 
 
 def stream_precinct_report(
@@ -43,8 +44,11 @@ def stream_precinct_report(
     When a kept record is deleted, voided or moved, the voter's next best record takes its place.
     """
     out_dir = output_folder(spark, out_dir, "precinct-stream")
-    voters, localities = read_tables(spark, data_dir, "voters", "localities")
-    profiles = merge_heavy_ids(voter_profiles(voters))
+    profiles, localities = side_by_side(
+        spark,
+        lambda: pinned_profiles(spark, data_dir, out_dir),
+        lambda: pinned_crosswalk(spark, data_dir, out_dir),
+    )
     records = open_ballot_records(spark, f"{out_dir}/records")
     report = _open_totals(spark, f"{out_dir}/report", PRECINCT_SCHEMA)
 
@@ -76,9 +80,12 @@ def stream_county_report_two_feeds(
     through one query, so their batches cannot race each other. Returns the stored report.
     """
     out_dir = output_folder(spark, out_dir, "county-stream")
-    voters, localities = read_tables(spark, data_dir, "voters", "localities")
+    voter_file, localities = side_by_side(
+        spark,
+        lambda: open_voter_file(read_table(spark, data_dir, "voters"), f"{out_dir}/voters"),
+        lambda: pinned_crosswalk(spark, data_dir, out_dir),
+    )
     records = open_ballot_records(spark, f"{out_dir}/records")
-    voter_file = open_voter_file(voters, f"{out_dir}/voters")
     totals = _open_totals(spark, f"{out_dir}/totals", COUNTY_SCHEMA)
     report = Table(spark, f"{out_dir}/report", COUNTY_SCHEMA)
 

@@ -13,10 +13,10 @@ from earlytally.operators.small import literal_frame
 from earlytally.plans.elections import election_activity, most_active
 from earlytally.plans.snapshots import complete_snapshots, of_snapshots
 from earlytally.schemas import LONG
+from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_tables, stream_table
 from earlytally.storage.documents import FIELDS_SCHEMA
 from earlytally.storage.files import Files
-from earlytally.storage.scratch import output_folder
 from earlytally.streaming.batches import Batch, process_available
 
 log = logging.getLogger(__name__)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
             # A zone whose clocks change during the voting period, which must affect nothing.
             "spark.sql.session.timeZone": "America/New_York",

@@ -5,18 +5,21 @@ import re
 import pytest
 
 from earlytally.catalog import JOBS
+from earlytally.reports.precincts import report_precincts
+from earlytally.sources.folder import read_tables
 from tests.conftest import settings
 
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
+
 
 @pytest.fixture
 def plan(spark, small_dir, capsys):
     def explain(name: str) -> str:
-        at_scale = {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.maxMetadataStringLength": "1000",
-        }
-        with settings(spark, at_scale):
+        with settings(spark, AT_SCALE):
             JOBS[name](spark, small_dir).explain()
         return capsys.readouterr().out
 
@@ -33,6 +36,15 @@ def test_precinct_report_shuffles_each_large_table_once(plan):
     assert report.count("FileScan") == 3
 
 
+def test_tables_bucketed_by_id_are_not_shuffled(spark, small_dir, capsys):
+    ballots, voters, localities = read_tables(spark, small_dir, "ballots", "voters", "localities")
+    ballots.write.bucketBy(4, "identification_number").saveAsTable("ballots")
+    voters.write.bucketBy(4, "state_file_id").saveAsTable("voters")
+    with settings(spark, AT_SCALE):
+        report_precincts(spark.table("ballots"), spark.table("voters"), localities).explain()
+    assert shuffles_by(capsys.readouterr().out, "identification_number") == 0
+
+
 def test_election_and_status_filters_reach_the_scan(plan):
     pushed = " ".join(re.findall(r"PushedFilters: .*? ReadSchema", plan("precinct_report")))
     assert "EqualTo(election_name," in pushed

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earlytally.operators.small import literal_frame
 from earlytally.schemas import LONG, TEXT, schema_of
-from earlytally.storage.scratch import output_folder, shared_folder
+from earlytally.scratch import output_folder, shared_folder
 from earlytally.storage.tables import KeyedTable, PartitionedTable, Table
 from tests.compare import assert_same_rows
 from tests.stops import file_times, stopped_at

@@ -100,6 +100,16 @@ def test_next_best_record_steps_in_and_an_emptied_precinct_goes(spark, data, out
     assert report_after(change(4, 1, "U", march(4), "Deleted"), marked) == []
 
 
+def test_a_count_is_taken_back_where_it_was_made_although_the_voter_moved(spark, data, out):
+    def report_after(voter_precinct: str, logged: tuple):
+        write_tables(data, voters=[("v01", 1, "Alder", voter_precinct, "sd", 1.0)], localities=[])
+        land(data, "ballot_changes", [logged])
+        return stream_precinct_report(spark, str(data), out_dir=out)
+
+    assert report_after("P1", change(1, 1, "I", march(1), "Issued")).count() == 1
+    assert report_after("P2", change(2, 1, "D", march(2), "Issued")).isEmpty()
+
+
 def test_overdue_alert_is_raised_by_time_and_withdrawn_by_a_late_delivery(spark, data, out):
     def alerts_after(*changes):
         land(data, "ballot_changes", changes)
