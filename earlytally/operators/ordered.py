@@ -34,13 +34,15 @@ class OrderedGroups:
         light, heavy = HeavyKeys.find(rows, keys).split(rows)
         if heavy is None:
             return cls(keys, order, light, None)
-        blocks = (
+        # Range bounds differ between evaluations, so the cut is made once and stored.
+        blocks = materialize(
             heavy.repartitionByRange(*keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumns({"_block": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
         )
-        # Range bounds differ between evaluations, so the cut is made once and stored.
-        return cls(keys, order, light, materialize(blocks))
+        # One task per block; a hash shuffle could put several blocks together again.
+        blocks = blocks.repartitionById(blocks.rdd.getNumPartitions(), "_block")
+        return cls(keys, order, light, blocks)
 
     def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Adds the sum of a non-null `value` over the group's rows up to and including this one."""
