@@ -1,6 +1,7 @@
 """Checks for input rows that would distort the reports without making them fail."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import channel, has_receipt
 from earlytally.functions.voters import valid_score
-from earlytally.operators.measures import sums
+from earlytally.operators.measures import roll_up
 from earlytally.operators.skew import HeavyKeys
 from earlytally.rules import STANDARD_RULES
-from earlytally.schemas import INPUTS, LONG, TEXT, schema_of
+from earlytally.schemas import LONG, TEXT, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table
 from earlytally.storage.tables import Table
@@ -37,35 +38,52 @@ def validate(
     ballots: DataFrame, voters: DataFrame, localities: DataFrame, review: Table
 ) -> DataFrame:
     """Replaces the review table with the failing rows, and counts them per table and rule."""
-    checks = {
-        "ballots": (ballots, *_ballot_rules(ballots, localities)),
-        "voters": (voters, *_voter_rules(voters)),
-        "localities": (localities, *_locality_rules(localities)),
-    }
-    failures = [_failures(name, rows, rules) for name, (_, rows, rules) in checks.items()]
-    review.replace(reduce(DataFrame.unionByName, failures))
-
-    sizes = [
-        table.agg(F.count("*").alias("total_rows"))
-        .withColumn("table_name", F.lit(name))
-        .withColumn("rule_name", F.explode(F.lit(list(rules))))
-        for name, (table, _, rules) in checks.items()
+    checks = [
+        _check_ballots(ballots, localities),
+        _check_voters(voters),
+        _check_localities(localities),
     ]
+    review.replace(reduce(DataFrame.unionByName, [check.failures() for check in checks]))
     return (
-        reduce(DataFrame.unionByName, sizes)
+        reduce(DataFrame.unionByName, [check.sizes() for check in checks])
         .unionByName(review.read(), allowMissingColumns=True)
-        .groupBy("table_name", "rule_name")
-        .agg(*sums(["failed_rows", "total_rows"]))
+        .transform(roll_up, ["table_name", "rule_name"], ["failed_rows", "total_rows"])
     )
 
 
-# A table's distinct rows, and for each rule how many of a row's `copies` fail it.
-_Checked = tuple[DataFrame, dict[str, Column]]
+@dataclass(frozen=True)
+class _Check:
+    """One table's rules. Each says how many `copies` of one of its `distinct_rows` fail it."""
+
+    name: str
+    table: DataFrame
+    distinct_rows: DataFrame
+    rules: Mapping[str, Column]
+
+    def failures(self) -> DataFrame:
+        """The table's part of the review table."""
+        verdicts = F.map_from_arrays(F.lit(list(self.rules)), F.array(*self.rules.values()))
+        record = F.to_json(F.struct(*self.table.columns), {"ignoreNullFields": "false"})
+        return (
+            self.distinct_rows.select("*", F.explode(verdicts).alias("rule_name", "failed_rows"))
+            .where("failed_rows > 0")
+            .withColumns({"table_name": F.lit(self.name), "record": record})
+            .select(*REVIEW_SCHEMA.names)
+        )
+
+    def sizes(self) -> DataFrame:
+        """One row per rule with the table's size, so that rules without failures show too."""
+        return (
+            self.table.agg(F.count("*").alias("total_rows"))
+            .withColumn("table_name", F.lit(self.name))
+            .withColumn("rule_name", F.explode(F.lit(list(self.rules))))
+        )
 
 
-def _ballot_rules(ballots: DataFrame, localities: DataFrame) -> _Checked:
+def _check_ballots(ballots: DataFrame, localities: DataFrame) -> _Check:
     known = localities.select("locality_name", F.lit(True).alias("is_known")).distinct()
-    return _with_copies(ballots).join(known, "locality_name", "left"), {
+    distinct_rows = _with_copies(ballots).join(known, "locality_name", "left")
+    rules = {
         "bad_id": _unless(_is_state_id("identification_number")),
         "no_election": _unless(F.isnotnull("election_name")),
         "no_status": _unless(F.isnotnull("ballot_status")),
@@ -74,24 +92,24 @@ def _ballot_rules(ballots: DataFrame, localities: DataFrame) -> _Checked:
         "unknown_locality": _unless(F.col("is_known")),
         "repeated_row": F.col("copies") - 1,
     }
+    return _Check("ballots", ballots, distinct_rows, rules)
 
 
-def _voter_rules(voters: DataFrame) -> _Checked:
+def _check_voters(voters: DataFrame) -> _Check:
     code = F.col("likely_party")
-    return _with_repeats(voters, "state_file_id"), {
+    rules = {
         "bad_id": _unless(_is_state_id("state_file_id")),
         "repeated_key": F.col("repeats"),
         "no_county": _unless(F.col("county_name") != ""),
         "bad_party": _unless(code.isNull() | code.isin(*STANDARD_RULES.party_codes)),
         "bad_score": _unless(F.isnull("dem_support") | F.isnotnull(valid_score())),
     }
+    return _Check("voters", voters, _with_repeats(voters, "state_file_id"), rules)
 
 
-def _locality_rules(localities: DataFrame) -> _Checked:
-    return _with_repeats(localities, "locality_name"), {
-        "repeated_key": F.col("repeats"),
-        "no_county": _unless(F.col("county_name") != ""),
-    }
+def _check_localities(localities: DataFrame) -> _Check:
+    rules = {"repeated_key": F.col("repeats"), "no_county": _unless(F.col("county_name") != "")}
+    return _Check("localities", localities, _with_repeats(localities, "locality_name"), rules)
 
 
 def _unless(passes: Column) -> Column:
@@ -112,19 +130,3 @@ def _with_repeats(table: DataFrame, key: str) -> DataFrame:
     rows = HeavyKeys.find(table, [key]).with_aggregates(_with_copies(table), first_row=F.min(row))
     repeats = F.col("copies") - (row == F.col("first_row")).cast("long")
     return rows.withColumn("repeats", F.when(F.isnotnull(key), repeats).otherwise(0))
-
-
-def _failures(table_name: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    verdicts = [F.struct(F.lit(name).alias("name"), n.alias("n")) for name, n in rules.items()]
-    return (
-        rows.select("*", F.inline(F.array(*verdicts)).alias("rule_name", "failed_rows"))
-        .where("failed_rows > 0")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "rule_name",
-            "failed_rows",
-            F.to_json(F.struct(*INPUTS[table_name].names), {"ignoreNullFields": "false"}).alias(
-                "record"
-            ),
-        )
-    )
