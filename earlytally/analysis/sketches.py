@@ -1,6 +1,6 @@
 """Quick estimates from sketches: fixed-size summaries that each task builds before any shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -142,10 +142,10 @@ def estimate_frequent_ids(ballots: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_id():
+def _hashed_id() -> Column:
     """The id as a number. Sketches skip empty text, which is an id like any other."""
     return F.xxhash64("identification_number")
 
 
-def _merge_group():
+def _merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")

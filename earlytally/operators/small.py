@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ def literal_frame(spark: SparkSession, schema: StructType, rows: Sequence[tuple]
     Unlike `createDataFrame` it starts no Python worker, and the optimizer knows its size.
     """
 
-    def record(values: Sequence):
+    def record(values: Sequence) -> Column:
         cells = zip(values, schema, strict=True)
         return F.struct(*[F.lit(v).cast(field.dataType).alias(field.name) for v, field in cells])
 

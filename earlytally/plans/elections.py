@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import names_election
@@ -94,5 +94,5 @@ def of_calendar(rows: DataFrame, calendar: Sequence[Election]) -> DataFrame:
     return rows.where(F.col("election_name").isin([election.name for election in calendar]))
 
 
-def _most_active_first():
+def _most_active_first() -> list[Column]:
     return [F.desc_nulls_last("last_receipt"), F.asc("election_name")]

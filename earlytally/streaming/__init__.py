@@ -1,7 +1,8 @@
 """Jobs that keep stored results current while input files land.
 
 Each job works off what has landed since its last run, then stops and returns the stored result.
-Give it the same `out_dir` every time; that folder holds its checkpoint and its tables.
+With `poll_seconds` it keeps running instead, and `files_per_batch` limits the size of a batch.
+Give a job the same `out_dir` every time; that folder holds its checkpoint and its tables.
 
 Changes can be weeks late and must still count, so no watermark could ever evict state, and a
 new record can take back earlier counts. The state therefore lives in stored tables rather than

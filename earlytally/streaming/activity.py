@@ -12,7 +12,7 @@ from earlytally.schemas import LONG, MOMENT, TEXT, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
 from earlytally.storage.tables import KeyedTable
-from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.batches import Batch, run_stream
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -27,6 +27,7 @@ def stream_hourly_activity(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Count each office's inserts, updates and deletes per hour, and return the stored counts.
 
@@ -48,7 +49,7 @@ def stream_hourly_activity(
         seen.merge(fresh, batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
-    process_available(changes, out_dir, update)
+    run_stream(changes, out_dir, update, poll_seconds)
     return hours.read()
 
 

@@ -17,7 +17,7 @@ from earlytally.schemas import FLAG, LONG, MOMENT, TEXT, extend, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
 from earlytally.storage.tables import KeyedTable, Table
-from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.batches import Batch, run_stream
 
 RETURN_PERIOD = timedelta(days=21)
 
@@ -38,6 +38,7 @@ def stream_overdue_ballots(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Raise an alert for each mail ballot that is not back three weeks after it was issued.
 
@@ -68,7 +69,7 @@ def stream_overdue_ballots(
         clock.replace(literal_frame(spark, clock.schema, [(moment(now),)]), batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
-    process_available(changes, out_dir, update)
+    run_stream(changes, out_dir, update, poll_seconds)
     return alerts.read()
 
 
@@ -93,6 +94,7 @@ def stream_second_returns(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Raise an alert when a second ballot record is marked returned for a voter and election.
 
@@ -113,7 +115,7 @@ def stream_second_returns(
         returns.merge(earlier, batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
-    process_available(changes, out_dir, update)
+    run_stream(changes, out_dir, update, poll_seconds)
     return alerts.read()
 
 

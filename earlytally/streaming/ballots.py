@@ -17,7 +17,7 @@ from earlytally.schemas import BALLOTS, DATE, LONG, MOMENT, TEXT, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
 from earlytally.storage.tables import KeyedTable, Table
-from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.batches import Batch, run_stream
 from earlytally.streaming.lookups import pinned_profiles
 
 _ACTIVITY = schema_of(election_name=TEXT, last_receipt=MOMENT)
@@ -30,6 +30,7 @@ def stream_resolved_ballots(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a stored table of each voter's most resolved record current, and return it."""
     out_dir = output_folder(spark, out_dir, "resolved-stream")
@@ -38,7 +39,8 @@ def stream_resolved_ballots(
     def upsert(batch: Batch) -> None:
         kept.merge(_better_records(kept, batch.rows), batch.number)
 
-    process_available(stream_table(spark, data_dir, "ballots", files_per_batch), out_dir, upsert)
+    stream = stream_table(spark, data_dir, "ballots", files_per_batch)
+    run_stream(stream, out_dir, upsert, poll_seconds)
     return kept.read()
 
 
@@ -50,6 +52,7 @@ def stream_daily_report(
     start_date: date = START_DATE,
     today: date = TODAY,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the stored daily trend and its running totals current, and return it.
 
@@ -83,7 +86,7 @@ def stream_daily_report(
         redraw()
 
     stream = stream_table(spark, data_dir, "ballots", files_per_batch)
-    if not process_available(stream, out_dir, update):
+    if not run_stream(stream, out_dir, update, poll_seconds):
         redraw()
     return trend.read().orderBy("ReturnDate")
 

@@ -32,25 +32,31 @@ class Batch:
         return self.stage(table.rows_with(wanted)) if table.exists() else table.read()
 
 
-def process_available(stream: DataFrame, out_dir: str, handle: Callable[[Batch], None]) -> int:
-    """Hands `handle` the batches that the checkpoint in `out_dir` lacks, and counts them."""
+def run_stream(
+    stream: DataFrame, out_dir: str, handle: Callable[[Batch], None], poll_seconds: int | None
+) -> int:
+    """Hands `handle` the batches that the checkpoint in `out_dir` lacks, and counts them.
+
+    With `poll_seconds` it goes on looking for new files until the query is stopped.
+    """
     spark = stream.sparkSession
     files, shared = Files(spark), shared_folder(spark)
-    handled = []
+    handled = 0
 
     def run_batch(rows: DataFrame, number: int) -> None:
+        nonlocal handled
         with files.staging_folder(shared) as scratch:
             handle(Batch(rows, number, scratch))
-        handled.append(number)
-
-    query = (
-        stream.writeStream.foreachBatch(run_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+        handled += 1
+
+    writer = stream.writeStream.foreachBatch(run_batch)
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return len(handled)
+    return handled

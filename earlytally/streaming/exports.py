@@ -9,7 +9,7 @@ from earlytally.schemas import LONG, MOMENT, TEXT, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
 from earlytally.storage.tables import Table
-from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.batches import Batch, run_stream
 
 # Each count of the load log and the outcomes that it covers.
 _OUTCOMES = {"loaded": ("loaded",), "quarantined": QUARANTINED, "skipped": SKIPPED}
@@ -22,6 +22,7 @@ def stream_export_ingest(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Load each export line exactly once into the ballot table or the quarantine.
 
@@ -42,6 +43,7 @@ def stream_export_ingest(
         last_receipt = F.max("ballot_receipt_date").alias("last_receipt")
         load_log.append(classified.groupBy("file_name").agg(*counts, last_receipt), batch.number)
 
-    process_available(stream_table(spark, data_dir, "ballot_lines", files_per_batch), out_dir, load)
+    stream = stream_table(spark, data_dir, "ballot_lines", files_per_batch)
+    run_stream(stream, out_dir, load, poll_seconds)
     entries = load_log.read().groupBy("file_name")
     return entries.agg(*sums(_OUTCOMES), F.max("last_receipt").alias("last_receipt"))

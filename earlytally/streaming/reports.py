@@ -28,7 +28,7 @@ from earlytally.schemas import LONG, TEXT, extend, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table, stream_table
 from earlytally.storage.tables import KeyedTable, Table
-from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.batches import Batch, run_stream
 from earlytally.streaming.lookups import pinned_crosswalk, pinned_profiles
 
 
@@ -38,6 +38,7 @@ def stream_precinct_report(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep every election's stored precinct report current from the change log, and return it.
 
@@ -63,7 +64,7 @@ def stream_precinct_report(
         records.merge(changes, batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
-    process_available(changes, out_dir, update)
+    run_stream(changes, out_dir, update, poll_seconds)
     return report.read().selectExpr("election_name AS ElectionName", *PRECINCT_SCHEMA.names)
 
 
@@ -73,6 +74,7 @@ def stream_county_report_two_feeds(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the stored county report current from the ballot log and the voter updates.
 
@@ -124,7 +126,7 @@ def stream_county_report_two_feeds(
         for name in ("ballot_changes", "voter_updates")
     )
     both_feeds = ballot_feed.unionByName(voter_feed, allowMissingColumns=True)
-    process_available(both_feeds, out_dir, update)
+    run_stream(both_feeds, out_dir, update, poll_seconds)
     return report.read().orderBy("CountyName")
 
 

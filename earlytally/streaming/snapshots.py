@@ -17,7 +17,7 @@ from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_tables, stream_table
 from earlytally.storage.documents import FIELDS_SCHEMA
 from earlytally.storage.files import Files
-from earlytally.streaming.batches import Batch, process_available
+from earlytally.streaming.batches import Batch, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,7 @@ def refresh_on_snapshot(
     election_day: date = ELECTION_DAY,
     source: str = "ballots",
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Republish the dashboard in ``<out_dir>/site`` whenever a newer complete snapshot lands.
 
@@ -82,7 +83,7 @@ def refresh_on_snapshot(
             publications.note("finished", snapshot.id)
 
     manifests = stream_table(spark, data_dir, "snapshot_manifests", files_per_batch)
-    process_available(manifests, out_dir, publish_newest)
+    run_stream(manifests, out_dir, publish_newest, poll_seconds)
 
     published = publications.newest("finished")
     fields = literal_frame(spark, FIELDS_SCHEMA)

@@ -1,6 +1,5 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +9,7 @@ from earlytally.schemas import INPUTS
 from earlytally.session import build_session
 from tests import worked_example
 from tests.made_up import odd_tables, write_tables
+from tests.settings import settings
 
 
 @pytest.fixture(scope="session")
@@ -30,18 +30,6 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Sets options that the test session otherwise leaves at their defaults."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def heavy_keys(spark) -> Iterator[None]:
     """Makes four rows a heavy key and keeps partitions apart, so tiny inputs take the big plans."""

@@ -77,9 +77,10 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def land(folder: Path, name: str, rows: Sequence[tuple]) -> None:
-    """Adds one more file to a table that is a folder, as a feed would."""
+    """Adds one more file to a table that is a folder, whole and at once, as a feed would."""
     table = folder / f"{name}.parquet"
-    write_table(table / f"part-{len(list(table.glob('*')))}.parquet", name, rows)
+    write_table(table / "_landing", name, rows)
+    (table / "_landing").rename(table / f"part-{len(list(table.glob('part-*')))}.parquet")
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:

@@ -16,8 +16,8 @@ from earlytally.plans.elections import NoElectionError
 from earlytally.reports.precincts import COUNTS
 from tests import worked_example as example
 from tests.compare import assert_matches_definition, assert_same_rows, query
-from tests.conftest import settings
 from tests.made_up import write_tables
+from tests.settings import settings
 from tests.stops import file_times, stopped_at
 from tests.worked_example import march
 

@@ -7,7 +7,7 @@ import pytest
 from earlytally.catalog import JOBS
 from earlytally.reports.precincts import report_precincts
 from earlytally.sources.folder import read_tables
-from tests.conftest import settings
+from tests.settings import settings
 
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -16,8 +16,8 @@ from earlytally.sources.database import DatabaseTable, id_splits
 from earlytally.sources.folder import read_table
 from tests import worked_example as example
 from tests.compare import assert_matches_definition
-from tests.conftest import settings
 from tests.made_up import write_tables
+from tests.settings import settings
 
 
 @pytest.fixture

@@ -1,6 +1,8 @@
 """Streams must equal their batch definition after every batch, through stops and restarts."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -149,6 +151,23 @@ def test_restart_with_nothing_new_writes_nothing(spark, example_dir, out):
     assert file_times(out) == before
 
 
+def test_polling_stream_picks_up_files_until_it_is_stopped(spark, data, out):
+    (data / "ballots.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_resolved_ballots, spark, str(data), out_dir=out, poll_seconds=1)
+        try:
+            for batch in (0, 1):
+                land(data, "ballots", worked_example.BALLOTS[batch::2])
+                deadline = time.monotonic() + 120
+                while not (out / "checkpoint" / "commits" / str(batch)).exists():
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_definition(job.result(), "stream_resolved_ballots", str(data))
+
+
 def test_feed_may_be_empty_but_not_missing(spark, data, out):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_resolved_ballots(spark, str(data), out_dir=out)
