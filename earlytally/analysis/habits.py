@@ -9,6 +9,7 @@ from earlytally.functions.lookup import array_of, lookup
 from earlytally.operators.measures import weighted_counts
 from earlytally.plans.elections import Election, read_calendar
 from earlytally.plans.histories import (
+    NO_BALLOT,
     STATES,
     VOTE_MARKS,
     count_marks,
@@ -104,6 +105,46 @@ def count_switches(patterns: DataFrame, calendar: Sequence[Election]) -> DataFra
     )
 
 
+def ongoing_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count who joins and leaves the ongoing mail list from one election to the next.
+
+    Only listed voters can be outstanding, so this shows how far that count is comparable.
+    """
+    ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
+    calendar = read_calendar(elections)
+    return count_churn(voter_histories(ballots, calendar), master_records(voters), calendar)
+
+
+def count_churn(histories: DataFrame, master: DataFrame, calendar: Sequence[Election]) -> DataFrame:
+    """Per later election, county and party, the voters who were listed in it or just before.
+
+    A leaver has `opted_out` if they have a ballot without the flag, and `lapsed` if they have none.
+    """
+    place = F.col("place")
+    moves = {
+        "stayed": "was_listed AND is_listed",
+        "joined": "NOT was_listed",
+        "opted_out": "has_ballot AND NOT is_listed",
+        "lapsed": "NOT has_ballot",
+    }
+    return (
+        with_registration(histories, master)
+        .groupBy(F.col("file_county").alias("county_name"), "party", "history", "ongoing_history")
+        .count()
+        .withColumn("place", F.explode(array_of(range(1, len(calendar)), "int")))
+        .withColumns(
+            {
+                "was_listed": mark_at("ongoing_history", place - 1) != NO_BALLOT,
+                "is_listed": mark_at("ongoing_history", place) != NO_BALLOT,
+                "has_ballot": mark_at("history", place) != NO_BALLOT,
+            }
+        )
+        .where("was_listed OR is_listed")
+        .groupBy(_name_at(calendar, place).alias("election_name"), "county_name", "party")
+        .agg(*weighted_counts(moves, weight="count"))
+    )
+
+
 def _first_vote(history: Column | str) -> Column:
     """The place of the first vote in a history, or -1."""
     return F.regexp_instr(history, F.lit(f"[{VOTE_MARKS}]")) - 1

@@ -4,7 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from earlytally.analysis.habits import channel_switching, early_voter_cohorts, voter_history
+from earlytally.analysis.habits import (
+    channel_switching,
+    early_voter_cohorts,
+    ongoing_list_churn,
+    voter_history,
+)
 from earlytally.analysis.identity import person_level_returns, voter_identity_clusters
 from earlytally.analysis.pace import pace_vs_previous_election, return_milestones
 from earlytally.analysis.raking import rake_returns
@@ -137,6 +142,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         voter_history,
         early_voter_cohorts,
         channel_switching,
+        ongoing_list_churn,
         support_score_bands,
         party_threshold_sweep,
         voter_identity_clusters,
