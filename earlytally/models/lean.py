@@ -85,8 +85,7 @@ def predict_scores(master: DataFrame) -> DataFrame:
     residual = F.col("label") - F.col("code_mean")
     voters = materialize(_with_place_effects(voters, residual))
     # Where a voter lives says more about their score if their code says little.
-    decided = STANDARD_RULES.dem_codes + STANDARD_RULES.rep_codes
-    is_open = F.when(F.col("likely_party").isin(*decided), 0).otherwise(1)
+    is_open = F.when(F.col("likely_party").isin(*STANDARD_RULES.decided_codes), 0).otherwise(1)
     effects = [F.col("county_effect"), F.col("precinct_effect")]
     features = [*effects, *(effect * is_open for effect in effects)]
     shift = fit_value(voters.where(F.isnotnull("label")), features, residual, F.lit(1), F.lit(0))

@@ -114,5 +114,4 @@ def _codes(voters: DataFrame) -> DataFrame:
 
 
 def _code_flags() -> list[Column]:
-    decided = STANDARD_RULES.dem_codes + STANDARD_RULES.rep_codes
-    return [F.col("code").eqNullSafe(code) for code in decided]
+    return [F.col("code").eqNullSafe(code) for code in STANDARD_RULES.decided_codes]

@@ -25,10 +25,15 @@ class Rules:
     scored_codes: tuple[str, ...] = ("nd", "U", "I")
     score_cutoff: float = 50.0
 
+    @property
+    def decided_codes(self) -> tuple[str, ...]:
+        """The party codes that need no score."""
+        return self.dem_codes + self.rep_codes
+
     @property
     def party_codes(self) -> tuple[str, ...]:
         """Every party code that has a meaning."""
-        return self.dem_codes + self.rep_codes + self.scored_codes
+        return self.decided_codes + self.scored_codes
 
     def folded(self) -> "Rules":
         """The same rules for inputs that are lower-cased and have no trailing spaces."""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earlytally.functions.ballots import names_election
 from earlytally.loading.ballot_list import newer_changes, open_ballot_records
 from earlytally.loading.voter_file import newer_updates, open_voter_file
 from earlytally.operators.joins import likely_in, overlay
 from earlytally.operators.measures import roll_up, sums
 from earlytally.operators.parallel import side_by_side
-from earlytally.plans.ballots import VOTER, kept_records
+from earlytally.plans.ballots import VOTER, ignoring_precinct, kept_records
 from earlytally.plans.changes import still_present
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, net_change, voter_profiles
@@ -89,6 +90,7 @@ def stream_county_report_two_feeds(
     )
     records = open_ballot_records(spark, f"{out_dir}/records")
     totals = _open_totals(spark, f"{out_dir}/totals", COUNTY_SCHEMA)
+    decider = Table(spark, f"{out_dir}/deciding_record", records.schema)
     report = Table(spark, f"{out_dir}/report", COUNTY_SCHEMA)
 
     def update(batch: Batch) -> None:
@@ -109,14 +111,18 @@ def stream_county_report_two_feeds(
             _tally(old_records, voter_profiles(still_present(old_voters))),
             _tally(new_records, voter_profiles(still_present(new_voters))),
         )
-        _add_to_totals(totals, change, localities, batch)
+        side_by_side(
+            spark,
+            lambda: _add_to_totals(totals, change, localities, batch),
+            lambda: decider.replace(_deciding_record(decider, records, changes), batch.number),
+        )
         side_by_side(
             spark,
             lambda: records.merge(changes, batch.number),
             lambda: voter_file.merge(updates, batch.number),
         )
 
-        election = most_active(election_activity(still_present(records.read())))
+        election = most_active(election_activity(decider.read()))
         report.replace(sum_counties(of_election(totals.read(), election)), batch.number)
 
     ballot_feed, voter_feed = (
@@ -126,7 +132,7 @@ def stream_county_report_two_feeds(
         for name in ("ballot_changes", "voter_updates")
     )
     both_feeds = ballot_feed.unionByName(voter_feed, allowMissingColumns=True)
-    run_stream(both_feeds, out_dir, update, poll_seconds)
+    run_stream(ignoring_precinct(both_feeds), out_dir, update, poll_seconds)
     return report.read().orderBy("CountyName")
 
 
@@ -140,6 +146,19 @@ def _ids_touched_by(changes: DataFrame, records: KeyedTable) -> DataFrame:
     return records.rows_for(changes).select(*VOTER).union(changes.select(*VOTER))
 
 
+def _deciding_record(previous: Table, records: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The record whose receipt makes its election the active one, once `changes` are applied.
+
+    All stored records have to be searched only if the previous one is itself among the changes.
+    """
+    rivals = previous.read()
+    if not rivals.join(changes, "record_id").isEmpty():
+        rivals = records.read()
+    named = still_present(overlay(rivals, changes, records.keys)).where(names_election())
+    order = [F.desc_nulls_last("ballot_receipt_date"), "election_name", "record_id"]
+    return named.orderBy(*order).limit(1)
+
+
 def _tally(records: DataFrame, profiles: DataFrame) -> DataFrame:
     return match_profiles(kept_records(still_present(records)), profiles, ["election_name"])
 

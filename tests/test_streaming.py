@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from earlytally.catalog import JOBS
 from earlytally.streaming.alerts import stream_overdue_ballots, stream_second_returns
 from earlytally.streaming.ballots import stream_daily_report, stream_resolved_ballots
-from earlytally.streaming.reports import stream_precinct_report
+from earlytally.streaming.reports import stream_county_report_two_feeds, stream_precinct_report
 from earlytally.streaming.snapshots import refresh_on_snapshot
 from tests import worked_example
 from tests.compare import assert_matches_definition
@@ -112,6 +112,25 @@ def test_a_count_is_taken_back_where_it_was_made_although_the_voter_moved(spark,
     assert report_after("P2", change(2, 1, "D", march(2), "Issued")).isEmpty()
 
 
+def test_either_feed_alone_moves_the_county_report(spark, data, out):
+    write_tables(data, voters=[("v01", 1, "Alder", "P1", "sd", 1.0)], localities=[("X", "Office")])
+    (data / "voter_updates.parquet").mkdir()
+
+    def report_after(feed: str, *rows):
+        land(data, feed, rows)
+        report = stream_county_report_two_feeds(spark, str(data), out_dir=out)
+        return report.select("CountyName", "DemVotedCount", "VotedCount").collect()
+
+    spring = change(1, 1, "I", march(1), "Marked", march(1))
+    summer = (2, 2, "I", march(2), march(2), "v02", "Summer", "Deleted", march(2), None, None, None)
+    assert report_after("ballot_changes", spring, summer) == []
+    deletion = change(3, 2, "D", march(3), "Deleted")
+    assert report_after("ballot_changes", deletion) == [("Alder", 1, 1)]
+    moved = ("v01", 1, "Birch", "P1", "sr", 1.0)
+    assert report_after("voter_updates", (1, "U", march(4), *moved)) == [("Birch", 0, 1)]
+    assert report_after("voter_updates", (2, "D", march(5), *moved)) == [("Office", 0, 1)]
+
+
 def test_overdue_alert_is_raised_by_time_and_withdrawn_by_a_late_delivery(spark, data, out):
     def alerts_after(*changes):
         land(data, "ballot_changes", changes)
