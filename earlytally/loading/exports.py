@@ -10,6 +10,7 @@ from earlytally.functions.export_lines import (
     receipt_time,
     split_fields,
 )
+from earlytally.operators.joins import likely_in
 from earlytally.schemas import BALLOT_LINES, BALLOTS, LONG, TEXT, extend, schema_of
 from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_table
@@ -49,7 +50,8 @@ def load_ballot_export(
     classified = materialize(classify_lines(read_table(spark, data_dir, "ballot_lines")))
     tables = ExportTables(spark, output_folder(spark, out_dir, "exports"))
     for table, lines in tables.shares(classified):
-        table.append(lines.join(table.read(), "line_id", "left_anti"))
+        stored = likely_in(table.read(), lines, ["line_id"])
+        table.append(lines.join(stored, "line_id", "left_anti"))
 
     loaded = tables.ballots.read().selectExpr("line_id", "'loaded' AS outcome", *BALLOTS.names)
     rejected = tables.quarantine.read().selectExpr("line_id", "reason AS outcome")
