@@ -9,6 +9,7 @@ from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import most_resolved_first
 from earlytally.operators.joins import likely_in
 from earlytally.operators.measures import roll_up
+from earlytally.operators.parallel import side_by_side
 from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, ignoring_place, live_records
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, net_change
@@ -72,18 +73,13 @@ def stream_daily_report(
 
     def update(batch: Batch) -> None:
         better = batch.stage(_better_records(kept, ignoring_place(batch.rows)))
-        touched = likely_in(profiles, better, VOTER)
-        before = match_profiles(kept.rows_for(better), touched, ["election_name"])
-        after = match_profiles(better, touched, ["election_name"])
-        change = net_change(before, after).where("voted")
-        entries = votes.read().unionByName(change.select(*_VOTES.names))
-        totals = roll_up(entries, _VOTES.names[:-1], ["weight"])
-        votes.replace(totals.where("weight > 0"), batch.number)
-        kept.merge(better, batch.number)
-
-        seen = activity.read().unionByName(election_activity(batch.rows)).groupBy("election_name")
-        activity.replace(seen.agg(F.max("last_receipt").alias("last_receipt")), batch.number)
-        redraw()
+        new_votes = _recount_votes(votes.read(), kept.rows_for(better), better, profiles)
+        side_by_side(
+            spark,
+            lambda: votes.replace(new_votes, batch.number),
+            lambda: activity.replace(_extend_activity(activity.read(), batch.rows), batch.number),
+        )
+        side_by_side(spark, lambda: kept.merge(better, batch.number), redraw)
 
     stream = stream_table(spark, data_dir, "ballots", files_per_batch)
     if not run_stream(stream, out_dir, update, poll_seconds):
@@ -97,3 +93,18 @@ def _open_kept(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def _better_records(kept: KeyedTable, ballots: DataFrame) -> DataFrame:
     return kept.improvements(live_records(ballots), most_resolved_first())
+
+
+def _recount_votes(
+    votes: DataFrame, beaten: DataFrame, better: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """The votes per day, less those of the beaten records and plus those of the better ones."""
+    profiles = likely_in(profiles, better, VOTER)
+    before, after = (match_profiles(kept, profiles, ["election_name"]) for kept in (beaten, better))
+    entries = votes.unionByName(net_change(before, after).where("voted").select(*votes.columns))
+    return roll_up(entries, votes.drop("weight").columns, ["weight"]).where("weight > 0")
+
+
+def _extend_activity(activity: DataFrame, ballots: DataFrame) -> DataFrame:
+    both = activity.unionByName(election_activity(ballots))
+    return both.groupBy("election_name").agg(F.max("last_receipt").alias("last_receipt"))

@@ -1,10 +1,13 @@
 """Loading export lines as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.loading.exports import QUARANTINED, SKIPPED, ExportTables, classify_lines
 from earlytally.operators.measures import sums
+from earlytally.operators.parallel import side_by_side
 from earlytally.schemas import LONG, MOMENT, TEXT, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import stream_table
@@ -34,16 +37,19 @@ def stream_export_ingest(
 
     def load(batch: Batch) -> None:
         classified = batch.stage(classify_lines(batch.rows))
-        for table, lines in tables.shares(classified):
-            table.append(lines, batch.number)
-        counts = [
-            F.count_if(F.col("outcome").isin(*outcomes)).alias(name)
-            for name, outcomes in _OUTCOMES.items()
-        ]
-        last_receipt = F.max("ballot_receipt_date").alias("last_receipt")
-        load_log.append(classified.groupBy("file_name").agg(*counts, last_receipt), batch.number)
+        shares = [*tables.shares(classified), (load_log, _log_entries(classified))]
+        side_by_side(spark, *[partial(table.append, rows, batch.number) for table, rows in shares])
 
     stream = stream_table(spark, data_dir, "ballot_lines", files_per_batch)
     run_stream(stream, out_dir, load, poll_seconds)
     entries = load_log.read().groupBy("file_name")
     return entries.agg(*sums(_OUTCOMES), F.max("last_receipt").alias("last_receipt"))
+
+
+def _log_entries(classified: DataFrame) -> DataFrame:
+    counts = [
+        F.count_if(F.col("outcome").isin(*outcomes)).alias(name)
+        for name, outcomes in _OUTCOMES.items()
+    ]
+    last_receipt = F.max("ballot_receipt_date").alias("last_receipt")
+    return classified.groupBy("file_name").agg(*counts, last_receipt)
