@@ -52,14 +52,12 @@ def publish_tables(tables: DataFrame, out_dir: str) -> DataFrame:
     """Writes a release, points the index at it and returns what it holds."""
     spark = tables.sparkSession
     site, release = f"{out_dir}/site", f"{_RELEASE}{uuid.uuid4().hex}"
-    folder = F.when(F.isnull("TableCounty"), "counties").otherwise(folder_name("TableCounty"))
-    write_arrays(tables, f"{site}/{release}", folder, "RowNo")
+    county = F.when(F.isnotnull("TableCounty"), folder_name("TableCounty"))
+    write_arrays(tables, f"{site}/{release}", F.concat_ws("-", "TableKind", county), "RowNo")
 
-    published = spark.read.schema(_ROW).json(
-        f"{site}/{release}", multiLine=True, mode="FAILFAST", recursiveFileLookup=True
-    )
+    published = spark.read.schema(_ROW).json(f"{site}/{release}", multiLine=True, mode="FAILFAST")
     index = published.where("IsTotal").select(
-        *_TABLE.names, F.substring_index("_metadata.file_path", "/", -3).alias("File")
+        *_TABLE.names, F.substring_index("_metadata.file_path", "/", -2).alias("File")
     )
     files = Files(spark)
     with files.staging_folder(site) as staging:
@@ -67,5 +65,6 @@ def publish_tables(tables: DataFrame, out_dir: str) -> DataFrame:
         files.move_over(f"{staging}/index.json", f"{site}/index.json")
     for name in files.names(site):
         if name.startswith(_RELEASE) and name != release:
-            files.move_into(f"{site}/{name}", f"{out_dir}/earlier")
+            files.make_folder(f"{out_dir}/earlier")
+            files.move(f"{site}/{name}", f"{out_dir}/earlier/{name}")
     return published

@@ -77,11 +77,11 @@ class Files:
         context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
         context.rename(self._path(source), location, options)
 
-    def move_into(self, source: str, folder: str) -> None:
-        """Moves a file or folder into `folder`, under its own name and replacing nothing."""
-        system, location = self._locate(folder)
-        if not (system.mkdirs(location) and system.rename(self._path(source), location)):
-            raise OSError(f"could not move {source} into {folder}")
+    def move(self, source: str, target: str) -> None:
+        """Gives a file or folder a new path in an existing folder. Fails if that path is taken."""
+        system, location = self._locate(target)
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
 
     def enclosing_folders(self, path: str) -> Iterator[str]:
         """The path itself and every folder above it."""

@@ -107,7 +107,7 @@ def test_index_leads_to_one_array_per_table(spark, odd_dir, example_dir, tmp_pat
 
     def published() -> dict:
         files = {entry["TableCounty"]: site / entry["File"] for entry in load(site / "index.json")}
-        assert set(files.values()) == set(site.rglob("part-*"))
+        assert set(files.values()) == set(site.glob("*/*.json"))
         return {county: load(file) for county, file in files.items()}
 
     publish_pinned_tables(spark, odd_dir, out_dir=tmp_path)
@@ -120,7 +120,7 @@ def test_index_leads_to_one_array_per_table(spark, odd_dir, example_dir, tmp_pat
 
     rerun = publish_pinned_tables(spark, example_dir, out_dir=tmp_path)
     assert set(published()) == {None, "Alder", "Birch"}
-    assert len(list((tmp_path / "earlier").rglob("part-*"))) == len(tables)
+    assert len(list((tmp_path / "earlier").glob("tables-release-*/*.json"))) == len(tables)
     assert_matches_definition(rerun, "publish_pinned_tables", example_dir)
 
 
