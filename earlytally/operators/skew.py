@@ -73,6 +73,15 @@ class HeavyKeys:
         return light.unionByName(join_null_safe(heavy, F.broadcast(per_key), self.keys))
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepares an aggregate for a join back to its rows, so that a hot key's rows can be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its key and would get none, so it is dealt out anew.
+    """
+    return per_key.hint("rebalance")
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Adds to every row the given aggregates of its group, however large the group is."""
     return HeavyKeys.find(rows, keys).with_aggregates(rows, **aggregates)
