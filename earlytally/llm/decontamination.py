@@ -25,6 +25,7 @@ from earlytally.llm import arrays
 from earlytally.llm.alignment import EDIT, MATCH, align
 from earlytally.llm.corpus import document_key, read_corpus_table, texts_of, whole_text
 from earlytally.llm.spans import merge_spans
+from earlytally.operators.skew import splittable
 from earlytally.scratch import stage
 
 _LEAKS = pa.schema(
@@ -89,7 +90,7 @@ def drop_contaminated(
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
     leaked = _leaks(docs, items, rules, block_bytes).select("key").distinct()
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(leaked, "key", "left_anti").select("row.*")
+    return rows.join(splittable(leaked), "key", "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)

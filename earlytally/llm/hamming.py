@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.llm import arrays
+from earlytally.operators.skew import splittable
 from earlytally.scratch import materialize
 
 _LANES = 64
@@ -37,7 +38,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_rows: int = 512)
             "mask", "fingerprint & mask AS bits", "fingerprint"
         )
         sizes = members.groupBy("mask", "bits").count().where("count > 1")
-        members = materialize(members.join(sizes, ["mask", "bits"]))
+        members = materialize(members.join(splittable(sizes), ["mask", "bits"]))
         ready.append(members.where(F.col("count") <= bucket_rows).drop("count"))
         crowded = members.where(F.col("count") > bucket_rows).selectExpr(
             "fingerprint", "mask AS parent"

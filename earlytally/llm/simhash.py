@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from earlytally.llm.corpus import document_key, read_corpus_table, texts_of
 from earlytally.llm.hamming import hamming_links
 from earlytally.operators.components import connected_components
+from earlytally.operators.skew import splittable
 from earlytally.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -41,7 +42,7 @@ def near_duplicate_groups(
     """
     prints, classes = _classes(docs, shingle_words, max_distance)
     components = classes.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
-    members = prints.join(classes.join(components, "root"), "fingerprint")
+    members = prints.join(classes.join(splittable(components), "root"), "fingerprint")
     return members.select("doc_id", "fingerprint", "component_id")
 
 
