@@ -32,6 +32,19 @@ def small_batches(
             yield batch[rows]
 
 
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches whose last column, the bulky one, holds about `SLICE_BYTES`."""
+    rows = iter(rows)
+    while True:
+        held, size = [], 0
+        while size < SLICE_BYTES and (row := next(rows, None)):
+            held.append(row)
+            size += len(row[-1] or b"") + 256
+        if not held:
+            return
+        yield pa.record_batch(list(zip(*held, strict=True)), schema=schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by integer `keys`, cut anew so that no group spans two of them."""
     held = None
