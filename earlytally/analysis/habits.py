@@ -1,19 +1,18 @@
 """How voters behave from one election to the next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlytally.functions.lookup import array_of, lookup
+from earlytally.functions.lookup import lookup
 from earlytally.operators.measures import weighted_counts
-from earlytally.plans.elections import Election, read_calendar
+from earlytally.plans.calendar import Calendar, each_place
 from earlytally.plans.histories import (
     NO_BALLOT,
     STATES,
     VOTE_MARKS,
     count_marks,
     mark_at,
+    ongoing_histories,
     voted_at,
     voter_histories,
 )
@@ -27,20 +26,20 @@ def voter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Per election, M is a vote by mail, P one in person, N a ballot that was not voted and - none.
     """
     ballots, elections = read_tables(spark, data_dir, "ballots", "elections")
-    calendar = read_calendar(elections)
+    calendar = Calendar.of(elections)
     return describe_histories(voter_histories(ballots, calendar), calendar)
 
 
-def describe_histories(histories: DataFrame, calendar: Sequence[Election]) -> DataFrame:
+def describe_histories(histories: DataFrame, calendar: Calendar) -> DataFrame:
     """Each history with its number of votes, longest run of them and last voted election."""
     runs = F.split("history", f"[^{VOTE_MARKS}]")
-    last_vote = len(calendar) - 1 - _first_vote(F.reverse("history"))
-    return histories.select(
+    histories = histories.withColumn("place", calendar.last - _first_vote(F.reverse("history")))
+    return calendar.named(histories, "place", "last_voted").select(
         "identification_number",
         "history",
         count_marks("history", VOTE_MARKS).alias("votes"),
         F.array_max(F.transform(runs, F.length)).cast("long").alias("longest_streak"),
-        _name_at(calendar, last_vote).alias("last_voted"),
+        "last_voted",
     )
 
 
@@ -50,51 +49,46 @@ def early_voter_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells growth from new early voters apart from loyalty of the old ones.
     """
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    calendar = read_calendar(elections)
+    calendar = Calendar.of(elections)
     return follow_cohorts(count_patterns(ballots, voters, calendar), calendar)
 
 
 def channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how voters move between mail, in person and no early vote from election to election."""
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    calendar = read_calendar(elections)
+    calendar = Calendar.of(elections)
     return count_switches(count_patterns(ballots, voters, calendar), calendar)
 
 
-def count_patterns(
-    ballots: DataFrame, voters: DataFrame, calendar: Sequence[Election]
-) -> DataFrame:
+def count_patterns(ballots: DataFrame, voters: DataFrame, calendar: Calendar) -> DataFrame:
     """The number of voters, as `weight`, per history and party: few rows, whatever the input."""
     voters = with_registration(voter_histories(ballots, calendar), master_records(voters))
     return voters.groupBy("history", "party").agg(F.count("*").alias("weight"))
 
 
-def follow_cohorts(patterns: DataFrame, calendar: Sequence[Election]) -> DataFrame:
+def follow_cohorts(patterns: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per cohort, party and election from the cohort's own onward."""
-    place = F.col("place")
-    return (
+    counts = (
         patterns.withColumn("first", _first_vote("history"))
         .where("first >= 0")
-        .withColumn("place", F.explode(F.sequence("first", F.lit(len(calendar) - 1))))
-        .withColumn("came", voted_at("history", place))
-        .groupBy(
-            _name_at(calendar, F.col("first")).alias("cohort"),
-            "party",
-            _name_at(calendar, place).alias("election_name"),
-        )
+        .withColumn("place", each_place(F.col("first"), calendar.last))
+        .withColumn("came", voted_at("history", F.col("place")))
+        .groupBy("first", "party", "place")
         .agg(*weighted_counts({"cohort_size": "true", "voted": "came"}))
         .withColumn("retention", F.col("voted") / F.col("cohort_size"))
     )
+    named = calendar.named(calendar.named(counts, "first", "cohort"), "place")
+    return named.select("cohort", "party", "election_name", "cohort_size", "voted", "retention")
 
 
-def count_switches(patterns: DataFrame, calendar: Sequence[Election]) -> DataFrame:
+def count_switches(patterns: DataFrame, calendar: Calendar) -> DataFrame:
     """The voters per later election, party and pair of states, of those with a ballot in either."""
     place = F.col("place")
-    same_start = Window.partitionBy("election_name", "party", "from_state")
-    return (
-        patterns.withColumn("place", F.explode(array_of(range(1, len(calendar)), "int")))
+    same_start = Window.partitionBy(place, "party", "from_state")
+    counts = (
+        patterns.withColumn("place", each_place(1, calendar.last))
         .groupBy(
-            _name_at(calendar, place).alias("election_name"),
+            place,
             "party",
             lookup(mark_at("history", place - 1), STATES, "string").alias("from_state"),
             lookup(mark_at("history", place), STATES, "string").alias("to_state"),
@@ -103,6 +97,7 @@ def count_switches(patterns: DataFrame, calendar: Sequence[Election]) -> DataFra
         .where("from_state != 'NoBallot' OR to_state != 'NoBallot'")
         .withColumn("from_share", F.col("voter_count") / F.sum("voter_count").over(same_start))
     )
+    return _by_election(counts, calendar)
 
 
 def ongoing_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +106,11 @@ def ongoing_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     Only listed voters can be outstanding, so this shows how far that count is comparable.
     """
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    calendar = read_calendar(elections)
-    return count_churn(voter_histories(ballots, calendar), master_records(voters), calendar)
+    calendar = Calendar.of(elections)
+    return count_churn(ongoing_histories(ballots, calendar), master_records(voters), calendar)
 
 
-def count_churn(histories: DataFrame, master: DataFrame, calendar: Sequence[Election]) -> DataFrame:
+def count_churn(histories: DataFrame, master: DataFrame, calendar: Calendar) -> DataFrame:
     """Per later election, county and party, the voters who were listed in it or just before.
 
     A leaver has `opted_out` if they have a ballot without the flag, and `lapsed` if they have none.
@@ -127,11 +122,11 @@ def count_churn(histories: DataFrame, master: DataFrame, calendar: Sequence[Elec
         "opted_out": "has_ballot AND NOT is_listed",
         "lapsed": "NOT has_ballot",
     }
-    return (
+    counts = (
         with_registration(histories, master)
         .groupBy(F.col("file_county").alias("county_name"), "party", "history", "ongoing_history")
         .count()
-        .withColumn("place", F.explode(array_of(range(1, len(calendar)), "int")))
+        .withColumn("place", each_place(1, calendar.last))
         .withColumns(
             {
                 "was_listed": mark_at("ongoing_history", place - 1) != NO_BALLOT,
@@ -140,9 +135,10 @@ def count_churn(histories: DataFrame, master: DataFrame, calendar: Sequence[Elec
             }
         )
         .where("was_listed OR is_listed")
-        .groupBy(_name_at(calendar, place).alias("election_name"), "county_name", "party")
+        .groupBy(place, "county_name", "party")
         .agg(*weighted_counts(moves, weight="count"))
     )
+    return _by_election(counts, calendar)
 
 
 def _first_vote(history: Column | str) -> Column:
@@ -150,6 +146,6 @@ def _first_vote(history: Column | str) -> Column:
     return F.regexp_instr(history, F.lit(f"[{VOTE_MARKS}]")) - 1
 
 
-def _name_at(calendar: Sequence[Election], place: Column) -> Column:
-    """The name of the election at a place in the calendar; null outside it."""
-    return F.get(array_of([election.name for election in calendar], "string"), place)
+def _by_election(counts: DataFrame, calendar: Calendar) -> DataFrame:
+    """The counts led by the election's name instead of its place."""
+    return calendar.named(counts, "place").select("election_name", *counts.drop("place").columns)

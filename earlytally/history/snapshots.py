@@ -1,13 +1,9 @@
 """Differences between one morning's snapshot of the ballot list and the next."""
 
-from collections.abc import Sequence
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import is_voted, receipt_day
-from earlytally.functions.lookup import lookup
 from earlytally.plans.ballots import (
     VOTER_IN_ELECTION,
     ignoring_place,
@@ -15,7 +11,7 @@ from earlytally.plans.ballots import (
     kept_records,
 )
 from earlytally.plans.elections import active_elections
-from earlytally.plans.snapshots import Snapshot, beside_previous, complete_snapshots, of_snapshots
+from earlytally.plans.snapshots import beside_previous, of_series, snapshot_series
 from earlytally.reports.precincts import report_lists, sum_counties
 from earlytally.sources.folder import read_tables
 
@@ -23,17 +19,17 @@ from earlytally.sources.folder import read_tables
 def snapshot_voter_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the voters whose kept record appeared, changed or vanished between two snapshots."""
     rows, manifests = read_tables(spark, data_dir, "ballot_snapshots", "snapshot_manifests")
-    return diff_voters(rows, complete_snapshots(manifests))
+    return diff_voters(rows, snapshot_series(manifests))
 
 
-def diff_voters(rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+def diff_voters(rows: DataFrame, series: DataFrame) -> DataFrame:
     """One row per later snapshot, election and id whose status or receipt is not as before."""
     state = F.struct("ballot_status", "ballot_receipt_date")
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    kept = _kept_per_snapshot(rows, snapshots)
-    pairs = beside_previous(kept, VOTER_IN_ELECTION, state, snapshots)
+    kept = _kept_per_snapshot(rows)
+    pairs = beside_previous(kept, VOTER_IN_ELECTION, state, series)
     return (
-        of_snapshots(pairs, snapshots[1:])
+        of_series(pairs, series.where(F.isnotnull("previous_id")))
         .where("old IS DISTINCT FROM new")
         .withColumn("change_kind", kind)
         .selectExpr(
@@ -54,31 +50,31 @@ def snapshot_county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, manifests, voters, localities = read_tables(
         spark, data_dir, "ballot_snapshots", "snapshot_manifests", "voters", "localities"
     )
-    return trend_counties(rows, complete_snapshots(manifests), voters, localities)
+    return trend_counties(rows, snapshot_series(manifests), voters, localities)
 
 
 def trend_counties(
-    rows: DataFrame, snapshots: Sequence[Snapshot], voters: DataFrame, localities: DataFrame
+    rows: DataFrame, series: DataFrame, voters: DataFrame, localities: DataFrame
 ) -> DataFrame:
     """The totals per snapshot and county. Changes are null where the active election is new."""
-    lists = ignoring_precinct(of_snapshots(rows, snapshots))
+    lists = ignoring_precinct(of_series(rows, series))
     elections = active_elections(lists, "snapshot_id")
     precincts = report_lists(lists, "snapshot_id", elections, ignoring_precinct(voters), localities)
     counties = sum_counties(precincts, by=["snapshot_id"])
-    steps = pairwise(snapshot.id for snapshot in snapshots)
-    continues = F.col("snapshot_id").isin(
-        [new for old, new in steps if elections.get(old) == elections.get(new)]
-    )
+    before = elections.toDF("previous_id", "previous_election")
+    steps = series.join(elections, "snapshot_id").join(before, "previous_id", "left")
+    continues = F.col("election_name") == F.col("previous_election")
     changes = [
         F.when(continues, F.expr(f"new.{count} - coalesce(old.{count}, 0)")).alias(change)
         for count, change in (("VotedCount", "VotedChange"), ("OutCount", "OutChange"))
     ]
     return (
-        beside_previous(counties, ["CountyName"], F.struct("VotedCount", "OutCount"), snapshots)
+        beside_previous(counties, ["CountyName"], F.struct("VotedCount", "OutCount"), series)
         .where(F.isnotnull("new"))
+        .join(steps, "snapshot_id")
         .select(
             F.col("snapshot_id").alias("SnapshotId"),
-            lookup("snapshot_id", elections, "string").alias("ElectionName"),
+            F.col("election_name").alias("ElectionName"),
             "CountyName",
             "new.*",
             *changes,
@@ -89,21 +85,21 @@ def trend_counties(
 def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late entries and corrections rewrote days that had already been published."""
     rows, manifests = read_tables(spark, data_dir, "ballot_snapshots", "snapshot_manifests")
-    return find_restatements(rows, complete_snapshots(manifests))
+    return find_restatements(rows, snapshot_series(manifests))
 
 
-def find_restatements(rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+def find_restatements(rows: DataFrame, series: DataFrame) -> DataFrame:
     """The days that were over when one snapshot was taken, yet count differently in the next."""
-    published_until = {new.id: old.taken_at.date() for old, new in pairwise(snapshots)}
     days = (
-        _kept_per_snapshot(ignoring_place(rows), snapshots)
+        _kept_per_snapshot(ignoring_place(rows))
         .where(is_voted())
         .groupBy("snapshot_id", "election_name", receipt_day().alias("receipt_day"))
         .count()
     )
     return (
-        beside_previous(days, ["election_name", "receipt_day"], F.col("count"), snapshots)
-        .where(F.col("receipt_day") < lookup("snapshot_id", published_until, "date"))
+        beside_previous(days, ["election_name", "receipt_day"], F.col("count"), series)
+        .join(series, "snapshot_id")
+        .where(F.col("receipt_day") < F.to_date("previous_taken_at"))
         .selectExpr(
             "snapshot_id",
             "election_name",
@@ -116,5 +112,5 @@ def find_restatements(rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFra
     )
 
 
-def _kept_per_snapshot(rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    return kept_records(of_snapshots(rows, snapshots), [*VOTER_IN_ELECTION, "snapshot_id"])
+def _kept_per_snapshot(rows: DataFrame) -> DataFrame:
+    return kept_records(rows, [*VOTER_IN_ELECTION, "snapshot_id"])

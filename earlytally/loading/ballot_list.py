@@ -11,7 +11,7 @@ from earlytally.functions.ballots import names_election
 from earlytally.functions.changes import latest_first
 from earlytally.functions.dates import moment
 from earlytally.plans.changes import still_present
-from earlytally.plans.snapshots import complete_snapshots, of_snapshots
+from earlytally.plans.snapshots import newest_snapshots, of_snapshots
 from earlytally.schemas import BALLOT_CHANGES, BALLOTS
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table, read_tables
@@ -33,7 +33,7 @@ def replace_elections_from_snapshot(
     if not stored.exists():
         stored.replace(read_table(spark, data_dir, "ballots"))
     snapshots, manifests = read_tables(spark, data_dir, "ballot_snapshots", "snapshot_manifests")
-    newest = complete_snapshots(manifests)[-1:]
+    newest = newest_snapshots(manifests, 1)
     if newest:
         stored.replace_partitions(of_snapshots(snapshots, newest).where(names_election()))
     return stored.read()

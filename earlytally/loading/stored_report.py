@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earlytally.operators.joins import join_null_safe
 from earlytally.plans.elections import active_elections
-from earlytally.plans.snapshots import complete_snapshots, of_snapshots
+from earlytally.plans.snapshots import newest_snapshots, of_snapshots
 from earlytally.reports.precincts import COUNTS, PRECINCT, PRECINCT_SCHEMA, report_lists
 from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_tables
@@ -26,7 +26,7 @@ def incremental_precinct_refresh(
     path = output_folder(spark, out_dir, "precinct-report")
     stored = KeyedTable(spark, path, PRECINCT_SCHEMA, PRECINCT)
     is_new = not stored.exists()
-    needed = complete_snapshots(manifests)[-2 if is_new else -1 :]
+    needed = newest_snapshots(manifests, 2 if is_new else 1)
     lists = of_snapshots(rows, needed)
     elections = active_elections(lists, "snapshot_id")
     reports = materialize(report_lists(lists, "snapshot_id", elections, voters, localities))

@@ -1,21 +1,20 @@
 """Forecasting final early returns from the returns so far."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import is_voted, receipt_day
-from earlytally.functions.lookup import array_of, lookup
 from earlytally.models.regression import fit_value
 from earlytally.operators.measures import roll_up
 from earlytally.plans.ballots import ignoring_place, kept_records
-from earlytally.plans.elections import Election, of_calendar, read_calendar
+from earlytally.plans.calendar import Calendar, each_place
 from earlytally.plans.voters import master_records, with_registration
 from earlytally.scratch import materialize
 from earlytally.sources.folder import read_tables
 
+# Past counts, one per county and election, that the regression needs to beat a plain ratio.
+_LEAST_EXAMPLES = 20
+
 
 def forecast_final_returns(spark: SparkSession, data_dir: str, *, days_out: int = 14) -> DataFrame:
     """Forecast each county's final early returns in the latest election, two weeks before it.
@@ -23,58 +22,53 @@ def forecast_final_returns(spark: SparkSession, data_dir: str, *, days_out: int
     The true `final_returned` stands beside the forecast, so past forecasts can be scored.
     """
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    return forecast_counties(ballots, voters, read_calendar(elections), days_out)
+    return forecast_counties(ballots, voters, Calendar.of(elections), days_out)
 
 
 def forecast_counties(
-    ballots: DataFrame, voters: DataFrame, calendar: Sequence[Election], days_out: int
+    ballots: DataFrame, voters: DataFrame, calendar: Calendar, days_out: int
 ) -> DataFrame:
     """Adds to each county's returns so far a regression estimate of those still to come.
 
     A small county's own early count is noisy. So the second predictor is the state's early count
-    times the county's share of the votes in the other past elections.
+    times the county's share of the votes in the other past elections. Where the past is too short
+    or too uniform to fit, the returns so far grow by the ratio that past returns grew by.
     """
     counts = materialize(_count_early_and_final(ballots, voters, calendar, days_out))
     election, county = Window.partitionBy("place"), Window.partitionBy("county_name")
     so_far, final = F.col("returned_so_far"), F.col("final_returned")
-    is_past = F.col("place") < len(calendar) - 1
+    is_past = F.col("place") < calendar.last
     past_votes = F.when(is_past, final).otherwise(0)
     usual_share = F.try_divide("elsewhere", F.sum("elsewhere").over(election))
     # One row per county and election is left, which bounds both windows.
     counts = counts.withColumn("elsewhere", F.sum(past_votes).over(county) - past_votes).withColumn(
         "usual_so_far", F.coalesce(usual_share * F.sum(so_far).over(election), so_far)
     )
-    usual = F.col("usual_so_far")
-    # The variance of a count grows with its size, so large counties must not dominate the fit.
-    weight = 1 / (usual + 1)
-    to_come = fit_value(
-        counts.where(is_past), [so_far, usual], final - so_far, weight, F.lit(0), intercept=False
-    )
+    past, usual = counts.where(is_past), F.col("usual_so_far")
+    growth = F.coalesce(F.try_divide(F.sum(final - so_far), F.sum(so_far)), F.lit(0.0))
+    examples, past_growth = past.agg(F.count_if(final > 0), growth).first()
+    to_come = so_far * past_growth
+    if examples >= _LEAST_EXAMPLES:
+        # The variance of a count grows with its size, so large counties must not dominate the fit.
+        weight = 1 / (usual + 1)
+        to_come = fit_value(past, [so_far, usual], final - so_far, weight, to_come, intercept=False)
     forecast = so_far + F.greatest(to_come, F.lit(0.0))
     return counts.where(~is_past).select("county_name", so_far, final, forecast.alias("forecast"))
 
 
 def _count_early_and_final(
-    ballots: DataFrame, voters: DataFrame, calendar: Sequence[Election], days_out: int
+    ballots: DataFrame, voters: DataFrame, calendar: Calendar, days_out: int
 ) -> DataFrame:
     """The votes of every county in the election at every `place` of the calendar."""
-    places = {election.name: place for place, election in enumerate(calendar)}
-    cutoffs = {e.name: e.election_day - timedelta(days=days_out) for e in calendar}
-    votes = kept_records(of_calendar(ignoring_place(ballots), calendar)).where(is_voted())
-    counted = (
+    votes = kept_records(calendar.placed(ignoring_place(ballots))).where(is_voted())
+    early = F.count_if(receipt_day() <= F.date_sub("election_day", days_out))
+    counted = materialize(
         with_registration(votes, master_records(voters), "right")
         .where(F.isnotnull("file_county"))
-        .groupBy(F.col("file_county").alias("county_name"), "election_name")
-        .agg(
-            F.count_if(receipt_day() <= lookup("election_name", cutoffs, "date")).alias("early"),
-            F.count("election_name").alias("votes"),
-        )
-    )
-    is_own = F.col("place") == lookup("election_name", places, "int")
-    spread = counted.withColumn("place", F.explode(array_of(places.values(), "int"))).withColumns(
-        {
-            "returned_so_far": F.when(is_own, F.col("early")),
-            "final_returned": F.when(is_own, F.col("votes")),
-        }
+        .groupBy(F.col("file_county").alias("county_name"), "place")
+        .agg(early.alias("returned_so_far"), F.count("place").alias("final_returned"))
     )
-    return roll_up(spread, ["county_name", "place"], ["returned_so_far", "final_returned"])
+    counties = counted.select("county_name").distinct()
+    zeros = counties.withColumn("place", each_place(0, calendar.last))
+    cells = counted.where(F.isnotnull("place")).unionByName(zeros, allowMissingColumns=True)
+    return roll_up(cells, ["county_name", "place"], ["returned_so_far", "final_returned"])

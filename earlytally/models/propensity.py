@@ -9,16 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.functions.lookup import array_of
 from earlytally.models.regression import fit_probability, log_odds
-from earlytally.plans.elections import Election, read_calendar
+from earlytally.plans.calendar import Calendar, each_place
 from earlytally.plans.histories import (
     NO_BALLOT,
     VOTE_MARKS,
     count_marks,
     mark_at,
+    ongoing_histories,
     voted_at,
-    voter_histories,
 )
 from earlytally.plans.voters import master_records
 from earlytally.rules import STANDARD_RULES
@@ -35,14 +34,12 @@ def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     Reminders can then go first to those who would probably not return it on their own.
     """
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    return predict_returns(ballots, voters, read_calendar(elections))
+    return predict_returns(ballots, voters, Calendar.of(elections))
 
 
-def predict_returns(
-    ballots: DataFrame, voters: DataFrame, calendar: Sequence[Election]
-) -> DataFrame:
+def predict_returns(ballots: DataFrame, voters: DataFrame, calendar: Calendar) -> DataFrame:
     """Each id on the latest election's ongoing list, with `voted` and its `probability`."""
-    histories = voter_histories(ballots, calendar)
+    histories = ongoing_histories(ballots, calendar)
     people = histories.join(_codes(voters), "identification_number", "left")
     votes, records = count_marks(_past(), VOTE_MARKS), count_marks(_past(), _RECORD_MARKS)
     features = [log_odds(votes, records), *_code_flags()]
@@ -53,17 +50,15 @@ def predict_returns(
 def early_vote_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every registered voter's chance of voting early, with or without a ballot so far."""
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    return predict_early_votes(ballots, voters, read_calendar(elections))
+    return predict_early_votes(ballots, voters, Calendar.of(elections))
 
 
-def predict_early_votes(
-    ballots: DataFrame, voters: DataFrame, calendar: Sequence[Election]
-) -> DataFrame:
+def predict_early_votes(ballots: DataFrame, voters: DataFrame, calendar: Calendar) -> DataFrame:
     """Each state id with `voted` in the latest election and its `probability`."""
     people = (
         _codes(voters)
-        .join(voter_histories(ballots, calendar), "identification_number", "left")
-        .fillna(dict.fromkeys(_HISTORIES, NO_BALLOT * len(calendar)))
+        .join(ongoing_histories(ballots, calendar), "identification_number", "left")
+        .fillna(dict.fromkeys(_HISTORIES, NO_BALLOT * calendar.size))
     )
     votes, chances = count_marks(_past(), VOTE_MARKS), F.length(_past())
     features = [
@@ -77,24 +72,23 @@ def predict_early_votes(
 
 def _learn_and_score(
     people: DataFrame,
-    calendar: Sequence[Election],
+    calendar: Calendar,
     features: Sequence[Column],
     fallback: Column,
     takes_part: Column,
 ) -> DataFrame:
     """Trains on the earlier elections and scores the last. Expressions see it as `place`."""
     people = materialize(people)
-    target = len(calendar) - 1
     voted = voted_at("history", F.col("place"))
     examples = (
         people.groupBy(*_HISTORIES, "code")
         .count()
-        .withColumn("place", F.explode(array_of(range(1, target), "int")))
+        .withColumn("place", each_place(1, calendar.last - 1))
         .where(takes_part)
     )
     probability = fit_probability(examples, features, voted, F.col("count"), fallback)
     return (
-        people.withColumn("place", F.lit(target))
+        people.withColumn("place", F.lit(calendar.last))
         .where(takes_part)
         .select("identification_number", voted.alias("voted"), probability.alias("probability"))
     )

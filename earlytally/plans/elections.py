@@ -1,20 +1,13 @@
-"""Which election is active, and the order of the elections in the calendar."""
+"""Which election is active."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-from typing import Any, NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import names_election
-from earlytally.functions.lookup import lookup
 from earlytally.operators.ranking import first_per_key
-from earlytally.operators.small import collect_small
-
-# Far beyond any real calendar or series of daily snapshots; these only catch a wrong input.
-MAX_ELECTIONS = 1_000
-MAX_LISTS = 10_000
+from earlytally.scratch import stage
 
 
 class NoElectionError(ValueError):
@@ -24,14 +17,6 @@ class NoElectionError(ValueError):
         super().__init__(message)
 
 
-class Election(NamedTuple):
-    """A row of the calendar."""
-
-    name: str
-    start_date: date
-    election_day: date
-
-
 def election_activity(ballots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The `last_receipt` of each named election, whatever the status of its records."""
     return (
@@ -66,32 +51,13 @@ def of_election(rows: DataFrame, election: str | None) -> DataFrame:
     return rows.where(F.col("election_name") == F.lit(election))
 
 
-def active_elections(lists: DataFrame, list_key: str) -> dict[Any, str]:
-    """The active election of each of several ballot lists that `list_key` tells apart."""
-    activity = election_activity(lists, [list_key])
-    active = first_per_key(activity, [list_key], _most_active_first())
-    rows = collect_small(active, MAX_LISTS, "ballot lists")
-    return {row[list_key]: row["election_name"] for row in rows}
-
+def active_elections(lists: DataFrame, list_key: str) -> DataFrame:
+    """The active `election_name` of each of several ballot lists that `list_key` tells apart.
 
-def of_own_election(lists: DataFrame, list_key: str, elections: Mapping[Any, str]) -> DataFrame:
-    """The rows of each ballot list that belong to the election given for that list."""
-    return lists.where(
-        F.col("election_name").isin(sorted(set(elections.values())))
-        & (F.col("election_name") == lookup(list_key, elections, "string"))
-    )
-
-
-def read_calendar(elections: DataFrame) -> list[Election]:
-    """The calendar in the order of election day, then name."""
-    columns = elections.select("election_name", "start_date", "election_day")
-    calendar = [Election(*row) for row in collect_small(columns, MAX_ELECTIONS, "elections")]
-    return sorted(calendar, key=lambda election: (election.election_day, election.name))
-
-
-def of_calendar(rows: DataFrame, calendar: Sequence[Election]) -> DataFrame:
-    """The rows of the calendar's elections."""
-    return rows.where(F.col("election_name").isin([election.name for election in calendar]))
+    The result is staged, so that Spark knows its size before it plans a join to the lists.
+    """
+    active = first_per_key(election_activity(lists, [list_key]), [list_key], _most_active_first())
+    return stage(active.select(list_key, "election_name"))
 
 
 def _most_active_first() -> list[Column]:

@@ -1,14 +1,11 @@
 """Each voter's part in the calendar's elections, as text with one mark per election."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import channel, has_id, is_ongoing, is_voted, standing_rank
-from earlytally.plans.ballots import live_records
-from earlytally.plans.elections import Election, of_calendar
+from earlytally.plans.ballots import VOTER, ignoring_place, kept_records, live_records
+from earlytally.plans.calendar import Calendar
 
 # The marks of a history and the state that each stands for.
 STATES = {"M": "Mail", "P": "InPerson", "N": "NotVoted", "-": "NoBallot"}
@@ -16,31 +13,42 @@ NO_BALLOT = "-"
 VOTE_MARKS = "MP"
 
 
-def voter_histories(ballots: DataFrame, calendar: Sequence[Election]) -> DataFrame:
+def voter_histories(ballots: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per id with a kept record in a calendar election.
 
-    `history` has one of the marks in `STATES` per election. `ongoing_history` is the same, but
-    shows only the elections in which the voter was on the ongoing mail list. Each election's
-    kept record is picked inside one aggregation by id, which saves a shuffle.
+    `history` has one of the marks in `STATES` per election.
     """
-    mark = F.when(~is_voted(), ord("N")).when(channel() == "Mail", ord("M")).otherwise(ord("P"))
-    records = live_records(of_calendar(ballots, calendar).where(has_id())).withColumns(
-        {
-            # Rank and mark in one number, which Spark can aggregate by hashing instead of sorting.
-            "ranked_mark": standing_rank() * 256 + mark,
-            "ongoing_mark": F.when(is_ongoing(), mark),
-            "strength": F.struct(-standing_rank(), "ballot_receipt_date", "ongoing"),
-        }
-    )
+    # Rank and mark in one number, which Spark can aggregate by hashing instead of sorting.
+    mark = F.min(standing_rank() * 256 + F.ascii(_mark())) % 256
+    records = calendar.placed(live_records(ballots).where(has_id()))
+    marks = records.groupBy(*VOTER, "place").agg(F.char(mark).alias("history"))
+    return _spelled_out(marks, calendar, "history")
 
-    def spelled_out(name: str, pick: Callable[[Column], Column]) -> Column:
-        codes = [pick(F.when(F.col("election_name") == e.name, F.col(name))) for e in calendar]
-        return F.concat(*[F.coalesce(F.char(code), F.lit(NO_BALLOT)) for code in codes])
 
-    return records.groupBy("identification_number").agg(
-        spelled_out("ranked_mark", lambda ranked: F.min(ranked) % 256).alias("history"),
-        spelled_out("strength", partial(F.max_by, "ongoing_mark")).alias("ongoing_history"),
+def ongoing_histories(ballots: DataFrame, calendar: Calendar) -> DataFrame:
+    """`voter_histories`, with an `ongoing_history` of the elections on the ongoing mail list."""
+    records = calendar.placed(ignoring_place(ballots).where(has_id()))
+    marks = kept_records(records, [*VOTER, "place"]).withColumns(
+        {"history": _mark(), "ongoing_history": F.when(is_ongoing(), _mark()).otherwise(NO_BALLOT)}
     )
+    return _spelled_out(marks, calendar, "history", "ongoing_history")
+
+
+def _mark() -> Column:
+    return F.when(~is_voted(), "N").when(channel() == "Mail", "M").otherwise("P")
+
+
+def _spelled_out(marks: DataFrame, calendar: Calendar, *histories: str) -> DataFrame:
+    """Writes each voter's marks, one per election at most, into otherwise blank histories."""
+
+    def written(history: str) -> Column:
+        blank = F.repeat(F.lit(NO_BALLOT), calendar.size)
+        return F.aggregate(
+            "marks", blank, lambda text, mark: F.overlay(text, mark[history], mark["place"] + 1)
+        )
+
+    own = marks.groupBy(*VOTER).agg(F.collect_list(F.struct("place", *histories)).alias("marks"))
+    return own.select(*VOTER, *[written(history).alias(history) for history in histories])
 
 
 def mark_at(history: Column | str, place: Column | int) -> Column:

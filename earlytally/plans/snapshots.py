@@ -2,16 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlytally.functions.lookup import lookup
-from earlytally.operators.small import collect_small
-from earlytally.plans.elections import MAX_LISTS
-
 
 class Snapshot(NamedTuple):
     """A complete copy of the ballot list."""
@@ -20,28 +15,47 @@ class Snapshot(NamedTuple):
     taken_at: datetime
 
 
-def complete_snapshots(manifests: DataFrame) -> list[Snapshot]:
-    """The announced snapshots, oldest first and each once."""
-    announced = manifests.groupBy("snapshot_id").agg(F.min("taken_at"))
-    return sorted(Snapshot(*row) for row in collect_small(announced, MAX_LISTS, "snapshots"))
+def newest_snapshots(manifests: DataFrame, count: int) -> list[Snapshot]:
+    """The last `count` announced snapshots, oldest first and each once."""
+    newest = _announced(manifests).orderBy(F.desc("snapshot_id")).take(count)
+    return [Snapshot(*row) for row in reversed(newest)]
 
 
 def of_snapshots(rows: DataFrame, snapshots: Iterable[Snapshot]) -> DataFrame:
-    """The rows of the given snapshots. The ids are literals, so other snapshots are not read."""
+    """The rows of a few snapshots. The ids are literals, so other snapshots are not read."""
     return rows.where(F.col("snapshot_id").isin([snapshot.id for snapshot in snapshots]))
 
 
+def snapshot_series(manifests: DataFrame) -> DataFrame:
+    """Every announced snapshot with `taken_at`, `previous_id`, `previous_taken_at` and `next_id`.
+
+    The window sees one row per snapshot.
+    """
+    in_order = Window.orderBy("snapshot_id")
+    return _announced(manifests).withColumns(
+        {
+            "previous_id": F.lag("snapshot_id").over(in_order),
+            "previous_taken_at": F.lag("taken_at").over(in_order),
+            "next_id": F.lead("snapshot_id").over(in_order),
+        }
+    )
+
+
+def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of the snapshots in a series."""
+    return rows.join(series, "snapshot_id", "left_semi")
+
+
 def beside_previous(
-    rows: DataFrame, keys: Sequence[str], value: Column, snapshots: Sequence[Snapshot]
+    rows: DataFrame, keys: Sequence[str], value: Column, series: DataFrame
 ) -> DataFrame:
     """Per snapshot and key, the `new` value and the `old` one of the snapshot just before it.
 
     `rows` has at most one row per key and snapshot, which bounds the window. A side is null
     where the key is absent, so a key that vanishes gets one more row.
     """
-    following = {older.id: newer.id for older, newer in pairwise(snapshots)}
     over_time = Window.partitionBy(*keys).orderBy("snapshot_id")
-    this, successor, new = F.col("snapshot_id"), F.col("successor"), F.col("new")
+    this, successor, new = F.col("snapshot_id"), F.col("next_id"), F.col("new")
     old = F.when(F.lag(successor).over(over_time) == this, F.lag(new).over(over_time))
     vanishes = ~F.lead(this).over(over_time).eqNullSafe(successor)
     sides = F.array(
@@ -53,7 +67,11 @@ def beside_previous(
     )
     return (
         rows.select(*keys, this, value.alias("new"))
-        .withColumn("successor", lookup(this, following, "long"))
+        .join(series.select(this, successor), "snapshot_id")
         .withColumns({"old": old, "vanishes": vanishes})
         .select(*keys, F.inline(F.array_compact(sides)))
     )
+
+
+def _announced(manifests: DataFrame) -> DataFrame:
+    return manifests.groupBy("snapshot_id").agg(F.min("taken_at").alias("taken_at"))

@@ -1,7 +1,6 @@
 """The precinct report and its roll-ups to counties and the state."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from earlytally.functions.text import folded
 from earlytally.operators.measures import roll_up, sums, weighted_counts
 from earlytally.plans.ballots import VOTER, ignoring_precinct, kept_records
-from earlytally.plans.elections import of_own_election
 from earlytally.plans.tally import tally_ballots, tally_election, with_crosswalk
 from earlytally.rules import STANDARD_RULES, Rules
 from earlytally.schemas import LONG, TEXT, extend, schema_of
@@ -107,12 +105,12 @@ def report_precincts(
 def report_lists(
     lists: DataFrame,
     list_key: str,
-    elections: Mapping[Any, str],
+    elections: DataFrame,
     voters: DataFrame,
     localities: DataFrame,
 ) -> DataFrame:
     """The precinct reports of several ballot lists at once, each for its own election."""
-    chosen = of_own_election(lists, list_key, elections)
+    chosen = lists.join(elections, [list_key, "election_name"], "left_semi")
     kept = kept_records(chosen, [*VOTER, list_key])
     return count_precincts(tally_ballots(kept, voters, keep=[list_key]), localities, by=[list_key])
 

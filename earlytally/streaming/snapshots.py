@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from earlytally.dashboard.refresh import Edition, publish_dashboard, read_dashboard
 from earlytally.defaults import ELECTION_DAY, START_DATE
+from earlytally.functions.ballots import names_election
 from earlytally.operators.small import literal_frame
-from earlytally.plans.elections import election_activity, most_active
-from earlytally.plans.snapshots import complete_snapshots, of_snapshots
+from earlytally.plans.snapshots import Snapshot, newest_snapshots, of_series, of_snapshots
 from earlytally.schemas import LONG
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_tables, stream_table
@@ -66,20 +66,16 @@ def refresh_on_snapshot(
     edition = Edition(start_date=start_date, election_day=election_day, source=source)
 
     def publish_newest(batch: Batch) -> None:
-        for snapshot in reversed(complete_snapshots(batch.rows)):
-            if not publications.allows(snapshot.id):
-                return
-            rows, voters, localities = read_tables(
-                spark, data_dir, "ballot_snapshots", "voters", "localities"
-            )
-            ballots = of_snapshots(rows, [snapshot])
-            election = most_active(election_activity(ballots))
-            if election is None:
-                log.warning("snapshot %s names no election and is skipped", snapshot.id)
-                continue
+        if not any(publications.allows(newest.id) for newest in newest_snapshots(batch.rows, 1)):
+            return
+        rows, voters, localities = read_tables(
+            spark, data_dir, "ballot_snapshots", "voters", "localities"
+        )
+        snapshot = _newest_with_election(rows, batch.rows)
+        if snapshot is not None and publications.allows(snapshot.id):
             publications.note("begun", snapshot.id)
-            current = replace(edition, now=snapshot.taken_at, election=election)
-            publish_dashboard(ballots, voters, localities, site, current)
+            current = replace(edition, now=snapshot.taken_at)
+            publish_dashboard(of_snapshots(rows, [snapshot]), voters, localities, site, current)
             publications.note("finished", snapshot.id)
 
     manifests = stream_table(spark, data_dir, "snapshot_manifests", files_per_batch)
@@ -90,3 +86,12 @@ def refresh_on_snapshot(
     if published is not None:
         fields = read_dashboard(spark, site)
     return fields.select(F.lit(published).cast(LONG).alias("snapshot_id"), "*")
+
+
+def _newest_with_election(rows: DataFrame, manifests: DataFrame) -> Snapshot | None:
+    """The newest announced snapshot that names an election. Older ones are read only if need be."""
+    named, newest = rows.where(names_election()), newest_snapshots(manifests, 1)
+    if of_snapshots(named, newest).isEmpty():
+        log.warning("snapshot %s names no election and is skipped", newest[0].id)
+        newest = newest_snapshots(of_series(manifests, named.select("snapshot_id").distinct()), 1)
+    return next(iter(newest), None)

@@ -59,10 +59,11 @@ def test_unused_places_are_not_read(plan, name, unused):
     assert not re.search(f"ReadSchema: .*({unused})", plan(name))
 
 
-def test_voter_history_takes_one_shuffle_and_no_sort(plan):
-    history = plan("voter_history")
-    assert history.count("Exchange") == 1
-    assert "Sort" not in history
+def test_voter_history_joins_the_calendar_in_place_and_sorts_no_ballots(spark, small_dir, capsys):
+    JOBS["voter_history"](spark, small_dir).explain()
+    history = capsys.readouterr().out
+    assert shuffles_by(history, "election_name") == 0
+    assert set(re.findall(r"Sort\w* ?[\[(](\w+)", history)) == {"election_day"}
 
 
 def test_sample_and_its_weights_share_one_pass_over_the_ballots(plan):
