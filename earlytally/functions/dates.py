@@ -11,6 +11,11 @@ def moment(value: datetime | None) -> Column:
     return F.lit(None if value is None else value.isoformat()).cast("timestamp_ntz")
 
 
+def whole_seconds(time: Column) -> Column:
+    """A local time as a number that rises with it."""
+    return (time - moment(datetime(1970, 1, 1))).cast("long")
+
+
 def not_before(day: Column, start: Column) -> Column:
     """Moves days before `start` onto it. A null day stays null; a null start moves nothing."""
     return F.when(day < start, start).otherwise(day)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earlytally.functions.ballots import names_election
 from earlytally.functions.changes import latest_first
 from earlytally.functions.dates import moment
+from earlytally.operators.ranking import improvements
 from earlytally.plans.changes import still_present
 from earlytally.plans.snapshots import newest_snapshots, of_snapshots
 from earlytally.schemas import BALLOT_CHANGES, BALLOTS
@@ -35,7 +36,7 @@ def replace_elections_from_snapshot(
     snapshots, manifests = read_tables(spark, data_dir, "ballot_snapshots", "snapshot_manifests")
     newest = newest_snapshots(manifests, 1)
     if newest:
-        stored.replace_partitions(of_snapshots(snapshots, newest).where(names_election()))
+        stored.append(of_snapshots(snapshots, newest).where(names_election()))
     return stored.read()
 
 
@@ -59,7 +60,7 @@ def merge_ballot_changes(
         # Numbered by their end, batches are recognised even if the next run cuts them differently.
         number = None if end is None else int(f"{end:%Y%m%d%H%M%S%f}")
         if not stored.has_batch(number):
-            stored.merge(newer_changes(stored, _arrived_between(changes, start, end)), number)
+            stored.append(newer_changes(stored, _arrived_between(changes, start, end)), number)
     return still_present(stored.read()).select("record_id", "change_id", *BALLOTS.names)
 
 
@@ -73,7 +74,7 @@ def open_ballot_records(spark: SparkSession, path: str) -> KeyedTable:
 
 def newer_changes(stored: KeyedTable, changes: DataFrame) -> DataFrame:
     """Each record's latest change, if it is later than the stored one."""
-    return stored.improvements(changes, latest_first())
+    return improvements(changes, stored.rows_for(changes), stored.keys, latest_first())
 
 
 def _arrived_between(changes: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

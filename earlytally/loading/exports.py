@@ -10,9 +10,9 @@ from earlytally.functions.export_lines import (
     receipt_time,
     split_fields,
 )
-from earlytally.operators.joins import likely_in
+from earlytally.operators.joins import with_keys_in
 from earlytally.schemas import BALLOT_LINES, BALLOTS, LONG, TEXT, extend, schema_of
-from earlytally.scratch import materialize, output_folder
+from earlytally.scratch import output_folder, stage
 from earlytally.sources.folder import read_table
 from earlytally.storage.tables import Table
 
@@ -47,11 +47,13 @@ def load_ballot_export(
     Returns the outcome of every line, with the values that were stored. Each table takes only
     the lines that it lacks, so a rerun loads nothing twice, wherever the last run stopped.
     """
-    classified = materialize(classify_lines(read_table(spark, data_dir, "ballot_lines")))
+    classified = stage(classify_lines(read_table(spark, data_dir, "ballot_lines")))
     tables = ExportTables(spark, output_folder(spark, out_dir, "exports"))
     for table, lines in tables.shares(classified):
-        stored = likely_in(table.read(), lines, ["line_id"])
-        table.append(lines.join(stored, "line_id", "left_anti"))
+        if table.exists():
+            stored = with_keys_in(table.read(), lines, ["line_id"])
+            lines = lines.join(stored, "line_id", "left_anti")
+        table.append(lines)
 
     loaded = tables.ballots.read().selectExpr("line_id", "'loaded' AS outcome", *BALLOTS.names)
     rejected = tables.quarantine.read().selectExpr("line_id", "reason AS outcome")

@@ -7,6 +7,7 @@ from earlytally.operators.joins import join_null_safe
 from earlytally.plans.elections import active_elections
 from earlytally.plans.snapshots import newest_snapshots, of_snapshots
 from earlytally.reports.precincts import COUNTS, PRECINCT, PRECINCT_SCHEMA, report_lists
+from earlytally.schemas import TEXT, extend, schema_of
 from earlytally.scratch import materialize, output_folder
 from earlytally.sources.folder import read_tables
 from earlytally.storage.tables import KeyedTable
@@ -24,18 +25,19 @@ def incremental_precinct_refresh(
         spark, data_dir, "ballot_snapshots", "snapshot_manifests", "voters", "localities"
     )
     path = output_folder(spark, out_dir, "precinct-report")
-    stored = KeyedTable(spark, path, PRECINCT_SCHEMA, PRECINCT)
+    stored = KeyedTable(spark, path, extend(PRECINCT_SCHEMA, schema_of(MergeAction=TEXT)), PRECINCT)
     is_new = not stored.exists()
     needed = newest_snapshots(manifests, 2 if is_new else 1)
     lists = of_snapshots(rows, needed)
     elections = active_elections(lists, "snapshot_id")
     reports = materialize(report_lists(lists, "snapshot_id", elections, voters, localities))
     if is_new:
-        stored.replace(of_snapshots(reports, needed[:-1]))
+        first = of_snapshots(reports, needed[:-1])
+        stored.replace(first.withColumn("MergeAction", F.lit("insert")))
 
-    actions = materialize(compare_reports(stored.read(), of_snapshots(reports, needed[-1:])))
-    action = F.col("MergeAction")
-    stored.merge(actions.where(action != "unchanged"), deleted=action == "delete")
+    standing = stored.read().where("MergeAction != 'delete'")
+    actions = materialize(compare_reports(standing, of_snapshots(reports, needed[-1:])))
+    stored.append(actions.where("MergeAction != 'unchanged'"))
     return actions
 
 

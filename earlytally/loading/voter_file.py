@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.functions.changes import latest_first
+from earlytally.operators.ranking import improvements
 from earlytally.plans.changes import still_present, usable_updates
 from earlytally.plans.voters import master_records
 from earlytally.schemas import LONG, TEXT, VOTER_UPDATES, VOTERS, extend, schema_of
@@ -37,10 +38,10 @@ def upsert_voter_file(
     voters, updates = read_tables(spark, data_dir, "voters", "voter_updates")
     out_dir = output_folder(spark, out_dir, "voter-file")
     stored = open_voter_file(voters, f"{out_dir}/voters")
-    stored.merge(newer_updates(stored, updates))
+    stored.append(newer_updates(stored, updates))
 
     set_aside = KeyedTable(spark, f"{out_dir}/updates_without_id", VOTER_UPDATES, ["update_id"])
-    set_aside.merge(updates.where(F.isnull("state_file_id")).distinct())
+    set_aside.append(updates.where(F.isnull("state_file_id")).distinct())
     return still_present(stored.read()).selectExpr(*VOTERS.names, "update_id AS last_update_id")
 
 
@@ -58,4 +59,5 @@ def open_voter_file(voters: DataFrame, path: str) -> KeyedTable:
 
 def newer_updates(stored: KeyedTable, updates: DataFrame) -> DataFrame:
     """Each voter's latest update, if it is later than the stored one."""
-    return stored.improvements(usable_updates(updates), latest_first("update_id"))
+    usable = usable_updates(updates)
+    return improvements(usable, stored.rows_for(usable), stored.keys, latest_first("update_id"))

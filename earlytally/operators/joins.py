@@ -1,12 +1,17 @@
 """Joins in which null is a key like any other."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast Bloom filter. With ten million keys it passes about 1% of the other rows.
-_FILTER_WORDS = 2**21
+# Up to this many values are named one by one in a filter; of more, only their range.
+_NAMED_VALUES = 500
+# Spark hands Parquet a longer IN list as a mere range.
+_VALUES_PER_LIST = 10
 
 
 def join_null_safe(
@@ -21,30 +26,30 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
-def likely_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in `others`, and a few more, found without shuffling `rows`.
+def with_keys_in(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in `batch`.
 
-    Use it ahead of an exact join to a far smaller frame that may still be too large to broadcast.
-    Each key sets four bits in one 64-bit word of a Bloom filter, which has one row per word.
+    The batch's values of the first key, text or numbers, become a filter on the scan. In files
+    that are sorted by that key, Parquet then skips the other pages. Stage the batch first: it is
+    read more than once, and Spark sizes the join by it.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = f"shiftrightunsigned({digest}, 24) % {_FILTER_WORDS}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (0, 6, 12, 18))
-    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
-
-
-def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in `others`. Few of the rest are shuffled."""
-    return join_null_safe(likely_in(rows, others, keys), others.select(*keys), keys, "left_semi")
-
-
-def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`."""
-    return join_null_safe(rows, others.select(*keys), keys, "left_anti")
+    nearby = rows.where(_covering(batch, keys[0]))
+    return join_null_safe(nearby, batch.select(*keys), keys, "left_semi")
 
 
 def overlay(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `newer`, plus those of `rows` whose key it lacks."""
-    return without_keys_in(rows, newer, keys).unionByName(newer)
+    return join_null_safe(rows, newer.select(*keys), keys, "left_anti").unionByName(newer)
+
+
+def _covering(batch: DataFrame, key: str) -> Column:
+    """A condition of bounded size that holds for every value of `key` in the batch."""
+    column = F.col(key)
+    values = [value for (value,) in batch.select(key).distinct().take(_NAMED_VALUES + 1)]
+    if len(values) > _NAMED_VALUES:
+        low, high, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(column.isNull())).first()
+        parts = [column.between(low, high)]
+    else:
+        has_null, named = None in values, [value for value in values if value is not None]
+        parts = [column.isin(*some) for some in batched(named, _VALUES_PER_LIST)]
+    return reduce(or_, parts, column.isNull() & F.lit(has_null))

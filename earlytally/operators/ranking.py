@@ -23,3 +23,12 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The one row of each key that comes first in `order`."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+
+
+def improvements(
+    candidates: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Per key, the first candidate in `order`, if it comes before the row in `held`."""
+    new = candidates.select(*held.columns, F.lit(True).alias("_is_new"))
+    both = new.unionByName(held.withColumn("_is_new", F.lit(False)))
+    return first_per_key(both, keys, [*order, "_is_new"]).where("_is_new").drop("_is_new")

@@ -106,18 +106,3 @@ def left_join_many(unique: DataFrame, many: DataFrame, keys: Sequence[str]) -> D
     # A key without partners lands here if it shares its hash with a heavy key.
     unmatched = heavy_unique.join(heavy_many.select(*keys).distinct(), keys, "left_anti")
     return joined.unionByName(matched).unionByName(unmatched, allowMissingColumns=True)
-
-
-def rows_of_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key, null or not, is in `wanted`, a frame of key columns only.
-
-    The rows of heavy keys are filtered in place, against at most one broadcast row per key.
-    """
-    keys = wanted.columns
-    heavy_keys = HeavyKeys.find(rows, keys)
-    light, heavy = heavy_keys.split(rows)
-    light_wanted, heavy_wanted = heavy_keys.split(wanted.distinct())
-    found = join_null_safe(light, light_wanted, keys, "left_semi")
-    if heavy is None:
-        return found
-    return found.unionByName(join_null_safe(heavy, F.broadcast(heavy_wanted), keys, "left_semi"))

@@ -1,25 +1,32 @@
 """Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import logging
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earlytally.storage.files import Files
+
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "EARLYTALLY_LOCAL_SCRATCH"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset.
+
+    That one then uses the folder in `LOCAL_FOLDER_VARIABLE`, or else one in its warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="earlytally-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,8 +51,10 @@ def stage(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet in a new folder of `parent` or of the shared folder.
 
     Spark then knows the true size of the rows, and broadcasts them exactly if they are small.
+    Without a `parent`, the files are removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = f"{parent or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    parent = parent or Files(spark).session_folder(shared_folder(spark))
+    folder = f"{parent}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,6 +9,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state grows with the log, so it is kept on the executors' disks and not in their heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

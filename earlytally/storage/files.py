@@ -27,7 +27,13 @@ class Files:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
+        # One text like "{folder/a,folder/b}", since every call across to Java takes time.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(system.listStatus(location))
+        if not len(paths):
+            return []
+        listed = self._gateway.jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        names = f",{listed[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def is_empty_folder(self, path: str) -> bool:
@@ -93,7 +99,7 @@ class Files:
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden folder in `parent`, removed on exit: the one thing this library deletes."""
+        """A new hidden folder in `parent` that is removed on exit."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"
         system, location = self._locate(folder)
         system.mkdirs(location)
@@ -102,6 +108,14 @@ class Files:
         finally:
             system.delete(location, True)
 
+    def session_folder(self, parent: str) -> str:
+        """A new folder in `parent` that is removed when the Spark application ends."""
+        folder = f"{parent}/stage-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return folder
+
     def _hadoop(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 

@@ -13,22 +13,23 @@ remove. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earlytally.functions.text import folder_name
-from earlytally.operators.joins import likely_in, with_keys_in, without_keys_in
+from earlytally.operators.joins import with_keys_in
 from earlytally.operators.ranking import first_per_key
-from earlytally.operators.skew import rows_of_keys
 from earlytally.operators.small import literal_frame
-from earlytally.schemas import FLAG, LONG, TEXT, extend, schema_of
+from earlytally.schemas import LONG, extend, schema_of
 from earlytally.storage.files import Files
 
 _MARKER = "_COMMITTED"
+# Parquet skips whole pages only, so a table for lookups has small ones.
+_LOOKUP_PAGE_ROWS = 500
 _VERSION_NAME = re.compile(r"(\d+)-(full|delta)(?:-batch(\d+))?")
 
 
@@ -56,14 +57,12 @@ class Table:
         *,
         stored_by: str | None = None,
         sorted_by: Sequence[str] = (),
-        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.stored_by = stored_by
         self.sorted_by = sorted_by
-        self.file_format = file_format
         self._files = Files(spark)
         self._stored_schema = schema
 
@@ -80,6 +79,11 @@ class Table:
         """The rows as they are now; later writes do not change the frame."""
         return self._scan([version.path for version in self._current()])
 
+    def read_part(self, value: str | None) -> DataFrame:
+        """The rows whose `stored_by` column holds `value`. No other folder is listed or read."""
+        (name,) = self.spark.range(1).select(folder_name(F.lit(value).cast("string"))).first()
+        return self._scan(self._folders(f"folder={name}"))
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Makes `rows` the whole content of the table."""
         if not self._is_replay(batch):
@@ -138,10 +142,18 @@ class Table:
         if not paths:
             return literal_frame(self.spark, self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
-        return reader.load(list(paths), format=self.file_format)
+        return reader.parquet(*paths)
+
+    def _folders(self, name: str) -> list[str]:
+        """The current folders of one `stored_by` value, oldest first."""
+        paths = (f"{version.path}/{name}" for version in self._current())
+        return list(filter(self._files.exists, paths))
+
+    def _commit(self, rows: DataFrame, version: _Version) -> None:
+        self._write(rows.select(*self.schema.names), version)
+        self._files.write_text(f"{version.path}/{_MARKER}", "")
 
-    def _commit(self, rows: DataFrame, version: _Version, folders: Sequence[str] = ()) -> None:
-        rows = rows.select(*self._stored_schema.names)
+    def _write(self, rows: DataFrame, version: _Version) -> None:
         layout = {} if self.stored_by is None else {"folder": folder_name(self.stored_by)}
         rows = rows.withColumns(layout)
         if self.sorted_by:
@@ -149,44 +161,33 @@ class Table:
             # Left to itself, Spark would have one task create all the folders of a small table.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        writer = rows.write.partitionBy(*layout).option("ignoreNullFields", False)
-        writer.save(version.path, format=self.file_format)
-        for folder in folders:
-            self._files.make_folder(f"{version.path}/{folder}")
-        self._files.write_text(f"{version.path}/{_MARKER}", "")
+        rows.write.partitionBy(*layout).parquet(version.path)
 
 
 class PartitionedTable(Table):
-    """A table stored by one column, in which the newest folder of each value holds its rows."""
+    """A table stored by one column, in which the newest folder of each value holds its rows.
+
+    So `append` replaces, in one step, every value that occurs in the new rows.
+    """
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the frame."""
-        return self._scan(list(self._partitions().values()))
-
-    def holds(self, value: Column | str) -> Column:
-        """True where the table has a folder for the column's value."""
-        stored = [folder.removeprefix("folder=") for folder in self._partitions()]
-        return folder_name(value).isin(stored)
-
-    def replace_partitions(self, rows: DataFrame, values: Sequence[str] = ()) -> None:
-        """Replaces, in one step, every value that occurs in `rows` or is listed in `values`."""
-        listed = literal_frame(self.spark, schema_of(value=TEXT), list(zip(values)))
-        folders = [f"folder={name}" for (name,) in listed.select(folder_name("value")).collect()]
-        self._commit(rows, self._next_version(is_full=False), folders)
-
-    def _partitions(self) -> dict[str, str]:
-        return {
+        newest = {
             folder: f"{version.path}/{folder}"
             for version in self._current()
             for folder in self._files.names(version.path)
         }
+        return self._scan(list(newest.values()))
+
+    def _folders(self, name: str) -> list[str]:
+        return super()._folders(name)[-1:]
 
 
 class KeyedTable(Table):
-    """A table with one row per key, into which changes are merged.
+    """Plain Parquet sorted by key, in which the row that was appended last stands for its key.
 
-    A merge writes only the changed rows, and reading lays them over the older ones. After
-    `max_deltas` merges the table is written out in full, which keeps reading cheap.
+    Append one row per key. After `max_appends` appends the table is written anew, which keeps
+    down the number of files that a lookup opens.
     """
 
     def __init__(
@@ -195,63 +196,35 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        max_deltas: int = 16,
+        max_appends: int = 64,
     ):
         super().__init__(spark, path, schema)
         self.keys = keys
-        self.max_deltas = max_deltas
-        self._stored_schema = extend(schema, schema_of(_deleted=FLAG, _version=LONG))
+        self.max_appends = max_appends
+        self._stored_schema = extend(schema, schema_of(_version=LONG))
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the frame."""
-        return self._overlaid(lambda oldest: oldest)
-
-    def rows_with(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal some row of `wanted` in its columns, which need not be the key."""
-        likely = self._overlaid(lambda oldest: likely_in(oldest, wanted, wanted.columns))
-        return rows_of_keys(likely, wanted)
-
-    def rows_for(self, others: DataFrame) -> DataFrame:
-        """The rows with a key that is in `others`. Versions are compared for those keys alone."""
-        versions = self._scan([version.path for version in self._current()])
-        wanted = with_keys_in(versions, others, self.keys)
-        newest = first_per_key(wanted, self.keys, [F.desc("_version")])
-        return newest.where("NOT _deleted").select(*self.schema.names)
-
-    def improvements(self, candidates: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Per key, the first candidate in `order`, if it comes before the stored row."""
-        best = first_per_key(candidates.select(*self.schema.names), self.keys, order)
+        return self._newest(super().read())
+
+    def rows_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose key, or its leading columns `keys`, occurs in a staged batch."""
         if not self.exists():
-            return best
-        rivals = self.rows_for(best).withColumn("_is_new", F.lit(False))
-        both = rivals.unionByName(best.withColumn("_is_new", F.lit(True)))
-        return first_per_key(both, self.keys, [*order, "_is_new"]).where("_is_new").drop("_is_new")
-
-    def merge(
-        self, changes: DataFrame, batch: int | None = None, deleted: Column | None = None
-    ) -> None:
-        """Inserts or replaces one row per key, and removes the keys whose row meets `deleted`."""
-        if self._is_replay(batch):
-            return
-        changes = changes.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
-        compact = len(self._current()) > self.max_deltas
-        if compact:
-            upserts = changes.where("NOT _deleted").select(*self.schema.names)
-            changes = without_keys_in(self.read(), changes, self.keys).unionByName(upserts)
-        self._commit(changes, self._next_version(is_full=compact, batch=batch))
-
-    def _commit(self, rows: DataFrame, version: _Version, folders: Sequence[str] = ()) -> None:
-        if "_deleted" not in rows.columns:
-            rows = rows.withColumn("_deleted", F.lit(False))
-        numbered = rows.withColumn("_version", F.lit(version.number).cast(LONG))
-        super()._commit(numbered, version, folders)
-
-    def _overlaid(self, thin_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The later versions laid over what `thin_out` leaves of the oldest and largest one."""
-        paths = [version.path for version in self._current()]
-        rows = thin_out(self._scan(paths[:1]))
-        if len(paths) > 1:
-            changes = self._scan(paths[1:])
-            newest = first_per_key(changes, self.keys, [F.desc("_version")])
-            rows = without_keys_in(rows, changes, self.keys).unionByName(newest)
-        return rows.where("NOT _deleted").select(*self.schema.names)
+            return self.read()
+        return self._newest(with_keys_in(super().read(), batch, keys or self.keys))
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Inserts or replaces one row per key."""
+        super().append(rows, batch)
+        if len(self._current()) > self.max_appends:
+            self.replace(self.read())
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self._current()) > 1:
+            rows = first_per_key(rows, self.keys, [F.desc("_version")])
+        return rows.drop("_version")
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        rows = rows.withColumn("_version", F.lit(version.number).cast(LONG))
+        writer = rows.sortWithinPartitions(*self.keys).write
+        writer.option("parquet.page.row.count.limit", _LOOKUP_PAGE_ROWS).parquet(version.path)

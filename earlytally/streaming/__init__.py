@@ -4,7 +4,7 @@ Each job works off what has landed since its last run, then stops and returns th
 With `poll_seconds` it keeps running instead, and `files_per_batch` limits the size of a batch.
 Give a job the same `out_dir` every time; that folder holds its checkpoint and its tables.
 
-Changes can be weeks late and must still count, so no watermark could ever evict state, and a
-new record can take back earlier counts. The state therefore lives in stored tables rather than
-in the executors' state stores, and a batch rewrites only the keys that it touches.
+Changes can be weeks late and must still count, so there is no watermark. Plain counts live in
+Spark's state store. A job that must take back earlier counts needs the old rows, and keeps them as
+Parquet sorted by key: a batch reads the pages of the keys that it touches, and appends their rows.
 """

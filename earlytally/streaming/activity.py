@@ -31,25 +31,19 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Count each office's inserts, updates and deletes per hour, and return the stored counts.
 
-    A change counts in the hour in which it was made, once, however late or often it arrives.
+    A change counts in the hour in which it was made, once, however late or often it arrives. The
+    ids seen and the running counts are in Spark's state store; a batch stores the changed hours.
     """
     out_dir = output_folder(spark, out_dir, "activity-stream")
-    seen = KeyedTable(spark, f"{out_dir}/seen", schema_of(change_id=LONG), ["change_id"])
     hours = KeyedTable(spark, f"{out_dir}/hours", HOURS_SCHEMA, _HOUR)
 
-    def update(batch: Batch) -> None:
-        entries = _entries(batch.rows).distinct()
-        # Ids rise over time, so this range lets Parquet statistics skip most of the stored ones.
-        lowest, highest = batch.rows.agg(F.min("change_id"), F.max("change_id")).first()
-        repeats = seen.rows_for(batch.rows).where(F.col("change_id").between(lowest, highest))
-        fresh = batch.stage(entries.join(repeats, "change_id", "left_anti"))
-        added = roll_up(fresh, _HOUR, _COUNTS)
-        so_far = hours.rows_for(added)
-        hours.merge(roll_up(so_far.unionByName(added), _HOUR, _COUNTS), batch.number)
-        seen.merge(fresh, batch.number)
+    def store(batch: Batch) -> None:
+        # Staged even if the batch is already stored, since only computing it advances the state.
+        hours.append(batch.stage(batch.rows), batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
-    run_stream(changes, out_dir, update, poll_seconds)
+    counts = roll_up(_entries(changes).dropDuplicates(["change_id"]), _HOUR, _COUNTS)
+    run_stream(counts, out_dir, store, poll_seconds)
     return hours.read()
 
 

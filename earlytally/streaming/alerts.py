@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from earlytally.functions.ballots import has_id, has_receipt, has_status, is_voted, names_election
 from earlytally.functions.changes import earliest_first, is_delete, is_issue
-from earlytally.functions.dates import moment
+from earlytally.functions.dates import moment, whole_seconds
 from earlytally.operators.joins import overlay
-from earlytally.operators.ranking import first_per_key
+from earlytally.operators.parallel import side_by_side
+from earlytally.operators.ranking import first_per_key, improvements
 from earlytally.operators.skew import left_join_many, with_group_aggregates
 from earlytally.operators.small import literal_frame
 from earlytally.plans.ballots import VOTER_IN_ELECTION
@@ -24,6 +25,9 @@ RETURN_PERIOD = timedelta(days=21)
 _RECORD = schema_of(record_id=LONG, election_name=TEXT, identification_number=TEXT)
 _EVENTS = extend(_RECORD, schema_of(change_id=LONG, changed_at=MOMENT, issues=FLAG, settles=FLAG))
 OVERDUE_SCHEMA = extend(_RECORD, schema_of(issued_at=MOMENT, due_at=MOMENT))
+_VERDICTS = extend(OVERDUE_SCHEMA, schema_of(settled=FLAG))
+# In seconds, because Spark pushes no filter on a time without zone down to Parquet.
+_DEADLINES = schema_of(due_second=LONG, record_id=LONG)
 
 _RETURN = ("identification_number", "election_name", "record_id")
 _RETURNS = schema_of(
@@ -46,31 +50,36 @@ def stream_overdue_ballots(
     withdraws its alert, while a return after the due date does not. Returns the stored alerts.
     """
     out_dir = output_folder(spark, out_dir, "overdue-stream")
-    events = KeyedTable(spark, f"{out_dir}/events", _EVENTS, ["change_id"])
-    unsettled = KeyedTable(spark, f"{out_dir}/unsettled", OVERDUE_SCHEMA, ["record_id"])
-    alerts = KeyedTable(spark, f"{out_dir}/alerts", OVERDUE_SCHEMA, ["record_id"])
+    events = KeyedTable(spark, f"{out_dir}/events", _EVENTS, ["record_id", "change_id"])
+    deadlines = KeyedTable(spark, f"{out_dir}/deadlines", _DEADLINES, _DEADLINES.names)
+    alerts = KeyedTable(spark, f"{out_dir}/alerts", _VERDICTS, ["record_id"])
     clock = Table(spark, f"{out_dir}/clock", schema_of(now=MOMENT))
 
     def update(batch: Batch) -> None:
         arrived = batch.stage(_issues_and_settlements(batch.rows))
-        known = batch.fetch(events, arrived.select("record_id"))
-        assessed = batch.stage(assess_issues(known.unionByName(arrived)))
-        unsettled.merge(assessed, batch.number, deleted=F.col("settled"))
-
-        # Records that this batch did not touch still fall due as the clock passes them.
         times = clock.read().unionByName(batch.rows.select("changed_at"), allowMissingColumns=True)
         before, now = times.selectExpr("max(now)", "max(coalesce(now, changed_at))").first()
-        due_at = F.col("due_at")
-        is_due = due_at < moment(now)
-        fell_due = unsettled.read().where(is_due & (due_at >= moment(before)))
-        verdicts = overlay(fell_due.withColumn("settled", F.lit(False)), assessed, ["record_id"])
-        alerts.merge(verdicts, batch.number, deleted=F.col("settled") | ~is_due)
-        events.merge(arrived, batch.number)
+        is_due = F.col("due_at") < moment(now)
+
+        # Records that this batch did not touch still fall due as the clock passes them.
+        passed = F.col("due_second").between(*(whole_seconds(moment(t)) for t in (before, now)))
+        fell_due = deadlines.read().where(passed)
+        touched = batch.stage(arrived.select("record_id").union(fell_due.select("record_id")))
+        known = batch.fetch(events, touched, ["record_id"])
+        assessed = batch.stage(assess_issues(known.unionByName(arrived)))
+        waiting = assessed.where(~is_due & ~F.col("settled"))
+        waiting = waiting.withColumn("due_second", whole_seconds(F.col("due_at")))
+        side_by_side(
+            spark,
+            lambda: alerts.append(assessed.where(is_due), batch.number),
+            lambda: deadlines.append(waiting, batch.number),
+            lambda: events.append(arrived, batch.number),
+        )
         clock.replace(literal_frame(spark, clock.schema, [(moment(now),)]), batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
     run_stream(changes, out_dir, update, poll_seconds)
-    return alerts.read()
+    return alerts.read().where("NOT settled").drop("settled")
 
 
 def assess_issues(events: DataFrame) -> DataFrame:
@@ -107,16 +116,16 @@ def stream_second_returns(
     def update(batch: Batch) -> None:
         marked = batch.rows.where(~is_delete() & names_election() & has_id() & is_voted())
         marked = marked.withColumnRenamed("changed_at", "returned_at")
-        earlier = batch.stage(returns.improvements(marked, [F.asc("returned_at")]))
-        known = batch.fetch(returns, earlier.select(*VOTER_IN_ELECTION))
-        verdicts = _rank_returns(known, earlier)
-        # A late change can make an alerted record the first; its alert then goes.
-        alerts.merge(verdicts, batch.number, deleted=F.expr("record_id = first_record_id"))
-        returns.merge(earlier, batch.number)
+        marked = batch.stage(marked.select(*_RETURNS.names))
+        known = batch.fetch(returns, marked, VOTER_IN_ELECTION)
+        earlier = batch.stage(improvements(marked, known, _RETURN, ["returned_at"]))
+        alerts.append(_rank_returns(known, earlier), batch.number)
+        returns.append(earlier, batch.number)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
     run_stream(changes, out_dir, update, poll_seconds)
-    return alerts.read()
+    # A late change can make an alerted record the first; its alert then goes.
+    return alerts.read().where("record_id != first_record_id")
 
 
 def _rank_returns(known: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import most_resolved_first
-from earlytally.operators.joins import likely_in
+from earlytally.operators.joins import overlay
 from earlytally.operators.measures import roll_up
 from earlytally.operators.parallel import side_by_side
-from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, ignoring_place, live_records
+from earlytally.operators.ranking import improvements
+from earlytally.plans.ballots import VOTER, VOTER_IN_ELECTION, ignoring_place, kept_records
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, net_change
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
@@ -38,7 +39,8 @@ def stream_resolved_ballots(
     kept = _open_kept(spark, out_dir)
 
     def upsert(batch: Batch) -> None:
-        kept.merge(_better_records(kept, batch.rows), batch.number)
+        best = batch.stage(kept_records(batch.rows))
+        kept.append(_better_records(best, kept.rows_for(best)), batch.number)
 
     stream = stream_table(spark, data_dir, "ballots", files_per_batch)
     run_stream(stream, out_dir, upsert, poll_seconds)
@@ -72,14 +74,18 @@ def stream_daily_report(
         trend.replace(count_days(tally.withColumn("voted", F.lit(True)), start_date, today))
 
     def update(batch: Batch) -> None:
-        better = batch.stage(_better_records(kept, ignoring_place(batch.rows)))
-        new_votes = _recount_votes(votes.read(), kept.rows_for(better), better, profiles)
+        best = batch.stage(kept_records(ignoring_place(batch.rows)))
+        held = batch.fetch(kept, best, kept.keys)
+        better = _better_records(best, held)
+        new_votes = _recount_votes(
+            votes.read(), held, overlay(held, better, kept.keys), profiles.rows_for(best, VOTER)
+        )
         side_by_side(
             spark,
             lambda: votes.replace(new_votes, batch.number),
             lambda: activity.replace(_extend_activity(activity.read(), batch.rows), batch.number),
         )
-        side_by_side(spark, lambda: kept.merge(better, batch.number), redraw)
+        side_by_side(spark, lambda: kept.append(better, batch.number), redraw)
 
     stream = stream_table(spark, data_dir, "ballots", files_per_batch)
     if not run_stream(stream, out_dir, update, poll_seconds):
@@ -91,16 +97,15 @@ def _open_kept(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/kept_records", BALLOTS, VOTER_IN_ELECTION)
 
 
-def _better_records(kept: KeyedTable, ballots: DataFrame) -> DataFrame:
-    return kept.improvements(live_records(ballots), most_resolved_first())
+def _better_records(best: DataFrame, held: DataFrame) -> DataFrame:
+    return improvements(best, held, VOTER_IN_ELECTION, most_resolved_first())
 
 
 def _recount_votes(
-    votes: DataFrame, beaten: DataFrame, better: DataFrame, profiles: DataFrame
+    votes: DataFrame, old: DataFrame, new: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    """The votes per day, less those of the beaten records and plus those of the better ones."""
-    profiles = likely_in(profiles, better, VOTER)
-    before, after = (match_profiles(kept, profiles, ["election_name"]) for kept in (beaten, better))
+    """The votes per day, less those of the old kept records and plus those of the new ones."""
+    before, after = (match_profiles(kept, profiles, ["election_name"]) for kept in (old, new))
     entries = votes.unionByName(net_change(before, after).where("voted").select(*votes.columns))
     return roll_up(entries, votes.drop("weight").columns, ["weight"]).where("weight > 0")
 

@@ -5,7 +5,7 @@ stays exactly-once by passing that number to every table it writes, and by writi
 after everything that is computed from the table's previous content.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,9 +27,9 @@ class Batch:
         """Stores an intermediate result until the batch ends."""
         return stage(rows, self.scratch)
 
-    def fetch(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
-        """Stages the table's rows that match a row of `wanted`, for use in several steps."""
-        return self.stage(table.rows_with(wanted)) if table.exists() else table.read()
+    def fetch(self, table: KeyedTable, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Stages the table's rows whose leading `keys` occur in `wanted`, to read them but once."""
+        return self.stage(table.rows_for(wanted, keys)) if table.exists() else table.read()
 
 
 def run_stream(
@@ -49,7 +49,7 @@ def run_stream(
             handle(Batch(rows, number, scratch))
         handled += 1
 
-    writer = stream.writeStream.foreachBatch(run_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

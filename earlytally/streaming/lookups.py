@@ -4,30 +4,27 @@ A stream takes back a ballot's old count by computing it again. If a lookup tabl
 between, it would subtract in the wrong place, so every run uses what the first run saw.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from earlytally.plans.tally import merge_heavy_ids, voter_profiles
+from earlytally.plans.tally import WEIGHTS, condensed, voter_profiles
 from earlytally.sources.folder import read_table
-from earlytally.storage.tables import Table
+from earlytally.storage.tables import KeyedTable, Table
 
 
-def pinned_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The voter profiles of the stream in `out_dir`."""
+def pinned_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
+    """The voter profiles of the stream in `out_dir`, to be looked up by id."""
     profiles = voter_profiles(read_table(spark, data_dir, "voters"))
-    return _pinned(profiles, f"{out_dir}/voter_profiles", merge_heavy_ids)
+    keys = profiles.drop(*WEIGHTS).columns
+    table = KeyedTable(spark, f"{out_dir}/voter_profiles", profiles.schema, keys)
+    if not table.exists():
+        table.replace(condensed(profiles))
+    return table
 
 
 def pinned_crosswalk(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The crosswalk of the stream in `out_dir`."""
-    return _pinned(read_table(spark, data_dir, "localities"), f"{out_dir}/crosswalk")
-
-
-def _pinned(
-    rows: DataFrame, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    table = Table(rows.sparkSession, path, rows.schema)
+    localities = read_table(spark, data_dir, "localities")
+    table = Table(spark, f"{out_dir}/crosswalk", localities.schema)
     if not table.exists():
-        table.replace(prepare(rows))
+        table.replace(localities)
     return table.read()

@@ -1,7 +1,8 @@
 """Reports that follow the change logs.
 
 A batch recounts only the voters that it touches: what they counted for before is subtracted
-from the stored totals, and what they count for now is added.
+from the stored totals, and what they count for now is added. The ballot records are stored twice
+for this, sorted by record and by voter, so that neither lookup has to scan them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earlytally.functions.ballots import names_election
-from earlytally.loading.ballot_list import newer_changes, open_ballot_records
-from earlytally.loading.voter_file import newer_updates, open_voter_file
-from earlytally.operators.joins import likely_in, overlay
+from earlytally.functions.changes import latest_first
+from earlytally.loading.ballot_list import open_ballot_records
+from earlytally.loading.voter_file import open_voter_file
+from earlytally.operators.joins import overlay
 from earlytally.operators.measures import roll_up, sums
 from earlytally.operators.parallel import side_by_side
+from earlytally.operators.ranking import improvements
 from earlytally.plans.ballots import VOTER, ignoring_precinct, kept_records
-from earlytally.plans.changes import still_present
+from earlytally.plans.changes import still_present, usable_updates
 from earlytally.plans.elections import election_activity, most_active, of_election
 from earlytally.plans.tally import match_profiles, net_change, voter_profiles
 from earlytally.reports.precincts import (
@@ -25,7 +28,7 @@ from earlytally.reports.precincts import (
     count_precincts,
     sum_counties,
 )
-from earlytally.schemas import LONG, TEXT, extend, schema_of
+from earlytally.schemas import BALLOT_CHANGES, LONG, TEXT, extend, schema_of
 from earlytally.scratch import output_folder
 from earlytally.sources.folder import read_table, stream_table
 from earlytally.storage.tables import KeyedTable, Table
@@ -33,6 +36,31 @@ from earlytally.streaming.batches import Batch, run_stream
 from earlytally.streaming.lookups import pinned_crosswalk, pinned_profiles
 
 
+class _BallotRecords:
+    """Each ballot record's latest change, to be looked up by record or by voter."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.by_record = open_ballot_records(spark, f"{out_dir}/records")
+        keys = [*VOTER, "record_id"]
+        self.by_voter = KeyedTable(spark, f"{out_dir}/records_by_voter", BALLOT_CHANGES, keys)
+
+    def news(self, arrived: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """The changes that are later than the stored ones, and the same as voters see them.
+
+        To its old voter, a record that moves to another id is deleted.
+        """
+        keys = self.by_record.keys
+        held = batch.fetch(self.by_record, arrived, keys)
+        changes = batch.stage(improvements(arrived, held, keys, latest_first()))
+        replaced = held.join(changes, list(keys), "left_semi").withColumn("op", F.lit("D"))
+        return changes, overlay(replaced, changes, self.by_voter.keys)
+
+    def store(self, changes: DataFrame, per_voter: DataFrame, batch: Batch) -> None:
+        """Stores the result of `news`. The table that it was computed from comes last."""
+        self.by_voter.append(per_voter, batch.number)
+        self.by_record.append(changes, batch.number)
+
+
 def stream_precinct_report(
     spark: SparkSession,
     data_dir: str,
@@ -51,22 +79,21 @@ def stream_precinct_report(
         lambda: pinned_profiles(spark, data_dir, out_dir),
         lambda: pinned_crosswalk(spark, data_dir, out_dir),
     )
-    records = open_ballot_records(spark, f"{out_dir}/records")
+    records = _BallotRecords(spark, out_dir)
     report = _open_totals(spark, f"{out_dir}/report", PRECINCT_SCHEMA)
 
     def update(batch: Batch) -> None:
-        changes = batch.stage(newer_changes(records, batch.rows))
-        touched = batch.stage(_ids_touched_by(changes, records).distinct())
-        before = batch.fetch(records, touched)
-        after = overlay(before, changes, records.keys)
-        their_profiles = likely_in(profiles, touched, VOTER)
+        changes, per_voter = records.news(batch.rows, batch)
+        before = batch.fetch(records.by_voter, per_voter, VOTER)
+        after = overlay(before, per_voter, records.by_voter.keys)
+        their_profiles = profiles.rows_for(per_voter, VOTER)
         change = net_change(_tally(before, their_profiles), _tally(after, their_profiles))
         _add_to_totals(report, change, localities, batch)
-        records.merge(changes, batch.number)
+        records.store(changes, per_voter, batch)
 
     changes = stream_table(spark, data_dir, "ballot_changes", files_per_batch)
     run_stream(changes, out_dir, update, poll_seconds)
-    return report.read().selectExpr("election_name AS ElectionName", *PRECINCT_SCHEMA.names)
+    return _occupied(report).selectExpr("election_name AS ElectionName", *PRECINCT_SCHEMA.names)
 
 
 def stream_county_report_two_feeds(
@@ -88,42 +115,42 @@ def stream_county_report_two_feeds(
         lambda: open_voter_file(read_table(spark, data_dir, "voters"), f"{out_dir}/voters"),
         lambda: pinned_crosswalk(spark, data_dir, out_dir),
     )
-    records = open_ballot_records(spark, f"{out_dir}/records")
+    records = _BallotRecords(spark, out_dir)
     totals = _open_totals(spark, f"{out_dir}/totals", COUNTY_SCHEMA)
-    decider = Table(spark, f"{out_dir}/deciding_record", records.schema)
+    decider = Table(spark, f"{out_dir}/deciding_record", BALLOT_CHANGES)
     report = Table(spark, f"{out_dir}/report", COUNTY_SCHEMA)
 
     def update(batch: Batch) -> None:
         from_log = F.col("is_ballot_change")
-        changes, updates = side_by_side(
+        changes, per_voter = records.news(batch.rows.where(from_log), batch)
+        arrived = usable_updates(batch.rows.where(~from_log))
+        touched = batch.stage(per_voter.select(*VOTER).union(arrived.select("state_file_id")))
+        old_records, old_voters = side_by_side(
             spark,
-            lambda: batch.stage(newer_changes(records, batch.rows.where(from_log))),
-            lambda: batch.stage(newer_updates(voter_file, batch.rows.where(~from_log))),
+            lambda: batch.fetch(records.by_voter, touched, VOTER),
+            lambda: batch.fetch(voter_file, touched.toDF("state_file_id"), voter_file.keys),
         )
-        ids = _ids_touched_by(changes, records).union(updates.select("state_file_id"))
-        touched = batch.stage(ids.distinct())
-
-        old_records = batch.fetch(records, touched)
-        new_records = overlay(old_records, changes, records.keys)
-        old_voters = voter_file.rows_for(touched.toDF("state_file_id"))
+        updates = improvements(arrived, old_voters, voter_file.keys, latest_first("update_id"))
+        new_records = overlay(old_records, per_voter, records.by_voter.keys)
         new_voters = overlay(old_voters, updates, voter_file.keys)
         change = net_change(
             _tally(old_records, voter_profiles(still_present(old_voters))),
             _tally(new_records, voter_profiles(still_present(new_voters))),
         )
+        deciding = _deciding_record(decider, records.by_record, changes)
         side_by_side(
             spark,
             lambda: _add_to_totals(totals, change, localities, batch),
-            lambda: decider.replace(_deciding_record(decider, records, changes), batch.number),
+            lambda: decider.replace(deciding, batch.number),
         )
         side_by_side(
             spark,
-            lambda: records.merge(changes, batch.number),
-            lambda: voter_file.merge(updates, batch.number),
+            lambda: records.store(changes, per_voter, batch),
+            lambda: voter_file.append(updates, batch.number),
         )
 
         election = most_active(election_activity(decider.read()))
-        report.replace(sum_counties(of_election(totals.read(), election)), batch.number)
+        report.replace(sum_counties(of_election(_occupied(totals), election)), batch.number)
 
     ballot_feed, voter_feed = (
         stream_table(spark, data_dir, name, files_per_batch).withColumn(
@@ -136,14 +163,15 @@ def stream_county_report_two_feeds(
     return report.read().orderBy("CountyName")
 
 
-def _open_totals(spark: SparkSession, path: str, report: StructType) -> Table:
+def _open_totals(spark: SparkSession, path: str, report: StructType) -> KeyedTable:
     """A report for all elections. Its `weight` tells a place with all zeros from an empty one."""
-    return Table(spark, path, extend(schema_of(election_name=TEXT, weight=LONG), report))
+    schema = extend(schema_of(election_name=TEXT, weight=LONG), report)
+    places = [name for name in report.names if name not in COUNTS]
+    return KeyedTable(spark, path, schema, [*places, "election_name"])
 
 
-def _ids_touched_by(changes: DataFrame, records: KeyedTable) -> DataFrame:
-    """The ids that the changed records had before and have now."""
-    return records.rows_for(changes).select(*VOTER).union(changes.select(*VOTER))
+def _occupied(totals: KeyedTable) -> DataFrame:
+    return totals.read().where("weight > 0")
 
 
 def _deciding_record(previous: Table, records: KeyedTable, changes: DataFrame) -> DataFrame:
@@ -163,9 +191,12 @@ def _tally(records: DataFrame, profiles: DataFrame) -> DataFrame:
     return match_profiles(kept_records(still_present(records)), profiles, ["election_name"])
 
 
-def _add_to_totals(totals: Table, change: DataFrame, localities: DataFrame, batch: Batch) -> None:
-    counts = [*COUNTS, "weight"]
-    places = [name for name in totals.schema.names if name not in counts]
+def _add_to_totals(
+    totals: KeyedTable, change: DataFrame, localities: DataFrame, batch: Batch
+) -> None:
     counted = count_precincts(change, localities, ["election_name"], *sums(["weight"]))
-    entries = totals.read().unionByName(counted.select(*totals.schema.names))
-    totals.replace(roll_up(entries, places, counts).where("weight > 0"), batch.number)
+    entries = counted.select(*totals.schema.names)
+    if totals.exists():
+        entries = batch.stage(entries)
+        entries = entries.unionByName(totals.rows_for(entries))
+    totals.append(roll_up(entries, totals.keys, [*COUNTS, "weight"]), batch.number)

@@ -11,6 +11,15 @@ from tests import worked_example
 from tests.made_up import odd_tables, write_tables
 from tests.settings import settings
 
+_BULKY_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,6 +31,11 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
             # A zone whose clocks change during the voting period, which must affect nothing.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earlytally.operators.components import connected_components
-from earlytally.operators.joins import likely_in, with_keys_in
+from earlytally.operators.joins import with_keys_in
 from earlytally.operators.ordered import OrderedGroups
 from earlytally.operators.parallel import side_by_side
 from earlytally.operators.quantiles import exact_percentiles
 from earlytally.operators.similar import near_pairs
-from earlytally.operators.skew import HeavyKeys, left_join_many, rows_of_keys, with_group_aggregates
+from earlytally.operators.skew import HeavyKeys, left_join_many, with_group_aggregates
 from earlytally.operators.small import collect_small
 from tests.compare import assert_same_rows
 
@@ -77,7 +77,8 @@ def test_skew_operators_equal_their_plain_versions(spark, heavy_keys):
 
     plain_join = unique.join(many, "key", "left")
     assert_same_rows(left_join_many(unique, many, ["key"]).collect(), plain_join.collect())
-    assert_same_rows(rows_of_keys(many, unique).collect(), [r for r in rows if r[0] in wanted])
+    found = with_keys_in(many, unique, ["key"])
+    assert_same_rows(found.collect(), [row for row in rows if row[0] in wanted])
     sized = with_group_aggregates(many, ["key"], size=F.count("*"))
     assert_same_rows(sized.collect(), [(*r, sum(o[0] == r[0] for o in rows)) for r in rows])
 
@@ -89,12 +90,10 @@ def test_heavy_keys_beyond_the_bound_take_the_plain_plan(spark, heavy_keys, monk
     assert_same_rows(sized.collect(), [(*r, sum(o[0] == r[0] for o in rows)) for r in rows])
 
 
-@pytest.mark.parametrize(("words", "most_passed"), [(1, 20_000), (200, 1_500)])
-def test_bloom_filter_loses_no_key_however_full(spark, monkeypatch, words, most_passed):
-    monkeypatch.setattr("earlytally.operators.joins._FILTER_WORDS", words)
+@pytest.mark.parametrize("chosen", ["false", "id = 0", "id % 40 = 1", "id % 20 = 0", "id % 20 = 1"])
+def test_filter_on_named_or_ranged_keys_loses_none(spark, chosen):
     rows = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id")
-    wanted = rows.where("id % 20 = 0")
-    assert likely_in(rows, wanted, ["key"]).count() <= most_passed
+    wanted = rows.where(chosen)
     assert_same_rows(with_keys_in(rows, wanted, ["key"]).collect(), wanted.collect())
 
 

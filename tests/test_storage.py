@@ -44,22 +44,33 @@ def test_replayed_batch_is_skipped_and_an_older_one_refused(spark, pairs, tmp_pa
         table.append(pairs(("b", 0)), 0)
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_any_text_can_name_a_partition(spark, pairs, tmp_path, file_format):
+def test_any_text_can_name_a_partition(spark, pairs, tmp_path):
     names = [None, "", " ", "a", "A", "a/b", "a:b", "..", "007", "none", "é" * 500, "{*}[?]"]
-    table = PartitionedTable(spark, str(tmp_path), PAIRS, stored_by="name", file_format=file_format)
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, stored_by="name")
     table.replace(pairs(*[(name, 1) for name in names]))
     assert len({path.name.lower() for path in tmp_path.glob("*/folder=*")}) == len(names)
 
     before = file_times(tmp_path)
-    table.replace_partitions(pairs(("a", 2), ("a", 2), ("", 2)), ["a/b"])
-    untouched = [(name, 1) for name in names if name not in ("a", "", "a/b")]
+    table.append(pairs(("a", 2), ("a", 2), ("", 2)))
+    untouched = [(name, 1) for name in names if name not in ("a", "")]
     assert_same_rows(table.read().collect(), [*untouched, ("a", 2), ("a", 2), ("", 2)])
     assert before.items() <= file_times(tmp_path).items()
 
 
+@pytest.mark.parametrize(("kind", "values"), [(Table, [1, 3]), (PartitionedTable, [3])])
+def test_one_value_is_read_from_its_own_folders_alone(spark, pairs, tmp_path, kind, values):
+    table = kind(spark, str(tmp_path), PAIRS, stored_by="name")
+    table.replace(pairs(("a/b", 1), ("other", 2), (None, 5)))
+    table.append(pairs(("a/b", 3), ("other", 4)))
+    part = table.read_part("a/b")
+    assert sorted(row.value for row in part.collect()) == values
+    assert len(part.inputFiles()) == len(values)
+    assert table.read_part(None).collect() == [(None, 5)]
+    assert table.read_part("absent").isEmpty()
+
+
 def test_merges_agree_with_a_dictionary_across_compactions(spark, pairs, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], max_deltas=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], max_appends=2)
     merges = [
         {"a": 1, None: 1, "": 1, "gone": None},
         {"a": 2, None: None},
@@ -69,12 +80,12 @@ def test_merges_agree_with_a_dictionary_across_compactions(spark, pairs, tmp_pat
     ]
     expected = {}
     for batch, changes in enumerate(merges):
-        table.merge(pairs(*changes.items()), batch, deleted=F.isnull("value"))
-        expected = {name: n for name, n in (expected | changes).items() if n is not None}
+        table.append(pairs(*changes.items()), batch)
+        expected |= changes
         assert_same_rows(table.read().collect(), expected.items())
         found = table.rows_for(pairs(("a", 0), (None, 0))).collect()
         assert_same_rows(found, [pair for pair in expected.items() if pair[0] in ("a", None)])
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 6
 
 
 def test_default_outputs_are_new_folders_in_the_shared_one(spark):
