@@ -1,6 +1,6 @@
 """Quick estimates from sketches: fixed-size summaries that each task builds before any shuffle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -12,7 +12,7 @@ from earlytally.operators.small import literal_frame
 from earlytally.plans.ballots import live_records
 from earlytally.plans.voters import electorate
 from earlytally.schemas import TEXT, schema_of
-from earlytally.scratch import materialize, output_folder
+from earlytally.scratch import output_folder, stage
 from earlytally.sources.folder import read_table, read_tables
 from earlytally.storage.tables import Table
 
@@ -73,24 +73,20 @@ def approx_election_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_overlap(ballots: DataFrame) -> DataFrame:
     """Reduces each election to one theta sketch, then compares the sketches."""
-    sketches = materialize(
+    sketches = stage(
         ballots.where(names_election() & has_id() & is_voted())
         .groupBy("election_name", _merge_group())
         .agg(F.theta_sketch_agg(_hashed_id(), _LOG_SKETCH_SIZE).alias("voters"))
         .groupBy("election_name")
         .agg(F.theta_union_agg("voters", _LOG_SKETCH_SIZE).alias("voters"))
     )
-    earlier = Window.orderBy("election_name").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = sketches.select(
-        F.collect_list("election_name").over(earlier).alias("earlier"),
-        F.col("election_name").alias("election_b"),
-    ).withColumn("election_a", F.explode("earlier"))
+    tasks = ballots.sparkSession.sparkContext.defaultParallelism
     in_either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_SKETCH_SIZE))
     in_both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        pairs.drop("earlier")
-        .join(sketches.toDF("election_a", "a"), "election_a")
-        .join(sketches.toDF("election_b", "b"), "election_b")
+        sketches.toDF("election_a", "a")
+        .repartition(tasks, "election_a")
+        .join(sketches.toDF("election_b", "b"), F.col("election_a") < F.col("election_b"))
         .select("election_a", "election_b", in_either.alias("in_either"), in_both.alias("in_both"))
         .withColumn("in_both", F.least("in_both", "in_either"))
     )
