@@ -47,11 +47,16 @@ def report_repaired(
         "identification_number", F.coalesce("suggested_id", *VOTER)
     )
     tally = match_profiles(kept_records(renamed, VOTER), voter_profiles(master), ["file_precinct"])
-    usual = precincts.selectExpr("locality_name", "precinct_name", "file_precinct AS usual_name")
+    usual = precincts.withColumnsRenamed(
+        {"file_county": "usual_county", "file_precinct": "usual_name"}
+    )
+    # County and precinct move as a pair, and never against what the voter file says.
+    moves = F.expr("file_precinct IS NULL AND coalesce(county_name, usual_county) = usual_county")
+    place = {"county_name": "usual_county", "precinct_name": "usual_name"}
     placed = (
         condensed(tally.drop("receipt_day"))
         .join(usual, ["locality_name", "precinct_name"], "left")
-        .withColumn("precinct_name", F.coalesce("file_precinct", "usual_name", "precinct_name"))
+        .withColumns({c: F.when(moves, F.col(new)).otherwise(F.col(c)) for c, new in place.items()})
     )
     crosswalk = one_county_each(localities.unionByName(spellings.select(*localities.columns)))
     return count_precincts(placed, crosswalk)

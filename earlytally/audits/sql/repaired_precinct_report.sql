@@ -5,11 +5,20 @@ WITH repaired_ids AS (
     LEFT JOIN {unmatched_ballots} AS u ON u.identification_number = k.identification_number
 ),
 repaired_ballots AS (
-    SELECT k.* REPLACE (coalesce(file_precinct, k.precinct_name) AS precinct_name)
-    FROM (WITH ballots AS (SELECT * FROM repaired_ids) SELECT * FROM {resolved_ballots}) AS k
-    LEFT JOIN {precinct_crosswalk} USING (locality_name, precinct_name)
+    SELECT * REPLACE (coalesce('#' || identification_number, '') AS identification_number)
+    FROM (WITH ballots AS (SELECT * FROM repaired_ids) SELECT * FROM {resolved_ballots})
+),
+-- One voter row per ballot, which carries the ballot's repaired place.
+repaired_voters AS (
+    SELECT k.identification_number AS state_file_id, voter_file_id,
+        coalesce(c.file_county, m.county_name) AS county_name,
+        coalesce(c.file_precinct, m.precinct_name) AS precinct_name, likely_party, dem_support
+    FROM repaired_ballots AS k
+    LEFT JOIN {voter_master} AS m ON '#' || m.state_file_id = k.identification_number
+    LEFT JOIN {precinct_crosswalk} AS c
+        ON c.locality_name = k.locality_name AND c.precinct_name = k.precinct_name
+        AND m.precinct_name IS NULL AND coalesce(m.county_name, c.file_county) = c.file_county
 ),
-repaired_voters AS (SELECT * EXCLUDE (source_rows, party) FROM {voter_master}),
 repaired_localities AS (
     SELECT locality_name, min(county_name) AS county_name FROM localities GROUP BY locality_name
     UNION ALL
