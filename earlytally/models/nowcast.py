@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from earlytally.defaults import START_DATE, TODAY
 from earlytally.functions.ballots import is_voted, names_election, receipt_day
-from earlytally.functions.changes import earliest_first, is_delete
+from earlytally.functions.changes import is_delete
+from earlytally.operators.joins import join_null_safe
 from earlytally.operators.measures import roll_up
-from earlytally.operators.ranking import first_per_key
+from earlytally.plans.ballots import VOTER_IN_ELECTION, ignoring_place, kept_records
+from earlytally.plans.changes import replay_ballot_changes
 from earlytally.scratch import materialize
 from earlytally.sources.folder import read_table
 
@@ -17,7 +19,7 @@ from earlytally.sources.folder import read_table
 def nowcast_daily_returns(
     spark: SparkSession, data_dir: str, *, start_date: date = START_DATE, today: date = TODAY
 ) -> DataFrame:
-    """Estimate how many returned ballot records each day will have once all are entered.
+    """Estimate how many returned ballots each day will have once all are entered.
 
     Offices enter returns days late, so the end of the daily trend always sags. The chain-ladder
     method learns from older days how complete a day of each age is.
@@ -53,14 +55,17 @@ def nowcast_days(changes: DataFrame, start_date: date, today: date) -> DataFrame
 
 
 def _reports_by_delay(changes: DataFrame, start_date: date, today: date) -> DataFrame:
-    """Counts records by receipt day and the days until the log first showed them as voted."""
-    arrival = F.to_date("arrived_at")
-    votes = changes.where(~is_delete() & names_election() & is_voted() & (arrival < today))
-    delay = F.greatest(F.date_diff(arrival, "receipt_day"), F.lit(0))
-    return (
-        first_per_key(votes, ["record_id"], ["arrived_at", *earliest_first()])
-        .withColumn("receipt_day", receipt_day())
-        .where((F.col("receipt_day") >= start_date) & (F.col("receipt_day") < today))
-        .groupBy("election_name", "receipt_day", delay.alias("delay"))
-        .count()
+    """Counts the votes that stand today by receipt day, and the days until they first showed."""
+    known = ignoring_place(changes).where(F.to_date("arrived_at") < today)
+    known = known.withColumn("receipt_day", receipt_day())
+    counts = is_voted() & (F.col("receipt_day") >= start_date) & (F.col("receipt_day") < today)
+    vote = [*VOTER_IN_ELECTION, "receipt_day"]
+    standing = kept_records(replay_ballot_changes(known)).where(counts).select(*vote)
+    first_shown = (
+        known.where(~is_delete() & names_election() & counts)
+        .groupBy(*vote)
+        .agg(F.min(F.to_date("arrived_at")).alias("shown_on"))
     )
+    delay = F.greatest(F.date_diff("shown_on", "receipt_day"), F.lit(0)).alias("delay")
+    dated = join_null_safe(standing, first_shown, vote)
+    return dated.groupBy("election_name", "receipt_day", delay).count()

@@ -1,13 +1,19 @@
-WITH records AS (
-    SELECT election_name, ballot_receipt_date::DATE AS receipt_day,
-        arrived_at::DATE - receipt_day AS delay, DATE '2026-04-24' - receipt_day AS age
-    FROM ballot_changes
-    WHERE op != 'D' AND election_name IS NOT NULL AND arrived_at < DATE '2026-04-25'
-        AND ballot_status IN ('Marked', 'Pre-Processed', 'On Machine')
-        AND ballot_receipt_date IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY record_id ORDER BY arrived_at, changed_at, change_id
-    ) = 1 AND receipt_day BETWEEN DATE '2026-03-06' AND DATE '2026-04-24'
+WITH known AS (SELECT * FROM ballot_changes WHERE arrived_at < DATE '2026-04-25'),
+standing AS (
+    WITH ballot_changes AS (SELECT * FROM known),
+    ballots AS (SELECT * EXCLUDE (record_id, change_id) FROM {merge_ballot_changes})
+    SELECT * FROM {kept_records}
+    WHERE voted AND receipt_day BETWEEN DATE '2026-03-06' AND DATE '2026-04-24'
+),
+records AS (
+    SELECT s.election_name, receipt_day, min(arrived_at)::DATE - receipt_day AS delay,
+        DATE '2026-04-24' - receipt_day AS age
+    FROM standing AS s
+    JOIN known AS c ON c.election_name = s.election_name
+        AND c.identification_number IS NOT DISTINCT FROM s.identification_number
+        AND c.ballot_receipt_date::DATE = receipt_day
+    WHERE op != 'D' AND c.ballot_status IN ('Marked', 'Pre-Processed', 'On Machine')
+    GROUP BY s.election_name, s.identification_number, receipt_day
 ),
 steps AS (
     SELECT election_name, step,

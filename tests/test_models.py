@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from earlytally.catalog import JOBS
+from earlytally.definitions import definition
 from earlytally.models.nowcast import nowcast_daily_returns
 from tests import accuracy
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, query
 from tests.made_up import odd_tables, write_tables
 
 # Each model's prediction and the range that it must stay in.
@@ -81,14 +82,43 @@ def test_forecast_final_returns(spark, medium_dir):
     assert model < simple
 
 
+def standing_votes(data_dir: str, today: date) -> dict:
+    """The voted kept records per election and day, of the log as it had arrived by `today`."""
+    sql = f"""
+        WITH known AS (SELECT * FROM ballot_changes WHERE arrived_at < DATE '{today}')
+        SELECT election_name, receipt_day, count(*) FROM (
+            WITH ballot_changes AS (SELECT * FROM known),
+            ballots AS ({definition("merge_ballot_changes")})
+            {definition("kept_records")}
+        )
+        WHERE voted AND receipt_day >= DATE '2026-03-06' AND receipt_day < DATE '{today}'
+        GROUP BY ALL
+    """
+    return {(election, day): votes for election, day, votes in query(data_dir, sql)}
+
+
 def test_nowcast_is_nearer_to_the_later_counts_than_the_counts_so_far(spark, medium_dir):
-    then = nowcast_daily_returns(spark, medium_dir, today=date(2026, 4, 10)).toPandas()
-    later = nowcast_daily_returns(spark, medium_dir).toPandas()
-    days = then.merge(later, on=["election_name", "receipt_day"], suffixes=("", "_later"))
-    errors = [(days[count] - days.reported_later).abs().sum() for count in ("expected", "reported")]
+    today = date(2026, 4, 10)
+    days = nowcast_daily_returns(spark, medium_dir, today=today).collect()
+    assert {day[:2]: day.reported for day in days} == standing_votes(medium_dir, today)
+    final = standing_votes(medium_dir, date(2027, 1, 1))
+    errors = [sum(abs(d[n] - final.get(d[:2], 0)) for d in days) for n in ("expected", "reported")]
     assert errors[0] < errors[1]
 
 
+def test_forecast_from_one_past_count_follows_its_ratio(spark, tmp_path):
+    calendar = [(str(year), date(year, 3, 1), date(year, 4, 21)) for year in (2025, 2026)]
+    voters = [(str(n), n, "Alder", "P1", "sd", 1.0) for n in range(2000)]
+    ballots = [
+        (str(n), str(year), "Marked", datetime(year, 3 + n % 2, 20), "True", None, None)
+        for year in (2025, 2026)
+        for n in range(2000)
+    ]
+    data_dir = write_tables(tmp_path, ballots=ballots, voters=voters, elections=calendar)
+    forecast = run(spark, "forecast_final_returns", data_dir)
+    assert forecast.values.tolist() == [["Alder", 1000, 2000, 2000.0]]
+
+
 def test_precinct_segments(spark, medium_dir):
     result = run(spark, "precinct_segments", medium_dir)
     profiles = [
