@@ -17,6 +17,9 @@ from pyspark.sql.types import (
 
 from earlytally.schemas import DATE, DOUBLE, LONG, MOMENT, TEXT
 
+# A cast alone would take '2026-03' for the first of March, and '0310' for a year.
+_WHOLE_DATE = r"\A\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\s*\z"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it in a type that cannot be used."""
@@ -54,7 +57,8 @@ def _conversion(field: StructField, actual: DataType, table: str) -> Column | No
         return F.when(column, "True").when(~column, "False")
     if wanted in (DATE, MOMENT) and isinstance(actual, StringType):
         failure = F.raise_error(F.concat(F.lit(f"malformed {table}.{field.name}: "), column))
-        return F.when(column.isNotNull(), F.coalesce(column.try_cast(wanted), failure))
+        value = F.when(column.rlike(_WHOLE_DATE), column.try_cast(wanted))
+        return F.when(column.isNotNull(), F.coalesce(value, failure))
 
     is_whole_decimal = isinstance(actual, DecimalType) and actual.scale == 0
     lossless = {

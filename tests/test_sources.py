@@ -4,6 +4,7 @@ import json
 import uuid
 from contextlib import closing
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -56,7 +57,15 @@ def test_malformed_date_fails(spark, with_ballots, ansi):
         validate_inputs(spark, data_dir)
 
 
-@pytest.mark.parametrize("receipt", ["2026-03-06", date(2026, 3, 6)])
+@pytest.mark.parametrize("text", ["0310", "2026-03", "202510", "2026-03-06 junk"])
+def test_partial_date_fails_before_anything_is_written(spark, with_ballots, tmp_path, text):
+    data_dir = with_ballots("* EXCEPT (ballot_receipt_date)", f"'{text}' AS ballot_receipt_date")
+    with pytest.raises(Exception, match=f"malformed ballots.ballot_receipt_date: {text}"):
+        refresh_all(spark, data_dir, out_dir=tmp_path / "site")
+    assert not (tmp_path / "site").exists()
+
+
+@pytest.mark.parametrize("receipt", ["2026-03-06", "2026-03-06T00:00:00.000", date(2026, 3, 6)])
 def test_equivalent_names_and_types_are_converted(spark, receipt):
     names = ["unused", *map(str.upper, BALLOTS.names)]
     ballots = spark.createDataFrame([(1, "07", "e", "s", receipt, True, "l", "p")], names)
@@ -92,6 +101,7 @@ def test_refresh_from_two_databases_equals_the_one_from_files(spark, tmp_path):
         (voter, election, status, example.march(8, 2, 30), "True", "ALDER CO", voter)
         for voter, election, status in [
             ("", "Spring", "Marked"),
+            ("000000000", "Spring", "Marked"),
             ("250000000", "Spring", "Deleted "),
             ("500000000", "Spring", "Marked"),
             ("600000000", "Spring ", "Marked"),
@@ -122,8 +132,13 @@ def test_refresh_from_two_databases_equals_the_one_from_files(spark, tmp_path):
     }
     read_in_parts = DatabaseTable(**connections["ballots"]).read(spark, "ballots")
     assert (read_in_parts.rdd.getNumPartitions(), read_in_parts.count()) == (5, len(ballots))
+    by_default = DatabaseTable(**connections["ballots"] | {"splits": ()}).read(spark, "ballots")
+    assert (by_default.rdd.getNumPartitions(), by_default.count()) == (18, len(ballots))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.rglob("*.parquet"))
 
     (tmp_path / "connections.json").write_text(json.dumps(connections))
     published = refresh_from_database(spark, str(tmp_path / "connections.json"))
+    assert set(shared.rglob("*.parquet")) == staged_before
     data_dir = write_tables(tmp_path, **example.TABLES | {"ballots": ballots})
     assert_matches_definition(published, "refresh_all", data_dir)
