@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.dashboard.refresh import is_published
 from earlytally.functions.ballots import is_outstanding, is_voted
 from earlytally.operators.ordered import with_row_number
 from earlytally.plans.ballots import VOTER, ignoring_place, kept_records
@@ -23,8 +22,6 @@ def outstanding_voter_list(
     read in name order, are in list order.
     """
     path = output_folder(spark, out_dir, "reminder-lists")
-    if is_published(spark, path):
-        raise ValueError(f"{path} is inside the public dashboard, and these lists name voters")
     lists = list_outstanding(*read_tables(spark, data_dir, "ballots", "voters"), election)
     table = Table(spark, path, lists.schema, stored_by="county_name", sorted_by=["list_no"])
     table.replace(lists)

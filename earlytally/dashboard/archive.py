@@ -5,18 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earlytally.defaults import TODAY
 from earlytally.plans.ballots import ignoring_place, kept_records
-from earlytally.plans.elections import of_election
+from earlytally.plans.elections import choose_election, of_election
 from earlytally.plans.tally import tally_ballots
 from earlytally.reports.daily import DAILY_SCHEMA, count_days
 from earlytally.reports.precincts import PRECINCT_SCHEMA, count_precincts
-from earlytally.schemas import TEXT, extend, schema_of
-from earlytally.scratch import output_folder
+from earlytally.scratch import output_folder, stage
 from earlytally.sources.folder import read_tables
-from earlytally.storage.tables import PartitionedTable
+from earlytally.storage.archive import Archive
 
 
 def backfill_precinct_reports(
@@ -29,11 +27,11 @@ def backfill_precinct_reports(
 ) -> DataFrame:
     """Archive the precinct report of every election, and return what the archive holds.
 
-    Naming an `election` replaces its folder alone. With `only_missing`, elections that are
-    already archived are neither computed nor written again.
+    Naming an `election` replaces its folder alone. To go on after a stop, pass `only_missing`:
+    elections that are already archived are then neither computed nor written again.
     """
     ballots, voters, localities = read_tables(spark, data_dir, "ballots", "voters", "localities")
-    archive = open_archive(spark, output_folder(spark, out_dir, "precincts"), PRECINCT_SCHEMA)
+    archive = Archive(spark, output_folder(spark, out_dir, "precincts"), PRECINCT_SCHEMA)
     return _backfill(
         archive,
         ballots,
@@ -57,7 +55,7 @@ def backfill_daily_reports(
     `election` and `only_missing` narrow the run as in `backfill_precinct_reports`.
     """
     ballots, voters, elections = read_tables(spark, data_dir, "ballots", "voters", "elections")
-    archive = open_archive(spark, output_folder(spark, out_dir, "daily"), DAILY_SCHEMA)
+    archive = Archive(spark, output_folder(spark, out_dir, "daily"), DAILY_SCHEMA)
     return _backfill(
         archive,
         ballots,
@@ -86,25 +84,18 @@ def days_per_election(
     return report.withColumnRenamed("election_name", "ElectionName")
 
 
-def open_archive(spark: SparkSession, path: str, report: StructType) -> PartitionedTable:
-    """The archive at `path` for reports with the given columns."""
-    schema = extend(schema_of(ElectionName=TEXT), report)
-    return PartitionedTable(spark, path, schema, stored_by="ElectionName", file_format="json")
-
-
 def _backfill(
-    archive: PartitionedTable,
+    archive: Archive,
     ballots: DataFrame,
     report: Callable[[DataFrame], DataFrame],
     election: str | None,
     only_missing: bool,
 ) -> DataFrame:
     if election is not None:
-        ballots = of_election(ballots, election)
+        ballots = of_election(ballots, choose_election(ballots, election))
     if only_missing:
-        archive.replace_partitions(report(ballots.where(~archive.holds("election_name"))))
-    elif election is not None:
-        archive.replace_partitions(report(ballots), [election])
+        archived = archive.read().select(F.col("ElectionName").alias("election_name")).distinct()
+        archive.add(report(ballots.join(stage(archived), "election_name", "left_anti")))
     else:
-        archive.replace(report(ballots))
+        archive.replace(report(ballots), election)
     return archive.read()

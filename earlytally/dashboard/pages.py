@@ -18,6 +18,7 @@ from earlytally.schemas import FLAG, LONG, TEXT, extend, schema_of
 from earlytally.scratch import materialize, output_folder
 from earlytally.storage.documents import write_array, write_arrays
 from earlytally.storage.files import Files
+from earlytally.storage.public import mark_public
 
 _RELEASE = "tables-release-"
 _TABLE = schema_of(TableKind=TEXT, TableCounty=TEXT)
@@ -53,6 +54,7 @@ def publish_tables(tables: DataFrame, out_dir: str) -> DataFrame:
     spark = tables.sparkSession
     site, release = f"{out_dir}/site", f"{_RELEASE}{uuid.uuid4().hex}"
     county = F.when(F.isnotnull("TableCounty"), folder_name("TableCounty"))
+    mark_public(spark, site)
     write_arrays(tables, f"{site}/{release}", F.concat_ws("-", "TableKind", county), "RowNo")
 
     published = spark.read.schema(_ROW).json(f"{site}/{release}", multiLine=True, mode="FAILFAST")

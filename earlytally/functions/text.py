@@ -1,6 +1,6 @@
 """Text expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,17 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.rtrim(text))
 
 
+def folded_word(word: str) -> str:
+    """`folded` for one value."""
+    return word.lower().rstrip(" ")
+
+
+def fold_text(table: DataFrame) -> DataFrame:
+    """The table with all its text `folded`."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    return table.withColumns({name: folded(name) for name in texts})
+
+
 def matches_search(name: Column, typed: Column) -> Column:
     """True if the name contains the typed text in any case. Empty text matches even null."""
     return (typed == "") | F.contains(F.lower(name), F.lower(typed))
@@ -22,3 +33,9 @@ def folder_name(text: Column | str) -> Column:
     label = F.translate(F.substring(F.url_encode(text), 1, 48), "+%*.", "-___")
     digest = F.substring(F.sha2(text, 256), 1, 16)
     return F.coalesce(F.concat(label, F.lit("-"), digest), F.lit("none"))
+
+
+def folder_of(spark: SparkSession, text: str | None) -> str:
+    """The `folder_name` of one value."""
+    name = folder_name(F.lit(text).cast("string"))
+    return spark.range(1, numPartitions=1).select(name).first()[0]

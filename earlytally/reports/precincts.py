@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlytally.functions.text import folded
+from earlytally.functions.text import fold_text
 from earlytally.operators.measures import roll_up, sums, weighted_counts
 from earlytally.plans.ballots import VOTER, ignoring_precinct, kept_records
 from earlytally.plans.tally import tally_ballots, tally_election, with_crosswalk
@@ -71,12 +71,6 @@ def precinct_report_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     return precincts.orderBy(*PRECINCT)
 
 
-def fold_text(table: DataFrame) -> DataFrame:
-    """The table with all its text lower-cased and without trailing spaces."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    return table.withColumns({name: folded(name) for name in texts})
-
-
 def read_precincts(spark: SparkSession, data_dir: str, election: str | None = None) -> DataFrame:
     """The unsorted precinct report of the tables in a data folder."""
     tables = read_tables(spark, data_dir, "ballots", "voters", "localities")
@@ -132,9 +126,9 @@ def sum_counties(precincts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return roll_up(precincts.where(F.isnotnull("CountyName")), [*by, "CountyName"], COUNTS)
 
 
-def sum_state(precincts: DataFrame) -> DataFrame:
+def sum_state(precincts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of totals with the number of counties and precinct rows; all zeros if empty."""
-    return precincts.agg(
+    return precincts.groupBy(*by).agg(
         *sums(COUNTS),
         F.count_distinct("CountyName").alias("CountyCount"),
         F.count("*").alias("PrecinctCount"),

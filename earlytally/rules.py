@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass, replace
 
+from earlytally.functions.text import folded_word
+
 PARTIES = ("Dem", "Rep", "Unknown")
 CHANNELS = ("InPerson", "Mail")
 
@@ -38,7 +40,7 @@ class Rules:
     def folded(self) -> "Rules":
         """The same rules for inputs that are lower-cased and have no trailing spaces."""
         words = {
-            name: tuple(word.lower().rstrip(" ") for word in value)
+            name: tuple(map(folded_word, value))
             for name, value in vars(self).items()
             if isinstance(value, tuple)
         }

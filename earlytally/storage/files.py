@@ -36,6 +36,14 @@ class Files:
         names = f",{listed[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
+    def only_files(self, folder: str) -> dict[str, str]:
+        """The one file that Spark wrote for each value of a folder's partition column."""
+        files = {}
+        for partition in self.names(folder):
+            (name,) = self.names(f"{folder}/{partition}")
+            files[partition.partition("=")[2]] = f"{folder}/{partition}/{name}"
+        return files
+
     def is_empty_folder(self, path: str) -> bool:
         """True for a folder with nothing but hidden entries."""
         system, location = self._locate(path)

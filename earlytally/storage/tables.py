@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earlytally.functions.text import folder_name
+from earlytally.functions.text import folder_name, folder_of
 from earlytally.operators.joins import with_keys_in
 from earlytally.operators.ranking import first_per_key
 from earlytally.operators.small import literal_frame
 from earlytally.schemas import LONG, extend, schema_of
 from earlytally.storage.files import Files
+from earlytally.storage.public import require_private
 
 _MARKER = "_COMMITTED"
 # Parquet skips whole pages only, so a table for lookups has small ones.
@@ -43,6 +44,8 @@ class _Version(NamedTuple):
 class Table:
     """A table whose rows can be replaced or added to, all or nothing.
 
+    Most tables name voters, so none may lie in a published folder.
+
     With `stored_by`, each value of that text column gets a folder of its own. The column stays
     in the files, because folder names cannot tell empty text from null, nor on some file
     systems upper from lower case. With `sorted_by`, each folder's files hold consecutive ranges
@@ -58,6 +61,7 @@ class Table:
         stored_by: str | None = None,
         sorted_by: Sequence[str] = (),
     ):
+        require_private(spark, path)
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -81,8 +85,7 @@ class Table:
 
     def read_part(self, value: str | None) -> DataFrame:
         """The rows whose `stored_by` column holds `value`. No other folder is listed or read."""
-        (name,) = self.spark.range(1).select(folder_name(F.lit(value).cast("string"))).first()
-        return self._scan(self._folders(f"folder={name}"))
+        return self._scan(self._folders(f"folder={folder_of(self.spark, value)}"))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Makes `rows` the whole content of the table."""

@@ -14,6 +14,7 @@ from earlytally.dashboard.tables import search_counties, select_county
 from earlytally.definitions import definition
 from earlytally.plans.elections import NoElectionError
 from earlytally.reports.precincts import COUNTS
+from earlytally.storage.archive import Archive
 from tests import worked_example as example
 from tests.compare import assert_matches_definition, assert_same_rows, query
 from tests.made_up import write_tables
@@ -86,10 +87,15 @@ def test_metadata_comes_last_and_a_rerun_completes_the_set(spark, example_dir, o
     assert not list(tmp_path.glob("_staging*"))
 
 
-def test_voter_lists_cannot_be_written_into_the_published_folder(spark, example_dir, tmp_path):
-    refresh_all(spark, example_dir, out_dir=tmp_path)
+@pytest.mark.parametrize(
+    ("publish", "folder"), [(refresh_all, ""), (publish_pinned_tables, "site")]
+)
+def test_voter_lists_cannot_be_written_into_a_published_folder(
+    spark, example_dir, tmp_path, publish, folder
+):
+    publish(spark, example_dir, out_dir=tmp_path)
     with pytest.raises(ValueError, match="inside the public dashboard"):
-        outstanding_voter_list(spark, example_dir, out_dir=tmp_path / "work" / "lists")
+        outstanding_voter_list(spark, example_dir, out_dir=tmp_path / folder / "work" / "lists")
 
 
 def test_tables_come_total_first_and_in_name_order(spark, example_dir):
@@ -130,16 +136,30 @@ def test_archive_is_completed_and_rerun_by_election(spark, odd_dir, empty_dir, t
         return {row.ElectionName for row in archive.collect()}
 
     assert elections(backfill(spark, odd_dir, out_dir=tmp_path, election="Spring")) == {"Spring"}
-    with stopped_at("_COMMITTED"):
+    with stopped_at("/Winter-"):
         backfill(spark, odd_dir, out_dir=tmp_path, only_missing=True)
     before = file_times(tmp_path)
     complete = backfill(spark, odd_dir, out_dir=tmp_path, only_missing=True)
     assert_matches_definition(complete, backfill.__name__, odd_dir)
+    archived = elections(complete)
 
+    assert before.items() <= file_times(tmp_path).items()
     added = [path for path in file_times(tmp_path) if path not in before and path.suffix == ".json"]
     records = [json.loads(line) for path in added for line in path.read_bytes().splitlines()]
-    assert {record["ElectionName"] for record in records} == elections(complete) - {"Spring"}
+    assert {record["ElectionName"] for record in records} == {"Winter"}
     assert all(list(record) == complete.columns for record in records)
 
+    others = {p: time for p, time in file_times(tmp_path).items() if "/Spring-" not in str(p)}
+    backfill(spark, odd_dir, out_dir=tmp_path, election="Spring")
+    plain = spark.read.schema(complete.schema).json(str(tmp_path), recursiveFileLookup=True)
+    assert_matches_definition(plain, backfill.__name__, odd_dir)
+    assert others.items() <= file_times(tmp_path).items()
+
+    with pytest.raises(NoElectionError):
+        backfill(spark, odd_dir, out_dir=tmp_path, election="Sprung")
+    assert len(list(tmp_path.iterdir())) == len(archived)
+    winter = Archive(spark, str(tmp_path), complete.drop("ElectionName").schema).read("Winter")
+    assert (elections(winter), len(winter.inputFiles())) == ({"Winter"}, 1)
+
     emptied = backfill(spark, empty_dir, out_dir=tmp_path, election="Spring")
-    assert elections(emptied) == elections(complete) - {"Spring"}
+    assert elections(emptied) == archived - {"Spring"}
