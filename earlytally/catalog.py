@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from earlytally.analysis.cures import ballot_cure_cases
 from earlytally.analysis.habits import (
     channel_switching,
     early_voter_cohorts,
@@ -22,6 +23,7 @@ from earlytally.analysis.sketches import (
     approx_score_quantiles,
 )
 from earlytally.analysis.turnout import ongoing_return_rates, precinct_turnout
+from earlytally.audits.anomalies import precinct_return_anomalies
 from earlytally.audits.geography import (
     geography_mismatch_flows,
     locality_name_suggestions,
@@ -33,6 +35,8 @@ from earlytally.audits.records import audit_sample, multiple_return_audit, recor
 from earlytally.audits.repairs import repaired_precinct_report
 from earlytally.dashboard.archive import backfill_daily_reports, backfill_precinct_reports
 from earlytally.dashboard.database import refresh_from_database
+from earlytally.dashboard.editions import publish_election_dashboards, publish_under_rules
+from earlytally.dashboard.maintained import refresh_from_maintained_list
 from earlytally.dashboard.pages import publish_pinned_tables
 from earlytally.dashboard.refresh import refresh_all
 from earlytally.dashboard.tables import search_counties, search_precincts, select_county
@@ -46,6 +50,7 @@ from earlytally.history.ballot_log import (
     county_report_as_known,
     outstanding_backlog,
 )
+from earlytally.history.drift import reconcile_log_with_snapshots
 from earlytally.history.durations import (
     entry_lag_by_locality,
     mail_return_curve,
@@ -59,6 +64,7 @@ from earlytally.history.snapshots import (
 from earlytally.history.voter_log import party_at_return_time, voter_update_impact
 from earlytally.loading.ballot_list import merge_ballot_changes, replace_elections_from_snapshot
 from earlytally.loading.exports import load_ballot_export
+from earlytally.loading.gate import gate_snapshots
 from earlytally.loading.stored_report import incremental_precinct_refresh
 from earlytally.loading.validation import validate_inputs
 from earlytally.loading.voter_file import upsert_voter_file, voter_master
@@ -103,6 +109,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "dashboard": (
         refresh_all,
         refresh_from_database,
+        refresh_from_maintained_list,
+        publish_election_dashboards,
+        publish_under_rules,
         backfill_precinct_reports,
         backfill_daily_reports,
         returned_vs_out,
@@ -121,6 +130,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         merge_ballot_changes,
         upsert_voter_file,
         incremental_precinct_refresh,
+        gate_snapshots,
     ),
     "streaming": (
         refresh_on_snapshot,
@@ -137,6 +147,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         precinct_turnout,
         ongoing_return_rates,
         outstanding_voter_list,
+        ballot_cure_cases,
         pace_vs_previous_election,
         return_milestones,
         voter_history,
@@ -163,6 +174,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         locality_name_suggestions,
         precinct_crosswalk,
         reporting_gaps,
+        precinct_return_anomalies,
         audit_sample,
         repaired_precinct_report,
     ),
@@ -170,6 +182,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         snapshot_voter_diff,
         snapshot_county_trend,
         daily_restatements,
+        reconcile_log_with_snapshots,
         ballot_status_history,
         county_report_as_known,
         outstanding_backlog,

@@ -31,6 +31,8 @@ def folder_name(text: Column | str) -> Column:
     The digest keeps apart names that differ only in case, punctuation or a long tail.
     """
     label = F.translate(F.substring(F.url_encode(text), 1, 48), "+%*.", "-___")
+    # Spark passes over folders whose name starts with an underscore.
+    label = F.ltrim(label, F.lit("_"))
     digest = F.substring(F.sha2(text, 256), 1, 16)
     return F.coalesce(F.concat(label, F.lit("-"), digest), F.lit("none"))
 

@@ -36,7 +36,12 @@ def upsert_voter_file(
     with the `last_update_id` that decided each row.
     """
     voters, updates = read_tables(spark, data_dir, "voters", "voter_updates")
-    out_dir = output_folder(spark, out_dir, "voter-file")
+    return merge_voter_updates(voters, updates, output_folder(spark, out_dir, "voter-file"))
+
+
+def merge_voter_updates(voters: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
+    """The voter file in `out_dir` after these updates. `voters` is read on first use only."""
+    spark = voters.sparkSession
     stored = open_voter_file(voters, f"{out_dir}/voters")
     stored.append(newer_updates(stored, updates))
 
