@@ -5,4 +5,4 @@ returns a DataFrame; `earlytally.catalog` lists them. Jobs are thin: the work is
 functions from DataFrames to DataFrames, which accept inputs from any source.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
