@@ -24,11 +24,12 @@ from earlytally.llm import arrays
 from earlytally.llm.corpus import distinct_texts, document_key, read_corpus_table
 from earlytally.llm.deep_shallow import common_prefix, sort_suffixes
 from earlytally.llm.spans import SPAN_LIST, SPANS_DDL, between, merge_spans
+from earlytally.operators.skew import splittable
 from earlytally.scratch import stage
 
-# `lead` is the number of bytes of a segment that come before its anchor.
-_ANCHORS = "key binary, anchor long, start int, lead int, length int"
-_SEGMENTS = "key binary, anchor long, start int, lead int, segment binary"
+# A segment has `lead` bytes before its anchor, and copies of it go on for `trail` bytes after it.
+_ANCHORS = "key binary, anchor long, start int, lead int, trail int, length int"
+_SEGMENTS = "key binary, anchor long, start int, lead int, trail int, segment binary"
 _REPEATS = "key binary, start long, end long"
 _RESULT = f"doc_id long, n_bytes long, removed {SPANS_DDL}, kept binary"
 
@@ -66,7 +67,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, bucket_rows: int =
     texts = distinct_texts(docs).withColumn("key", document_key())
     anchors = stage(texts.mapInArrow(partial(_find_anchors, length, anchor_length), _ANCHORS))
     buckets = anchors.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = anchors.join(buckets, "anchor")
+    shared = anchors.join(splittable(buckets), "anchor")
     fits_a_task = F.col("rows") <= bucket_rows
 
     repeats = (
@@ -97,15 +98,36 @@ def _find_anchors(
         document = np.searchsorted(offsets, anchor_at, side="right") - 1
         starts = np.maximum(starts, offsets[document])
         ends = np.minimum(ends, offsets[document + 1])
+        needed, trails = _fold_periodic(data, document, hashes, starts, ends)
         yield pa.record_batch(
             {
                 "key": batch["key"].take(document),
                 "anchor": hashes.view(np.int64),
                 "start": (starts - offsets[document]).astype(np.int32),
                 "lead": (anchor_at - starts).astype(np.int32),
+                "trail": trails.astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
             }
-        ).filter(ends - starts >= length)
+        ).filter(needed & (ends - starts >= length))
+
+
+def _fold_periodic(
+    data: np.ndarray, document: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments are needed, and their trails.
+
+    Periodic text gives the same segment once per period. The first two of such a run show that
+    it repeats, and the second stands for the rest.
+    """
+    suspects = np.flatnonzero((hashes[1:] == hashes[:-1]) & (document[1:] == document[:-1])) + 1
+    text, is_copy = data.tobytes(), np.zeros(len(starts), dtype=bool)
+    is_copy[suspects] = [
+        text[starts[at] : ends[at]] == text[starts[at - 1] : ends[at - 1]] for at in suspects
+    ]
+    edges = np.append(np.flatnonzero(~is_copy), len(starts))
+    run = arrays.owners(edges)
+    place = np.arange(len(starts)) - edges[run]
+    return place < 2, np.where(place == 1, ends[edges[run + 1] - 1] - ends, 0)
 
 
 def _anchor_runs(data: np.ndarray, begin: int, length: int, anchor_length: int) -> tuple:
@@ -126,7 +148,7 @@ def _anchor_runs(data: np.ndarray, begin: int, length: int, anchor_length: int)
 def _segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Fetches the bytes of these anchors' segments. Every use reads the same shuffle of texts."""
     wanted = anchors.groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "start", "lead", "length")).alias("wanted")
+        F.collect_list(F.struct("anchor", "start", "lead", "trail", "length")).alias("wanted")
     )
     return texts.join(wanted, "key").mapInArrow(_cut_segments, _SEGMENTS)
 
@@ -142,7 +164,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(part["row"]),
-                    **{name: part[name] for name in ("anchor", "start", "lead")},
+                    **{name: part[name] for name in ("anchor", "start", "lead", "trail")},
                     "segment": pa.array(segments, pa.binary()),
                 }
             )
@@ -176,9 +198,9 @@ def _sort_buckets(
             least[repeated & (most < 0)] = lead
             most[repeated] = lead
         anchor_at = batch["start"].to_numpy().astype(np.int64) + batch["lead"].to_numpy()
-        yield pa.record_batch(
-            {"key": batch["key"], "start": anchor_at - most, "end": anchor_at - least + length}
-        ).filter(most >= 0)
+        ends = anchor_at - least + length + batch["trail"].to_numpy()
+        covered = pa.record_batch({"key": batch["key"], "start": anchor_at - most, "end": ends})
+        yield covered.filter(most >= 0)
 
 
 def _suffix_array(suffixes: list[bytes], buckets: Iterable[list[int]]) -> tuple:
@@ -210,15 +232,15 @@ def _split_buckets(segments: DataFrame, length: int) -> DataFrame:
     )
     repeated = windows.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1")
     covered = (
-        windows.join(repeated, "window")
+        windows.join(splittable(repeated), "window")
         .groupBy("kind")
         .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     )
     start = F.col("start").cast("long")
     return (
-        segments.select("key", "start", kind)
-        .join(covered, "kind")
-        .select("key", start + F.col("first"), start + F.col("last") + length)
+        segments.select("key", "start", "trail", kind)
+        .join(splittable(covered), "kind")
+        .select("key", start + F.col("first"), start + F.col("last") + length + F.col("trail"))
         .toDF("key", "start", "end")
     )
 

@@ -14,6 +14,7 @@ from earlytally.llm.deep_shallow import common_prefix, sort_suffixes
 from earlytally.llm.suffix_dedup import remove_repeated_bytes, suffix_array_dedup
 from tests.llm.rows import documents, prose
 
+PERIODS = (56, 57, 58, 61, 200, 9000)
 few_bytes = st.lists(st.sampled_from([0, 97, 255]), max_size=60).map(bytes)
 
 
@@ -70,6 +71,7 @@ def test_odd_rows_equal_brute_force(spark, length, bucket_rows):
     rows += [(n, f"{n}{prose(n // 2, 99)[: 399 + n // 2 - 50]}{n % 2}") for n in range(100, 106)]
     rows += [(70, None), (71, ""), (None, passage), (72, "=" * 400), (73, "-" * 401)]
     rows += [(80, prose(80, 90))] * 2 + [(80, "same id"), (81, prose(81, 12_000) + prose(81, 70))]
+    rows += [(90 + i, prose(i, 20) + "ab cde " * n + prose(-i, 80)) for i, n in enumerate(PERIODS)]
     result = cleaned(spark, rows, length=length, bucket_rows=bucket_rows)
     assert result == Counter(brute_force(rows, length))
 
