@@ -105,7 +105,8 @@ def test_no_documents(spark):
 
 
 def test_job_equals_the_plain_patterns(spark, medium_dir):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    texts = dict(docs.select("doc_id", "text").collect())
     found = personal_data(spark, medium_dir).collect()
     assert len(found) == len(texts)
     for row in found:

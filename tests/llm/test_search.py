@@ -34,7 +34,8 @@ def test_odd_rows_equal_brute_force(spark, k, options):
     rows = [(i, [chance.uniform(-1, 1) for _ in range(6)]) for i in range(-10, 80)]
     rows += [(i, [0.9] * 6) for i in range(160, 100, -1)]
     rows += [(200, []), (205, [0.0] * 6), (210, [1.0]), (211, [0.5] * 9)] + rows[:3]
-    unusable = [(300, None), (305, [None, 9.0]), (310, [math.nan]), (315, [math.inf]), (None, [9.0])]
+    unusable = [(300, None), (305, [None, 9.0]), (None, [9.0])]
+    unusable += [(310, [math.nan]), (315, [math.inf])]
     assert searched(spark, rows + unusable, k, **options) == sorted(brute_force(rows, k))
 
 

@@ -38,8 +38,8 @@ def clouds(seed: int, size: int) -> list[int]:
     """Distinct fingerprints that lie a few bits from one of three centres."""
     chance = random.Random(seed)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
-    flips = (sum(1 << b for b in chance.sample(range(64), chance.randrange(7))) for _ in range(size))
-    return list({chance.choice(centres) ^ flipped for flipped in flips})
+    flips = (chance.sample(range(64), chance.randrange(7)) for _ in range(size))
+    return list({chance.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips})
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7])
