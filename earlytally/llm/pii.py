@@ -229,7 +229,7 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 
 def _patterns() -> Column:
-    """Hashes of the two words before a match, of the word on each side, and of the two after."""
+    """Hashes of one and of two words before a match, of one on each side, and of two after."""
 
     def words(context: Column) -> Column:
         plain = F.regexp_replace(F.lower(context), "[0-9]+", "0")
@@ -241,6 +241,7 @@ def _patterns() -> Column:
         F.try_element_at(before if place < 0 else after, F.lit(place)) for place in (-2, -1, 1, 2)
     )
     patterns = F.array(
+        F.concat(left, F.lit(" _")),
         F.concat(far_left, F.lit(" "), left, F.lit(" _")),
         F.concat(left, F.lit(" _ "), right),
         F.concat(F.lit("_ "), right, F.lit(" "), far_right),

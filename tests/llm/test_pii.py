@@ -75,6 +75,8 @@ def test_patterns_of_seeds_find_unseen_identifiers(spark):
     rows = [(i, f"{prose(i, 5)} reach me at u{i}@example.com {prose(-i, 5)}") for i in range(40)]
     rows += [(100 + i, f"the member number M-{1000 + i} is valid") for i in range(20)]
     rows += [(50, "Reach me at: KX-20931."), (51, "ask kx-20931 now"), (52, "model QZ-7741 is new")]
+    rows += [(60 + i, f"{prose(i, 3)} Tel: +49 30 555 01{i:02d}") for i in range(20)]
+    rows += [(53, "tel. 030/5550199")]
     assert [i for i, spans in spans_of(spark, rows).items() if i >= 100 and spans] == []
 
     seeds = spark.createDataFrame([(f"m-{1000 + i}",) for i in range(19)], "value string")
@@ -82,6 +84,7 @@ def test_patterns_of_seeds_find_unseen_identifiers(spark):
     assert found[50] == [("identifier", 13, 21)]
     assert found[51] == [("identifier", 4, 12)]
     assert found[52] == []
+    assert found[53] == [("identifier", 5, 16)]
     assert found[119] == [("identifier", 18, 24)]
 
 
