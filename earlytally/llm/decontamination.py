@@ -95,13 +95,17 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Seeds:
-    """A block of items, and their seeds sorted by hash, each with its item and its place there."""
+    """A block of items, and their seeds in order of hash.
+
+    Each has its item, and the most words that lie `before` it and that are `left` from it on.
+    """
 
     item_ids: list[int | None]
     words: arrays.Words
     hashes: np.ndarray
     items: np.ndarray
-    places: np.ndarray
+    before: np.ndarray
+    left: np.ndarray
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, block_bytes: int) -> DataFrame:
@@ -160,9 +164,13 @@ def _rare_seeds(
     medians = chance[np.lexsort((chance, items))][(edges[:-1] + edges[1:]) // 2]
     rare = chance <= np.maximum(np.repeat(medians, np.diff(edges)), rules.seed_chance)
     hashes = arrays.window_hashes(words.ids, rules.seed_words)[starts]
-    chosen = np.flatnonzero(rare)[np.argsort(hashes[rare])]
-    places = starts - words.offsets[items]
-    return _Seeds(item_ids, words, hashes[chosen], items[chosen], places[chosen])
+    chosen = np.flatnonzero(rare)[np.argsort(hashes[rare], kind="stable")]
+    # An item that says the same over and over must not multiply its hits.
+    repeats = arrays.run_edges(hashes[chosen], items[chosen])
+    first, last = chosen[repeats[:-1]], chosen[repeats[1:] - 1]
+    begins, ends = words.offsets[items[first]], words.offsets[items[first] + 1]
+    reach = (starts[last] - begins, ends - starts[first])
+    return _Seeds(item_ids, words, hashes[first], items[first], *reach)
 
 
 def _passages(seeds: _Seeds, words: arrays.Words, seed_words: int) -> Iterator[tuple]:
@@ -176,13 +184,11 @@ def _passages(seeds: _Seeds, words: arrays.Words, seed_words: int) -> Iterator[t
     counts = np.searchsorted(seeds.hashes, hashes, side="right") - first
     seed, hit = arrays.ranges(first, counts), np.repeat(starts, counts)
 
-    item, place = seeds.items[seed], seeds.places[seed]
-    document = np.searchsorted(words.offsets, hit, side="right") - 1
+    item, document = seeds.items[seed], np.searchsorted(words.offsets, hit, side="right") - 1
     # Each word of the item can pay for only so many added ones.
     stretch = 1 + MATCH // EDIT
-    rest = np.diff(seeds.words.offsets)[item] - place
-    lows = np.maximum(hit - stretch * place, words.offsets[document])
-    highs = np.minimum(hit + stretch * rest, words.offsets[document + 1])
+    lows = np.maximum(hit - stretch * seeds.before[seed], words.offsets[document])
+    highs = np.minimum(hit + stretch * seeds.left[seed], words.offsets[document + 1])
     order = np.lexsort((item, document))
     for begin, end in pairwise(arrays.run_edges(document[order], item[order]).tolist()):
         hits = order[begin:end]

@@ -67,6 +67,11 @@ def test_an_item_in_most_documents_is_still_found(spark):
     assert find_leaks(documents(spark, rows), benchmark(spark, ITEMS)).count() == 200
 
 
+def test_text_that_repeats_itself_is_aligned_once(spark):
+    docs = documents(spark, [(1, "start " + "ha " * 200_000)])
+    assert find_leaks(docs, benchmark(spark, [(7, "ha " * 300)])).collect() == [(1, 7, 1.0, 1, 301)]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, planted() * 2)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
