@@ -32,8 +32,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_split_files, "file string, header string, block binary")
 
 
-def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Writes the records that have a header into a new folder, as one WARC file per task.
+def write_warc(
+    records: DataFrame, folder: str, compression: str = "gzip", records_per_file: int = 20_000
+) -> None:
+    """Writes the records that have a header as WARC files into a new folder.
 
     The files get Spark's part names, and gzip covers a file as a whole and not record by record.
     """
@@ -41,7 +43,8 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> No
     record = F.concat(F.col("header").cast("binary"), F.lit(BLANK_LINE.encode()), block)
     # The cast and the text writer both pass bytes through unchanged.
     lines = records.where(F.isnotnull("header")).select(record.cast("string"))
-    lines.write.text(folder, compression=compression, lineSep=BLANK_LINE)
+    writer = lines.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression=compression, lineSep=BLANK_LINE)
 
 
 def parse_fields(header: str) -> list[tuple[str, str]]:
