@@ -220,7 +220,7 @@ class KeyedTable(Table):
         """Inserts or replaces one row per key."""
         super().append(rows, batch)
         if len(self._current()) > self.max_appends:
-            self.replace(self.read())
+            self._commit(self.read(), self._next_version(is_full=True, batch=self._last_batch()))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if len(self._current()) > 1:

@@ -86,6 +86,7 @@ def test_merges_agree_with_a_dictionary_across_compactions(spark, pairs, tmp_pat
         found = table.rows_for(pairs(("a", 0), (None, 0))).collect()
         assert_same_rows(found, [pair for pair in expected.items() if pair[0] in ("a", None)])
     assert len(table.superseded()) == 6
+    assert max(path.name for path in tmp_path.iterdir()) == "000007-full-batch4"
 
 
 def test_default_outputs_are_new_folders_in_the_shared_one(spark):
