@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,9 @@ _CHUNKS = "doc_id long, doc_tokens long, start long, length long, ids binary"
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 _SEPARATOR = "^"
-_PROBE = " It's  a\ttest,\r\n\nof 12 34 ... ! Wörds ́e\x0b語\x0c. "
+# Other letters may normalise into a letter and a mark, which would join the punctuation.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = " It's  A\ttest,\r\n\nOf 12 34 ... ! Wörds. \u0301e\x0b語,\x0c. Ending"
 
 
 def token_chunks(texts: DataFrame, tokenizer_file: str, end_id: int, most: int) -> DataFrame:
@@ -37,8 +40,8 @@ def token_chunks(texts: DataFrame, tokenizer_file: str, end_id: int, most: int)
 class Encoder:
     """A tokenizer that encodes each distinct word once, if that gives the same ids.
 
-    It does where the tokenizer drops white space, which a probe text shows. Any other tokenizer
-    gets the whole texts.
+    It does where the tokenizer drops white space, ignores case and parts punctuation from words,
+    which a probe text shows. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -48,18 +51,27 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._each([_SEPARATOR])[0]
-        self._by_word = np.array_equal(self._each([_PROBE])[0], self._each(_PROBE.split())[0])
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            tokens = self._tokenizer.get_vocab().items()
+            self._ends_word[[number for token, number in tokens if token.endswith(suffix)]] = True
         self._forget()
+        piecewise, _ = self._word_by_word(pa.array([_PROBE]))
+        self.by_word = np.array_equal(piecewise, self._each([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and the offset of each text in them."""
-        if not self._by_word:
-            ids, sizes = self._each(texts.to_pylist())
-            return ids, arrays.offsets_of(sizes)
+        if self.by_word:
+            return self._word_by_word(texts)
+        ids, sizes = self._each(texts.to_pylist())
+        return ids, arrays.offsets_of(sizes)
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = arrays.Words.spaced(texts)
-        entries = self._learn(words.vocabulary.cast(pa.string()))
-        known = arrays.Words(self._words, entries[words.ids], words.offsets)
-        return known.expand(self._ids, arrays.offsets_of(self._sizes))
+        parts = arrays.Words.spaced(_plainer(words.vocabulary.cast(pa.string())))
+        entries = self._learn(parts.vocabulary)
+        known = arrays.Words(self._words, entries[parts.ids], parts.offsets)
+        return words.expand(*known.expand(self._ids, arrays.offsets_of(self._sizes)))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
@@ -72,23 +84,34 @@ class Encoder:
         met_again = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         entries = np.full(len(vocabulary), -1)
         entries[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
-        new = vocabulary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        plain, others = (np.flatnonzero((entries < 0) & own) for own in (is_plain, ~is_plain))
         encoded = [
-            self._joined(new[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
-            for start in range(0, len(new), _WORDS_PER_CALL)
+            encode(list(words))
+            for encode, rows in ((self._plain_words, plain), (self._any_words, others))
+            for words in batched(vocabulary.take(rows).to_numpy(False), _WORDS_PER_CALL)
         ]
+        new = vocabulary.take(np.concatenate([plain, others]))
+        entries[np.concatenate([plain, others])] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
         self._sizes = np.concatenate([self._sizes, *(sizes for _, sizes in encoded)])
         return entries
 
-    def _joined(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_each`, at half the cost: one text, in which a separator token ends each word."""
+    def _plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_each` for words of letters alone, in one call: the tokens show where each ends."""
+        ids, _ = self._each([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._any_words(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_each`, in one call: a separator token follows each word."""
         ids, _ = self._each([f" {_SEPARATOR} ".join([*words, ""])])
         ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else ()
         if len(ends) != len(words):
-            return self._each(list(words))
+            return self._each(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +121,12 @@ class Encoder:
         return np.concatenate(ids), np.array([len(own) for own in ids])
 
 
+def _plainer(words: pa.Array) -> pa.Array:
+    """Writes "Word," as "word ,", so that the forms of a word are encoded but once."""
+    parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+    return pc.if_else(pc.match_substring_regex(words, _LATIN_WORD), parted, words)
+
+
 def _chunks(
     definition: str, end_id: int, most: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

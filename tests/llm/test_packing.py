@@ -48,7 +48,10 @@ def sequence_lengths(pieces) -> dict[int, int]:
 def test_remembering_words_changes_no_id(name):
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
     plain = Tokenizer.from_file(tokenizer_path(name))
-    for texts in ([""], ODD_TEXTS + [prose(1, 900)], [prose(2, 900)] + ODD_TEXTS):
+    assert encoder.by_word == (name == TOKENIZER_FILE)
+    alphabet = "aAsSÉéßΣİ語'.,^ \n\u00a0\u0301\u05bc\ufb31 7"
+    noise = "".join(random.Random(0).choices(alphabet, k=50_000))
+    for texts in ([""], ODD_TEXTS + [prose(1, 900)], [prose(2, 900).title(), noise] + ODD_TEXTS):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
@@ -102,7 +105,7 @@ def test_odd_rows_make_the_round_trip(spark):
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     plain = Tokenizer.from_file(tokenizer_path())
     assert restored == {
-        doc_id: plain.encode(text or "", add_special_tokens=False).ids + [1] for doc_id, text in rows
+        i: plain.encode(text or "", add_special_tokens=False).ids + [1] for i, text in rows
     }
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)
     assert sum(n != sequences[s].tier for s, n in sequence_lengths(pieces).items()) <= 1
