@@ -7,7 +7,7 @@ The number of edges never grows, and a chain of n nodes takes about log n passes
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from earlytally.operators.skew import HeavyKeys
+from earlytally.operators.skew import splittable
 from earlytally.scratch import materialize
 
 
@@ -24,28 +24,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         neighbours = links.selectExpr("stack(2, node, peer, peer, node) AS (node, peer)")
-        # A large-star step gives no node more smaller neighbours, so one probe serves both steps.
-        hubs = HeavyKeys.find(neighbours, ["node"])
         progress = Observation()
-        links = materialize(_small_star(_large_star(neighbours, hubs), hubs, progress))
+        links = materialize(_small_star(materialize(_large_star(neighbours)), progress))
         if not progress.get["moved"]:
             roots = links.selectExpr("peer AS node", "peer").distinct()
             return links.unionByName(roots).withColumnRenamed("peer", "root")
 
 
-def _large_star(neighbours: DataFrame, hubs: HeavyKeys) -> DataFrame:
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Adds each node's `smallest` peer. Unlike a window, this join can split a hub over tasks."""
+    smallest = links.groupBy("node").agg(F.min("peer").alias("smallest"))
+    return links.join(splittable(smallest), "node")
+
+
+def _large_star(neighbours: DataFrame) -> DataFrame:
     """Points every node's larger neighbours at the smallest node of its neighbourhood."""
     return (
-        hubs.with_aggregates(neighbours, smallest=F.min("peer"))
+        _with_smallest(neighbours)
         .where("peer > node")
         .selectExpr("peer AS node", "least(node, smallest) AS peer", "smallest < node AS moved")
     )
 
 
-def _small_star(links: DataFrame, hubs: HeavyKeys, progress: Observation) -> DataFrame:
+def _small_star(links: DataFrame, progress: Observation) -> DataFrame:
     """Points every node and its smaller neighbours at the smallest of them."""
     return (
-        hubs.with_aggregates(links, smallest=F.min("peer"))
+        _with_smallest(links)
         .selectExpr(
             "if(peer = smallest, node, peer) AS node",
             "smallest AS peer",
