@@ -5,6 +5,7 @@ they meet in a bucket of that part. A bucket that is too large for one task is c
 way, on the bits that it has not fixed yet. Buckets are compared by bit slicing.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -32,9 +33,9 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_rows: int = 512)
     bucket_rows = max(bucket_rows, 2**radius)
     crowded, masks, ready = fingerprints.withColumn("parent", F.lit(0).cast("long")), [0], []
     while masks:
-        cuts = [{"parent": mask, "mask": part} for mask in masks for part in _cut(mask, radius + 1)]
-        parts = fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(cuts))
-        members = crowded.join(F.broadcast(parts), "parent").selectExpr(
+        cuts = json.dumps({mask: _cut(mask, radius + 1) for mask in masks})
+        parts = F.from_json(F.lit(cuts), "map<string, array<long>>")[F.col("parent").cast("string")]
+        members = crowded.withColumn("mask", F.explode(parts)).selectExpr(
             "mask", "fingerprint & mask AS bits", "fingerprint"
         )
         sizes = members.groupBy("mask", "bits").count().where("count > 1")
