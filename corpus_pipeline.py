@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that the stage before has kept. All
-but the last return the columns of `documents`, and drop any others. Null text counts as empty and
-stays null, long texts are read whole, and no rows give no rows. The operators' docstrings say how
-they treat null ids, repeated rows and ties.
+but the last return the columns of `documents`, and drop any others. Null text counts as empty, nulls
+in any column are passed on, long texts are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +14,37 @@ from earlytally.scratch import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops what a model of the labels that are not held out scores as toxic."""
+    """Drops what a model of the labels that are not held out scores as toxic.
+
+    The text alone decides, so repeated rows stay or go together, and a null id changes nothing.
+    """
     labels = read_corpus_table(spark, data_dir, "labels").where(~toxicity.is_held_out())
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), toxicity.fit_toxicity(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one row of each group of near duplicates: that with the smallest id."""
+    """Keeps one row of each group of near duplicates: that with the smallest id.
+
+    A null id comes last, and content decides between equal ids. Repeated rows form a group, and so
+    do all texts without words.
+    """
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that hold a copy of a benchmark item."""
+    """Drops the documents that hold a copy of a benchmark item.
+
+    Each row is judged by its own text, whatever its id, so repeated rows stay or go together.
+    """
     items = read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), items)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces personal data by its kind, and moves `n_chars` by as much as the text changed."""
+    """Replaces personal data by its kind, and moves `n_chars` by as much as the text changed.
+
+    Every row stays, a repeated one too. Spans that overlap get one mask.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("unmasked_chars"))
     n_chars = F.col("n_chars") + F.length("text") - F.col("unmasked_chars")
     masked = pii.mask_personal_data(docs).withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
@@ -40,7 +52,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of the packed sequences, with their token ids."""
+    """The pieces of the packed sequences, with their token ids.
+
+    Repeated rows are packed once, and an empty text gives the end token alone.
+    """
     return packing.with_checksums(packing.pack_documents(docs))
 
 
