@@ -3,7 +3,7 @@
 After Rendle, "Factorization Machines" (ICDM 2010). Each feature has a weight and a short vector of
 factors, and each pair of present features adds the inner product of their vectors to the log odds.
 Penalties set most weights and vectors to exactly zero. That keeps the thousands of harmless words
-of a long text from adding up to a verdict.
+of a long text from adding up to a high score.
 """
 
 from dataclasses import dataclass

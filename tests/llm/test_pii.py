@@ -5,7 +5,7 @@ import random
 import re
 
 from earlytally.llm.bootstrap import Trust, expand_seeds
-from earlytally.llm.pii import find_personal_data, mask_personal_data, personal_data
+from earlytally.llm.pii import _mentions, find_personal_data, mask_personal_data, personal_data
 from tests.llm.rows import documents, prose
 
 
@@ -103,6 +103,13 @@ def test_masking_changes_the_spans_alone(spark):
     ]
 
 
+def test_tasks_run_no_python(spark, capsys):
+    docs = spark.range(3).selectExpr("id AS doc_id", "'a@b.cd' AS text")
+    for frame in (_mentions(docs), find_personal_data(docs), mask_personal_data(docs)):
+        frame.explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
 def test_no_documents(spark):
     assert spans_of(spark, []) == {}
 

@@ -8,6 +8,7 @@ import pytest
 from earlytally.llm.substring_dedup import level_lengths, remove_repeated_windows, substring_dedup
 from tests.llm.compare import assert_matches_sql
 from tests.llm.rows import documents, prose
+from tests.settings import settings
 
 
 def brute_force(rows, window):
@@ -65,6 +66,14 @@ def test_odd_rows_equal_brute_force(spark, window, first_length):
     assert cleaned(spark, rows, **options) == brute_force(rows, window)
 
 
+def test_levels_agree_when_the_shards_are_computed_anew(spark):
+    """As after a lost executor: each level gets its rows by another shuffle, in another order."""
+    rows = [(i, f"{prose(i, 7)} {prose(i % 5, 30)}") for i in range(60)]
+    with settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        result = remove_repeated_windows(documents(spark, rows).repartition(7)).drop("removed")
+        assert Counter(map(tuple, result.collect())) == brute_force(rows, 20)
+
+
 def test_nothing_goes_when_no_candidate_survives(spark):
     rows = [(i, prose(i, 60)) for i in range(8)]
     assert cleaned(spark, rows) == Counter((i, 60, 0, text) for i, text in rows)
