@@ -111,15 +111,20 @@ def fit_toxicity(
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
-    known = (
+    known = materialize(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts_of(docs).select("doc_id").distinct(), "doc_id")
     )
+    sizes = dict(known.groupBy("toxic").count().collect())
+    # Thinned first, so that the task which applies the limit gets little more than that many rows.
+    draw = F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
+        known.where((F.col("toxic") == label) & (draw * sizes.get(label, 0) < 2 * rows_per_class))
+        .orderBy(draw, "doc_id")
+        .limit(rows_per_class)
         for label in (0, 1)
     )
     chosen = texts_of(docs).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
@@ -138,20 +143,26 @@ def _screen_terms(examples: DataFrame, clean: int, toxic: int, features: int) ->
         (clean - texts + in_toxic, without * (1 - share)),
     ]
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in cells)
-    counts = (
+    counts = materialize(
         examples.mapInArrow(_count_terms, "term long, texts long, in_toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("in_toxic").alias("in_toxic"))
         .withColumn("evidence", evidence)
     )
-    telling, common = (
-        counts.orderBy(F.desc(by), "term").limit(features // 2) for by in ("evidence", "texts")
-    )
-    chosen = telling.unionByName(common).toArrow()
+    chosen = pa.concat_tables(_highest(counts, by, features // 2) for by in ("evidence", "texts"))
     terms, rows = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
     return terms, chosen["evidence"].to_numpy()[rows]
 
 
+def _highest(counts: DataFrame, merit: str, wanted: int) -> pa.Table:
+    """The terms of highest merit. A coarse histogram rules out most, so that few are sorted."""
+    band, lowest, above = F.floor(F.log1p(merit) * 8), -1, 0
+    for lowest, terms in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (above := above + terms) >= wanted:
+            break
+    return counts.where(band >= lowest).orderBy(F.desc(merit), "term").limit(wanted).toArrow()
+
+
 def _terms(vocabulary: pa.Array) -> np.ndarray:
     """A row of term hashes per word: the whole word, told apart from a stem, and its stems."""
     stems = [pc.utf8_slice_codeunits(vocabulary, 0, n).dictionary_encode() for n in STEM_LETTERS]
