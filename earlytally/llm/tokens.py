@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNKS = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
-# Distinct words that a task remembers. It starts afresh beyond them.
+# Distinct words that a worker remembers. It starts afresh beyond them.
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 _SEPARATOR = "^"
@@ -34,7 +35,8 @@ def token_chunks(texts: DataFrame, tokenizer_file: str, end_id: int, most: int)
     little-endian unsigned 32-bit numbers. The file is read here; executors do not need it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return texts.mapInArrow(partial(_chunks, definition, end_id, most), _CHUNKS)
+    per_worker = texts.sparkSession.sparkContext.broadcast({"definition": definition})
+    return texts.mapInArrow(partial(_chunks, per_worker, end_id, most), _CHUNKS)
 
 
 class Encoder:
@@ -128,11 +130,13 @@ def _plainer(words: pa.Array) -> pa.Array:
 
 
 def _chunks(
-    definition: str, end_id: int, most: int, batches: Iterable[pa.RecordBatch]
+    per_worker: Broadcast, end_id: int, most: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    # A worker keeps its copy of a broadcast value, so its next task finds the words it has learned.
+    if "encoder" not in per_worker.value:
+        per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
+    encoder = per_worker.value["encoder"]
     for batch in arrays.small_batches(batches):
-        encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         chunk_counts = -(-doc_tokens // most)
