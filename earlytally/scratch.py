@@ -56,5 +56,5 @@ def stage(rows: DataFrame, parent: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     parent = parent or Files(spark).session_folder(shared_folder(spark))
     folder = f"{parent}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
