@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from earlytally.llm import arrays
 from earlytally.operators.skew import splittable
+from earlytally.scratch import materialize
 
 # Below the unigrams lies an even distribution over this many characters.
 ALPHABET = 1 << 16
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _SPACE = ord(" ")
 _TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 
@@ -123,7 +124,7 @@ def estimate(counts: DataFrame, order: int, most_entries: int) -> CharacterModel
         .groupBy("lang", F.substr("gram", F.lit(2)).alias("gram"))
         .agg(F.count("*").alias("weight"))
     )
-    grams = longest.unionByName(shorter).selectExpr(
+    grams = materialize(longest.unionByName(shorter)).selectExpr(
         "*", "length(gram) AS length", "left(gram, length(gram) - 1) AS context"
     )
     once, twice = (F.count_if(F.col("weight") == times) + 1 for times in (1, 2))
