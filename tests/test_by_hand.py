@@ -263,6 +263,13 @@ def test_repaired_ballot_joins_the_row_of_its_county_and_precinct(run):
     ]
 
 
+def test_reporting_gaps(run):
+    ballots = [ballot(f"a{day}", day=day) for day in range(6, 12)]
+    ballots += [ballot(f"b{n}", day=day, office="B") for n, day in enumerate([6, 10, 10])]
+    gaps = run("reporting_gaps", {"today": date(2026, 3, 13)}, ballots=ballots)
+    assert_same_rows(gaps, [("B", date(2026, 3, 7), date(2026, 3, 9), 3, 1.0, 2)])
+
+
 SNAPSHOTS = {
     "ballot_snapshots": [
         (1, *ballot("v01", day=8)),

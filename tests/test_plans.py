@@ -66,6 +66,10 @@ def test_voter_history_joins_the_calendar_in_place_and_sorts_no_ballots(spark, s
     assert set(re.findall(r"Sort\w* ?[\[(](\w+)", history)) == {"election_day"}
 
 
+def test_election_pairs_are_not_made_in_one_task(plan):
+    assert not re.search("Window|SinglePartition", plan("approx_election_overlap"))
+
+
 def test_sample_and_its_weights_share_one_pass_over_the_ballots(plan):
     assert plan("audit_sample").count("FileScan") == 1
 
