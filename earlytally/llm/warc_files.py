@@ -1,35 +1,61 @@
-"""WARC files (ISO 28500) as a frame with one row per record: its `header` text and its `block`."""
+"""WARC files (ISO 28500) as a frame with one row per record: its `header` text and its `block`.
+
+Several tasks share a large file. A block may hold anything, even another archive, so a task that
+starts in the middle can only guess where a record begins. Each guesses, and reports where its
+records end. Following these reports from the start of the file then gives the true ranges.
+"""
 
 import gzip
 import io
-import re
-import zlib
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from contextlib import contextmanager
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from earlytally.llm.arrays import batches_of
+from earlytally.llm.warc_scan import Record, Scanner
+from earlytally.storage.files import Files
 
 VERSION = "WARC/1.1"
 BLANK_LINE = "\r\n\r\n"
 
 _RECORDS = pa.schema({"file": pa.string(), "header": pa.string(), "block": pa.binary()})
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,10})\s*$", re.I | re.M)
-_GZIP_MAGIC = b"\x1f\x8b"
+_RANGES = pa.schema({"path": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
+# Hadoop's names of the file systems in which a task can seek, and Arrow's names for them.
+_SEEKABLE = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+_READ_AHEAD = 4 << 20
+# A gzip member ends in the highest byte of its content's size, which is zero up to this size.
+_MEMBER_BYTES = 2**24 - 1
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int = 128 << 20) -> DataFrame:
     """`file`, `header` and `block` of every record in the plain or gzipped files under `path`.
 
-    A task holds one whole file, so give it memory for that. Damage does not fail the job: a record
-    that is cut short keeps the bytes that are there, and a stretch that is no record gives one row
-    with a null header and block, after which reading resumes at the next record.
+    A file of over `split_bytes` is streamed in ranges of about that size, which changes no row.
+    Arrow opens it in the tasks, with the executors' own credentials. On other file systems than
+    local, HDFS, S3 and GCS, Spark hands every file to one task whole.
+
+    Damage does not fail the job: a plain record that is cut short keeps the bytes that are there,
+    and a stretch that is no record or does not inflate gives one row with a null header and block,
+    after which reading resumes at the next record.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "file string, header string, block binary")
+    if split_bytes < 1:
+        raise ValueError("a split must hold at least one byte")
+    files = spark.read.format("binaryFile").load(path)
+    large = files.where(F.col("length") > split_bytes).select("path", "length")
+    size, example = large.agg(F.sum("length"), F.min("path")).first()
+    if size is None or example.partition(":")[0] not in _SEEKABLE:
+        return _whole_files(files)
+    ranges = _record_ranges(large, split_bytes, tasks=size // split_bytes)
+    streamed = ranges.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
+    return _whole_files(files.where(F.col("length") <= split_bytes)).unionByName(streamed)
 
 
 def write_warc(
@@ -37,14 +63,24 @@ def write_warc(
 ) -> None:
     """Writes the records that have a header as WARC files into a new folder.
 
-    The files get Spark's part names, and gzip covers a file as a whole and not record by record.
+    `compression` is "gzip" or "none". Each record is gzipped on its own, as the standard
+    recommends, so that a reader can begin at any of them.
     """
-    block = F.coalesce("block", F.lit(b""))
-    record = F.concat(F.col("header").cast("binary"), F.lit(BLANK_LINE.encode()), block)
+    if compression not in _SUFFIXES:
+        raise ValueError(f"compression must be one of {', '.join(_SUFFIXES)}")
+    blank = F.lit(BLANK_LINE.encode())
+    record = F.concat(F.col("header").cast("binary"), blank, F.coalesce("block", F.lit(b"")))
+    ending = BLANK_LINE
+    if compression == "gzip":
+        record, ending = _gzipped_but_last_zero(F.concat(record, blank)), "\0"
     # The cast and the text writer both pass bytes through unchanged.
     lines = records.where(F.isnotnull("header")).select(record.cast("string"))
     writer = lines.write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression=compression, lineSep=BLANK_LINE)
+    writer.text(folder, compression="none", lineSep=ending)
+    files = Files(records.sparkSession)
+    for name in files.names(folder):
+        stem = name.removesuffix(".txt")
+        files.move(f"{folder}/{name}", f"{folder}/{stem}{_SUFFIXES[compression]}")
 
 
 def parse_fields(header: str) -> list[tuple[str, str]]:
@@ -64,31 +100,81 @@ def by_name(fields: list[tuple[str, str]]) -> dict[str, str]:
     return {name.lower(): value for name, value in reversed(fields)}
 
 
-def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gzipped_but_last_zero(data: Column) -> Column:
+    """Gzip members less their last byte, which the text writer adds as its line ending."""
+
+    def members(content: bytes) -> bytes:
+        starts = range(0, len(content), _MEMBER_BYTES)
+        return b"".join(gzip.compress(content[s : s + _MEMBER_BYTES], 6, mtime=0) for s in starts)
+
+    @F.arrow_udf("binary")
+    def compress(values: pa.Array) -> pa.Array:
+        return pa.array([members(value.as_py() or b"")[:-1] for value in values], pa.binary())
+
+    return compress(data)
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    return files.select("path", "content").mapInArrow(_read_contents, from_arrow_schema(_RECORDS))
+
+
+def _record_ranges(files: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
+    """Byte ranges that cover each file and hold whole records."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
+    return (
+        files.select("path", F.explode(starts).alias("start"))
+        .repartition(tasks, "path", "start")
+        .mapInArrow(partial(_guess_ranges, split_bytes), from_arrow_schema(_RANGES))
+        .groupBy("path")
+        .applyInArrow(lambda guesses: _follow(split_bytes, guesses), from_arrow_schema(_RANGES))
+        .repartition(tasks)
+    )
+
+
+def _guess_ranges(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, start in _rows(batches):
+        limit = start + split_bytes
+        with _opened(path) as scanner:
+            entry = scanner.likely_entry(start, limit) if start else 0
+            if entry is not None:
+                yield pa.record_batch([[path], [entry], [scanner.skip(entry, limit)]], _RANGES)
+
+
+def _follow(split_bytes: int, guesses: pa.Table) -> pa.Table:
+    """One file's true ranges. Only a split whose guess was wrong is read again."""
+    path, cuts = guesses["path"][0].as_py(), [0]
+    ends = dict(zip(guesses["start"].to_pylist(), guesses["end"].to_pylist(), strict=True))
+    with _opened(path) as scanner:
+        while (start := cuts[-1]) < scanner.size:
+            limit = (start // split_bytes + 1) * split_bytes
+            cuts.append(ends.get(start) or scanner.skip(start, limit))
+    return pa.table([[path] * (len(cuts) - 1), cuts[:-1], cuts[1:]], _RANGES)
+
+
+def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, start, end in _rows(batches):
+        with _opened(path) as scanner:
+            yield from _record_batches(path, scanner.records(start, end))
+
+
+def _read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            if stream.peek(2).startswith(_GZIP_MAGIC):
-                stream = gzip.GzipFile(fileobj=stream)
-            yield from batches_of(((path, *record) for record in _records(stream)), _RECORDS)
-
-
-def _records(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None]]:
-    in_damage = False
-    try:
-        while line := stream.readline():
-            if line.isspace():
-                continue
-            length = None
-            if line.startswith(b"WARC/"):
-                lines = [line]
-                while (line := stream.readline()).strip():
-                    lines.append(line)
-                length = _CONTENT_LENGTH.search(header := b"".join(lines))
-            if length:
-                yield header.rstrip(b"\r\n").decode(errors="replace"), stream.read(int(length[1]))
-            elif not in_damage:
-                yield None, None
-            in_damage = not length
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield None, None
+            scanner = Scanner(io.BufferedReader(pa.BufferReader(content.as_buffer()), _READ_AHEAD))
+            yield from _record_batches(path, scanner.records(0, scanner.size))
+
+
+def _record_batches(path: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
+    return batches_of(((path, *record) for record in records), _RECORDS)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[Scanner]:
+    scheme, _, rest = path.partition(":")
+    system, location = FileSystem.from_uri(f"{_SEEKABLE[scheme]}:{quote(rest, safe='/:@')}")
+    with system.open_input_file(location) as source:
+        yield Scanner(io.BufferedReader(source, _READ_AHEAD))

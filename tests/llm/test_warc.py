@@ -2,8 +2,12 @@
 
 import gzip
 import json
+import random
+import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from earlytally.llm.warc_derivatives import convert_archive, derive_records, digest
 from earlytally.llm.warc_files import by_name, parse_fields, read_warc, write_warc
@@ -35,6 +39,10 @@ def records(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "header string, block binary"))
 
 
+def counted(found) -> Counter:
+    return Counter((row.header, row.block) for row in found.collect())
+
+
 def test_text_of_html():
     assert read_html(PAGE.decode()) == ("One two!", "T & t", ("/x?a>b",))
     assert read_html("a<br>b<!-- <p> --> 1 < 2<td>c</td><P>&lt;d&gt;<i").text == "a\nb 1 < 2 c\n<d>"
@@ -64,6 +72,48 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert sorted(row.source_intact for row in derived.collect()) == [False, True, True]
 
 
+def test_reading_resumes_after_a_broken_gzip_member(spark, tmp_path):
+    rows = [response(number, PAGE) for number in (1, 2, 3)]
+    one, two, three = (gzip.compress(serialized(row)) for row in rows)
+    (tmp_path / "a.warc.gz").write_bytes(one + two[:-8] + bytes(8) + three)
+    (tmp_path / "empty.warc").write_bytes(b"")
+    assert counted(read_warc(spark, str(tmp_path))) == Counter([rows[0], (None, None), rows[2]])
+
+
+PACKINGS = {
+    "plain": b"".join,
+    "by record": lambda parts: b"".join(gzip.compress(part, 0) for part in parts),
+    "as a whole": lambda parts: gzip.compress(b"".join(parts), 0),
+}
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_tasks_share_a_large_file_and_are_not_misled_by_inner_archives(spark, tmp_path, packing):
+    chance = random.Random(0)
+    inner = [serialized(response(0, chance.randbytes(200))) for _ in range(40)]
+    payloads = [chance.randbytes(chance.randrange(1500)) for _ in range(60)]
+    payloads[10], payloads[40] = (PACKINGS[name](inner) for name in ("plain", "by record"))
+    rows = [response(number, payload) for number, payload in enumerate(payloads, start=1)]
+    parts = [serialized(row) for row in rows]
+    (tmp_path / "100% large").write_bytes(PACKINGS[packing]([*parts[:25], b"junk\n", *parts[25:]]))
+    (tmp_path / "small").write_bytes(parts[0])
+
+    found = read_warc(spark, str(tmp_path), split_bytes=7000)
+    assert counted(found) == Counter([*rows, rows[0], (None, None)])
+    if packing != "as a whole":
+        per_task = found.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < len(rows) / 3
+
+
+def test_each_written_record_opens_a_gzip_member(spark, tmp_path):
+    rows = [response(1, PAGE), response(2, bytes(2**24 + 5)), response(3, b"")]
+    write_warc(records(spark, rows).coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    assert gzip.decompress(file.read_bytes()) == b"".join(map(serialized, rows))
+    assert zlib.decompressobj(31).decompress(file.read_bytes()) == serialized(rows[0])
+    assert counted(read_warc(spark, str(file), split_bytes=5000)) == Counter(rows)
+
+
 def test_derivatives_are_linked_and_keep_the_source_fields(spark, tmp_path):
     head = "200 OK\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n  c"
     source = response(7, PAGE, head)
