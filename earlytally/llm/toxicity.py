@@ -1,8 +1,9 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 The terms of a text are its words and their first letters, which stand in for stems in any language.
-The machine learns what each term means alone and what pairs of terms mean together, such as an
-insult beside the name of a group, which no sum of single weights can express.
+A term that comes again counts as a further term, since a stem met once may well be chance. The
+machine learns what each term means alone and what pairs of terms mean together, such as an insult
+beside the name of a group, which no sum of single weights can express.
 """
 
 from collections.abc import Iterable, Iterator
@@ -164,38 +165,52 @@ def _highest(counts: DataFrame, merit: str, wanted: int) -> pa.Table:
 
 
 def _terms(vocabulary: pa.Array) -> np.ndarray:
-    """A row of term hashes per word: the whole word, told apart from a stem, and its stems."""
+    """A row of even term hashes per word: the whole word, told apart from a stem, and its stems."""
     stems = [pc.utf8_slice_codeunits(vocabulary, 0, n).dictionary_encode() for n in STEM_LETTERS]
     hashes = [arrays.hash_strings(stem.dictionary)[stem.indices.to_numpy()] for stem in stems]
-    return np.column_stack([~arrays.hash_strings(vocabulary), *hashes])
+    return np.column_stack([~arrays.hash_strings(vocabulary), *hashes]) << 1
+
+
+def _with_repeats(terms: np.ndarray) -> np.ndarray:
+    """Each hash, followed by the odd one that stands for the same term said again."""
+    return np.column_stack([terms, terms | 1]).ravel()
 
 
 def _present(words: arrays.Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, number) pairs, given a row of numbers per word. -1 stands for none."""
-    found = numbers >= 0
-    values, offsets = words.expand(numbers[found], arrays.offsets_of(found.sum(axis=1)))
+    """The distinct pairs of a text and a place in `_with_repeats`.
+
+    `numbers` has a row of term numbers per word, in which -1 stands for none.
+    """
+    # The stems of a short word are all alike, which is no repeat.
+    found = (numbers >= 0) & (np.diff(numbers, axis=1, prepend=-1) != 0)
+    values, offsets = words.expand(2 * numbers[found], arrays.offsets_of(found.sum(axis=1)))
     pairs = np.sort(arrays.owners(offsets) << 32 | values)
-    return np.divmod(pairs[arrays.run_edges(pairs)[:-1]], 1 << 32)
+    edges = arrays.run_edges(pairs)
+    once = pairs[edges[:-1]]
+    return np.divmod(np.concatenate([once, once[np.diff(edges) > 1] + 1]), 1 << 32)
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words = arrays.Words.folded(texts)
-    return _present(words, arrays.positions_in(terms, _terms(words.vocabulary)))
+    """The distinct pairs of a text and a place in `terms`."""
+    words, sought = arrays.Words.folded(texts), np.unique(terms >> 1 << 1)
+    text, place = _present(words, arrays.positions_in(sought, _terms(words.vocabulary)))
+    feature = arrays.positions_in(terms, _with_repeats(sought))[place]
+    return text[feature >= 0], feature[feature >= 0]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 2):
         words = arrays.Words.folded(batch["text"])
         terms, numbers = np.unique(_terms(words.vocabulary), return_inverse=True)
+        terms = _with_repeats(terms)
         text, term = _present(words, numbers)
         is_toxic = batch["toxic"].to_numpy()[text] == 1
-        yield pa.record_batch(
-            {
-                "term": terms.view(np.int64),
-                "texts": np.bincount(term, minlength=len(terms)),
-                "in_toxic": np.bincount(term[is_toxic], minlength=len(terms)),
-            }
-        )
+        counts = {
+            "term": terms.view(np.int64),
+            "texts": np.bincount(term, minlength=len(terms)),
+            "in_toxic": np.bincount(term[is_toxic], minlength=len(terms)),
+        }
+        yield pa.record_batch(counts).filter(counts["texts"] > 0)
 
 
 def _bitmaps(terms: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,6 +50,15 @@ def test_pairs_are_learned_that_single_weights_cannot_express(spark):
     assert accuracy(Training(factor_penalty=1e9)) < 0.65
 
 
+def test_a_term_said_again_differs_from_one_said_once(spark):
+    # "grub" is a made-up insult that is harmless when said once.
+    rows = [(i, f"grub {prose(i, 30)}" + " Grub!" * (i % 4 == 0)) for i in range(400)]
+    marks = [(i, int(i % 4 == 0)) for i in range(300)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    kept = drop_toxic(documents(spark, rows[300:]), model)
+    assert [row.doc_id for row in kept.collect()] == [i for i in range(300, 400) if i % 4]
+
+
 def test_odd_rows_get_a_score(spark):
     # "grubby" is a made-up insult.
     rows = [(i, prose(i, 30) + " grubby" * (i % 4 == 0)) for i in range(200)]
