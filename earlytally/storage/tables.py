@@ -190,7 +190,8 @@ class KeyedTable(Table):
     """Plain Parquet sorted by key, in which the row that was appended last stands for its key.
 
     Append one row per key. After `max_appends` appends the table is written anew, which keeps
-    down the number of files that a lookup opens.
+    down the number of files that a lookup opens. Each file of a full version holds a range of its
+    own, so a key costs one page of it, however many files there are.
     """
 
     def __init__(
@@ -229,5 +230,7 @@ class KeyedTable(Table):
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
         rows = rows.withColumn("_version", F.lit(version.number).cast(LONG))
+        if version.is_full:
+            rows = rows.repartitionByRange(*self.keys)
         writer = rows.sortWithinPartitions(*self.keys).write
         writer.option("parquet.page.row.count.limit", _LOOKUP_PAGE_ROWS).parquet(version.path)

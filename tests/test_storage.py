@@ -1,5 +1,6 @@
 """Stored tables and the shared folder."""
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from earlytally.schemas import LONG, TEXT, schema_of
 from earlytally.scratch import output_folder, shared_folder
 from earlytally.storage.tables import KeyedTable, PartitionedTable, Table
 from tests.compare import assert_same_rows
+from tests.settings import settings
 from tests.stops import file_times, stopped_at
 
 PAIRS = schema_of(name=TEXT, value=LONG)
@@ -89,6 +91,16 @@ def test_merges_agree_with_a_dictionary_across_compactions(spark, pairs, tmp_pat
     assert max(path.name for path in tmp_path.iterdir()) == "000007-full-batch4"
 
 
+def test_files_of_a_full_keyed_version_hold_separate_ranges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(spark.range(4000).selectExpr("md5(string(id)) AS name", "id AS value"))
+    per_file = table.read().groupBy(F.input_file_name()).agg(F.min("name"), F.max("name"))
+    ranges = sorted((low, high) for _, low, high in per_file.collect())
+    assert len(ranges) > 1
+    assert all(high < low for (_, high), (low, _) in pairwise(ranges))
+
+
 def test_default_outputs_are_new_folders_in_the_shared_one(spark):
     first, second = (Path(output_folder(spark, None, "job")) for _ in range(2))
     assert first != second
