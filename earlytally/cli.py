@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from earlytally.catalog import JOBS, TOPICS, Job
+from earlytally.catalog import TOPICS, Job
 from earlytally.plans.elections import NoElectionError
 from earlytally.reports.reconcile import ReconciliationError
 from earlytally.session import build_session
@@ -20,20 +20,36 @@ from earlytally.sources.conform import SchemaError
 _PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+class Program(NamedTuple):
+    """A command, with the jobs that it offers under each topic."""
+
+    name: str
+    description: str
+    topics: Mapping[str, Sequence[Job]]
+
+    def jobs(self) -> dict[str, Job]:
+        """All its jobs by name."""
+        return {job.__name__: job for jobs in self.topics.values() for job in jobs}
+
+
+RETURNS = Program("earlytally", "Early and mail voting returns on Apache Spark.", TOPICS)
+
+
+def main(argv: Sequence[str] | None = None, program: Program = RETURNS) -> None:
     """Runs the job that the arguments name. Faults in the inputs end it with a one-line message."""
-    arguments = build_parser(datetime.now()).parse_args(argv)
+    arguments = vars(build_parser(datetime.now(), program).parse_args(argv))
+    name = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("earlytally").setLevel(logging.INFO)
     try:
-        run(build_session(f"earlytally {arguments.job}"), **vars(arguments))
+        run(build_session(f"{program.name} {name}"), program.jobs()[name], **arguments)
     except (NoElectionError, ReconciliationError, SchemaError) as error:
-        raise SystemExit(f"{arguments.job}: {error}") from error
+        raise SystemExit(f"{name}: {error}") from error
 
 
 def run(
     spark: SparkSession,
-    job: str,
+    job: Job,
     location: str,
     save: str | None,
     save_format: str,
@@ -41,23 +57,23 @@ def run(
     **options: Any,
 ) -> None:
     """Runs one job, and saves its result or prints the first rows."""
-    result = JOBS[job](spark, location, **options)
+    result = job(spark, location, **options)
     if save is None:
         result.show(show)
     else:
         result.write.options(header=True, ignoreNullFields=False).save(save, format=save_format)
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, program: Program = RETURNS) -> argparse.ArgumentParser:
     """The parser for all jobs. `now` is the default of every option that stands for the clock."""
     parser = argparse.ArgumentParser(
-        prog="earlytally",
-        description="Early and mail voting returns on Apache Spark.",
-        epilog=_job_list(),
+        prog=program.name,
+        description=program.description,
+        epilog=_job_list(program),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in program.jobs().items():
         command = commands.add_parser(
             name, description=inspect.getdoc(job), formatter_class=parser.formatter_class
         )
@@ -95,9 +111,9 @@ def _value_syntax(annotation: Any) -> dict[str, Any]:
     return {"type": _PARSERS[annotation]}
 
 
-def _job_list() -> str:
+def _job_list(program: Program) -> str:
     def entry(job: Job) -> str:
         return f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}"
 
-    sections = ([f"{topic}:", *map(entry, jobs)] for topic, jobs in TOPICS.items())
+    sections = ([f"{topic}:", *map(entry, jobs)] for topic, jobs in program.topics.items())
     return "\n\n".join("\n".join(lines) for lines in sections)
