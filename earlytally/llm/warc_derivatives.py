@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from earlytally.llm import arrays
 from earlytally.llm.warc_files import VERSION, by_name, parse_fields, read_warc, write_warc
 from earlytally.llm.web_pages import parse_response, read_page
-from earlytally.scratch import materialize
+from earlytally.scratch import output_folder, stage
 
 _DERIVED = pa.schema(
     {
@@ -38,11 +38,16 @@ _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; cha
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
-def convert_archive(spark: SparkSession, path: str, out_dir: str) -> None:
-    """Writes the derivatives of the WARC files at `path` into `metadata` and `conversion`."""
-    derived = materialize(derive_records(read_warc(spark, path)))
+def convert_archive(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the derivatives of the WARC files at `path` into `metadata` and `conversion`.
+
+    Returns the columns of `derive_records` that say which record came from which source.
+    """
+    out_dir = output_folder(spark, out_dir, "derivatives")
+    derived = stage(derive_records(read_warc(spark, path)))
     for record_type in _CONTENT_TYPES:
         write_warc(derived.where(F.col("record_type") == record_type), f"{out_dir}/{record_type}")
+    return derived.drop("header", "block")
 
 
 def derive_records(records: DataFrame) -> DataFrame:
