@@ -5,10 +5,9 @@ those that repeat are extended to twice their length, until no candidate survive
 window is reached. Longer repeats need no level of their own, as full windows cover them.
 
 Documents are shuffled once, into shards of a few megabytes, and every level reads that shuffle
-again. In a level, each shard sends each bucket of the hash space one packed block of its distinct
-fingerprints, and gets back one flag for each. A window that is in every document therefore costs
-one entry per shard. The short levels only filter and use 32-bit fingerprints. The last level
-decides, by 64 bits on top of those that choose the bucket.
+again. In a level, each shard learns which of its distinct fingerprints other shards have too, so a
+window that is in every document costs one entry per shard. The short levels only filter and use
+32-bit fingerprints. The last level decides, by 64 bits on top of those that choose the bucket.
 """
 
 import math
@@ -18,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from earlytally.llm import arrays
 from earlytally.llm.corpus import distinct_texts, read_corpus_table
+from earlytally.llm.shared_fingerprints import BLOCKS, Inquiry, flag_shared, note_to_self
 from earlytally.llm.spans import SPAN_LIST, SPANS_DDL, between, merge_spans
 
-_BLOCKS = "shard long, bucket long, entries binary, first_ids binary"
-_REPLIES = "shard long, bucket long, entries binary"
 _RESULT = f"doc_id long, n_words long, n_removed long, removed {SPANS_DDL}, kept_text string"
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -40,14 +39,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 20, first_length: int = 5, shard_bytes: int = arrays.SLICE_BYTES
+    docs: DataFrame,
+    window: int = 20,
+    first_length: int = 5,
+    shard_bytes: int = arrays.SLICE_BYTES,
+    group_blocks: int = 8192,
 ) -> DataFrame:
     """Removes every word in a run of `window` words that also starts earlier in the corpus.
 
     Words stand between ASCII white space and compare exactly. Earlier means a smaller `doc_id`, or
     an earlier start in the same document. Windows are judged on the input, not on what is left.
     Returns `doc_id`, `n_words`, `n_removed`, the `removed` word ranges and `kept_text`, the other
-    words joined by one space. `first_length` and `shard_bytes` affect only the speed.
+    words joined by one space. `first_length`, `shard_bytes` and `group_blocks`, the most shards
+    whose fingerprints a task compares at once, affect only speed and memory.
 
     Null text has no words, and a long text is read whole. Repeated rows are one document. A null
     id comes last, and of different texts with equal ids neither is earlier. Other columns are
@@ -62,7 +66,7 @@ def remove_repeated_windows(
 
     level, replies = None, None
     for length in level_lengths(window, first_length):
-        level = _Level(length, parts, is_last=length == window, shorter=level)
+        level = _Level(length, Inquiry.among(parts, group_blocks, by_id=length == window), level)
         replies = _run_level(level, shards, replies)
     return shards.cogroup(replies).applyInArrow(
         lambda rows, answers: _cut_windows(level, _Shard(rows), answers), _RESULT
@@ -80,8 +84,7 @@ def level_lengths(window: int, first_length: int) -> list[int]:
 @dataclass(frozen=True)
 class _Level:
     length: int
-    buckets: int
-    is_last: bool
+    inquiry: Inquiry
     shorter: "_Level | None"
 
 
@@ -117,20 +120,20 @@ class _Candidates:
 
 def _run_level(level: _Level, shards: GroupedData, earlier: GroupedData | None) -> GroupedData:
     """One round trip from the shards to the buckets. Returns the replies, grouped by shard."""
+    schema = from_arrow_schema(BLOCKS)
     if earlier is None:
-        blocks = shards.applyInArrow(lambda rows: _ask(level, rows, None), _BLOCKS)
+        blocks = shards.applyInArrow(lambda rows: _ask(level, rows, None), schema)
     else:
         blocks = shards.cogroup(earlier).applyInArrow(
-            lambda rows, answers: _ask(level, rows, answers), _BLOCKS
+            lambda rows, answers: _ask(level, rows, answers), schema
         )
-    replies = blocks.groupBy("bucket").applyInArrow(lambda rows: _answer(level, rows), _REPLIES)
-    return replies.groupBy("shard")
+    return flag_shared(blocks, level.inquiry).groupBy("sender")
 
 
 def _ask(level: _Level, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
     """A shard's blocks, led by a note to itself of the positions that they stand for."""
     if answers is not None and not len(answers):
-        return _no_blocks()
+        return BLOCKS.empty_table()
     shard = _Shard(rows)
     starts = arrays.window_starts(shard.offsets, level.length)
     if answers is not None:
@@ -139,53 +142,21 @@ def _ask(level: _Level, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
         repeated[halves.starts] = np.repeat(elsewhere | (halves.copies > 1), halves.copies)
         starts = starts[repeated[starts] & repeated[starts + level.length - level.shorter.length]]
     if not len(starts):
-        return _no_blocks()
+        return BLOCKS.empty_table()
 
     candidates = _Candidates(level, shard, starts)
-    buckets = ((candidates.hashes >> 32) * np.uint64(level.buckets) >> 32).astype(np.int64)
-    edges = arrays.run_edges(buckets)
-    if level.is_last:
+    if level.inquiry.by_id:
         firsts = candidates.first_starts()
         entries = arrays.window_hashes(shard.words, level.length, arrays.HASH_BASES[1])[firsts]
-        first_ids = arrays.pack(shard.ranks[arrays.owners(shard.offsets)[firsts]], edges)
+        first_ids = shard.ranks[arrays.owners(shard.offsets)[firsts]]
     else:
-        entries = candidates.hashes.astype(np.uint32)
-        first_ids = pa.nulls(len(edges) - 1, pa.binary())
+        entries, first_ids = candidates.hashes.astype(np.uint32), None
+    routes = level.inquiry.routes(candidates.hashes)
 
     asked = np.zeros(len(shard.words), dtype=bool)
     asked[starts] = True
-    note = pa.array([np.packbits(asked).tobytes()])
-    return pa.table(
-        {
-            "shard": np.full(len(edges), shard.number),
-            "bucket": np.concatenate([[-1 - shard.number], buckets[edges[:-1]]]),
-            "entries": pa.concat_arrays([note, arrays.pack(entries, edges)]),
-            "first_ids": pa.concat_arrays([pa.nulls(1, pa.binary()), first_ids]),
-        }
-    )
-
-
-def _no_blocks() -> pa.Table:
-    numbers, packed = pa.array([], pa.int64()), pa.array([], pa.binary())
-    return pa.table({"shard": numbers, "bucket": numbers, "entries": packed, "first_ids": packed})
-
-
-def _answer(level: _Level, blocks: pa.Table) -> pa.Table:
-    """Flags the entries that another shard has too: at the last level, under a smaller id."""
-    replies = blocks.select(["shard", "bucket"])
-    if blocks["bucket"][0].as_py() < 0:
-        return replies.append_column("entries", blocks["entries"])
-    entries, offsets = arrays.unpack(blocks["entries"], np.uint64 if level.is_last else np.uint32)
-    order = np.argsort(entries)
-    edges = arrays.run_edges(entries[order])
-    shards = np.diff(edges)
-    flags = np.empty(len(entries), dtype=bool)
-    if level.is_last:
-        ids = arrays.unpack(blocks["first_ids"], np.int64)[0][order]
-        flags[order] = np.repeat(np.minimum.reduceat(ids, edges[:-1]), shards) < ids
-    else:
-        flags[order] = np.repeat(shards > 1, shards)
-    return replies.append_column("entries", arrays.pack(flags, offsets))
+    note = note_to_self(shard.number, np.packbits(asked).tobytes())
+    return pa.concat_tables([note, level.inquiry.blocks(shard.number, routes, entries, first_ids)])
 
 
 def _recall(level: _Level, shard: _Shard, answers: pa.Table) -> tuple[_Candidates, np.ndarray]:

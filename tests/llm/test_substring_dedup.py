@@ -74,6 +74,14 @@ def test_levels_agree_when_the_shards_are_computed_anew(spark):
         assert Counter(map(tuple, result.collect())) == brute_force(rows, 20)
 
 
+def test_teams_of_shards_give_the_same_result(spark):
+    chance, footer = random.Random(0), prose(0, 21)
+    rows = [(i, f"{prose(i, 7)} {prose(i % 25, 30)} {prose(i, 3)} {footer}") for i in range(60)]
+    rows += [(-i, " ".join(chance.choices("aaab", k=150))) for i in range(10)]
+    rows += [(None, prose(3, 30)), (70, None), (71, prose(71, 900))]
+    assert cleaned(spark, rows, shard_bytes=2000, group_blocks=6) == brute_force(rows, 20)
+
+
 def test_nothing_goes_when_no_candidate_survives(spark):
     rows = [(i, prose(i, 60)) for i in range(8)]
     assert cleaned(spark, rows) == Counter((i, 60, 0, text) for i, text in rows)
