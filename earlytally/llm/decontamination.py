@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ _LEAKS = pa.schema(
         "key": pa.binary(),
     }
 )
+_HITS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,11 @@ class LeakRules:
     """What counts as a seed and as a leak.
 
     A seed has `seed_words` words, so shorter items match nothing. It must be expected by chance at
-    no more than `seed_chance` of all places, or be in the rarer half of its item. A passage is a
-    leak if it scores `similarity` of a perfect copy; but the score of `least_words` equal words is
-    always needed, unless the item is shorter, and that of `enough_words` always suffices.
+    no more than `seed_chance` of all places, or be in the rarer half of its item. Where that leaves
+    `least_words` words in a row without one, their rarest is a seed too: no exact quote is missed.
+
+    A passage is a leak if it scores `similarity` of a perfect copy; but the score of `least_words`
+    equal words is always needed, unless the item is shorter, and that of `enough_words` suffices.
     """
 
     seed_words: int = 3
@@ -163,6 +166,7 @@ def _rare_seeds(
     edges = arrays.run_edges(items)
     medians = chance[np.lexsort((chance, items))][(edges[:-1] + edges[1:]) // 2]
     rare = chance <= np.maximum(np.repeat(medians, np.diff(edges)), rules.seed_chance)
+    rare[_rarest_in_gaps(starts, chance, rare, rules)] = True
     hashes = arrays.window_hashes(words.ids, rules.seed_words)[starts]
     chosen = np.flatnonzero(rare)[np.argsort(hashes[rare], kind="stable")]
     # An item that says the same over and over must not multiply its hits.
@@ -173,27 +177,56 @@ def _rare_seeds(
     return _Seeds(item_ids, words, hashes[first], items[first], *reach)
 
 
-def _passages(seeds: _Seeds, words: arrays.Words, seed_words: int) -> Iterator[tuple]:
-    """(document, item, start, end) of the stretches that an alignment through a hit could reach."""
+def _rarest_in_gaps(
+    starts: np.ndarray, chance: np.ndarray, rare: np.ndarray, rules: LeakRules
+) -> np.ndarray:
+    """The place in `starts` of the least chance within any `least_words` words without a seed."""
+    width = max(rules.least_words - rules.seed_words + 1, 1)
+    common = np.flatnonzero(~rare)
+    gaps = arrays.run_edges(starts[common] - np.arange(len(common)))
+    first = common[arrays.window_starts(gaps, width)]
+    return first + chance[first[:, None] + np.arange(width)].argmin(axis=1)
+
+
+def _hits(seeds: _Seeds, words: arrays.Words, seed_words: int) -> Iterator[tuple]:
+    """Arrays of seeds and of the places in `words` where they occur, a few whole items at a time.
+
+    One item has at most one hit per word. But thousands of items may share a phrase that the texts
+    are full of, and then all their hits together would not fit into memory.
+    """
     starts = arrays.window_starts(words.offsets, seed_words)
     strangers = arrays.offsets_of(words.ids == len(words.vocabulary))
     starts = starts[strangers[starts + seed_words] == strangers[starts]]
     hashes = arrays.window_hashes(words.ids, seed_words)[starts]
-    first = arrays.positions_in(seeds.hashes, hashes)
-    starts, hashes, first = (values[first >= 0] for values in (starts, hashes, first))
-    counts = np.searchsorted(seeds.hashes, hashes, side="right") - first
-    seed, hit = arrays.ranges(first, counts), np.repeat(starts, counts)
+    found = np.flatnonzero(arrays.positions_in(seeds.hashes, hashes) >= 0)
+    found = found[np.argsort(hashes[found], kind="stable")]
+    runs = arrays.run_edges(hashes[found])
+
+    distinct = hashes[found[runs[:-1]]]
+    first, end = (np.searchsorted(seeds.hashes, distinct, side) for side in ("left", "right"))
+    seed, run = arrays.ranges(first, end - first), arrays.owners(arrays.offsets_of(end - first))
+    by_item = np.argsort(seeds.items[seed])
+    seed, begins, counts = seed[by_item], runs[run[by_item]], np.diff(runs)[run[by_item]]
+    items = arrays.run_edges(seeds.items[seed])
+    turns = arrays.offsets_of(counts)[items[:-1]] // _HITS_AT_ONCE
+    for some in starmap(slice, pairwise(items[arrays.run_edges(turns)])):
+        places = found[arrays.ranges(begins[some], counts[some])]
+        yield np.repeat(seed[some], counts[some]), starts[places]
+
 
-    item, document = seeds.items[seed], np.searchsorted(words.offsets, hit, side="right") - 1
+def _passages(seeds: _Seeds, words: arrays.Words, seed_words: int) -> Iterator[tuple]:
+    """(document, item, start, end) of the stretches that an alignment through a hit could reach."""
     # Each word of the item can pay for only so many added ones.
     stretch = 1 + MATCH // EDIT
-    lows = np.maximum(hit - stretch * seeds.before[seed], words.offsets[document])
-    highs = np.minimum(hit + stretch * seeds.left[seed], words.offsets[document + 1])
-    order = np.lexsort((item, document))
-    for begin, end in pairwise(arrays.run_edges(document[order], item[order]).tolist()):
-        hits = order[begin:end]
-        for low, high in merge_spans(lows[hits], highs[hits]):
-            yield int(document[hits[0]]), int(item[hits[0]]), low, high
+    for seed, hit in _hits(seeds, words, seed_words):
+        item, document = seeds.items[seed], np.searchsorted(words.offsets, hit, side="right") - 1
+        lows = np.maximum(hit - stretch * seeds.before[seed], words.offsets[document])
+        highs = np.minimum(hit + stretch * seeds.left[seed], words.offsets[document + 1])
+        order = np.lexsort((item, document))
+        for begin, end in pairwise(arrays.run_edges(document[order], item[order]).tolist()):
+            hits = order[begin:end]
+            for low, high in merge_spans(lows[hits], highs[hits]):
+                yield int(document[hits[0]]), int(item[hits[0]]), low, high
 
 
 def _align_hits(

@@ -1,13 +1,24 @@
 """Alignment against the textbook table, and leaks that are planted in made-up text."""
 
+import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from earlytally.llm.alignment import align
-from earlytally.llm.decontamination import benchmark_leaks, drop_contaminated, find_leaks
+from earlytally.llm.arrays import Words
+from earlytally.llm.decontamination import (
+    LeakRules,
+    _hits,
+    _in_vocabulary,
+    _rare_seeds,
+    benchmark_leaks,
+    drop_contaminated,
+    find_leaks,
+)
 from tests.llm.rows import documents, prose, with_clashing_columns
 
 ITEMS = [(i, prose(1000 + i, 40)) for i in range(6)]
@@ -67,6 +78,25 @@ def test_an_item_in_most_documents_is_still_found(spark):
     assert find_leaks(documents(spark, rows), benchmark(spark, ITEMS)).count() == 200
 
 
+def test_a_quote_of_the_commonest_words_of_an_item_is_found(spark):
+    common, rare = "a b c d a c b d d b a c c a", prose(7, 30)
+    chance = random.Random(0)
+    rows = [(1, f"{prose(1, 20)} {common} {prose(2, 20)}"), (2, " x ".join(rare.split()[::-1]))]
+    rows += [(3, " x y z ".join(chance.choices("abcd", k=500)))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(7, f"{common} {rare}")]))
+    assert leaks.collect() == [(1, 7, 14 / 44, 20, 34)]
+
+
+def test_a_phrase_of_many_items_gives_all_its_hits_in_bounded_turns():
+    items = Words.folded(pa.array([f"pick the right answer {i}" for i in range(500)]))
+    shares = np.full(len(items.vocabulary), 1e-4)
+    seeds = _rare_seeds(list(range(500)), items, shares, LeakRules())
+    texts = _in_vocabulary(pa.array(["pick the right answer. " * 1000] * 3), items.vocabulary)
+    turns = [np.bincount(seeds.items[seed], minlength=500) for seed, _ in _hits(seeds, texts, 3)]
+    assert set(np.sum(turns, axis=0)) == set(np.max(turns, axis=0)) == {6000}
+    assert np.sum(turns, axis=1).max() < 600_000
+
+
 def test_text_that_repeats_itself_is_aligned_once(spark):
     docs = documents(spark, [(1, "start " + "ha " * 200_000)])
     assert find_leaks(docs, benchmark(spark, [(7, "ha " * 300)])).collect() == [(1, 7, 1.0, 1, 301)]
