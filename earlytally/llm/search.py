@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from earlytally.llm import arrays
 from earlytally.llm.corpus import read_corpus_table
-from earlytally.scratch import output_folder, stage
+from earlytally.scratch import shared_folder, stage
+from earlytally.storage.files import Files
 
 _HISTOGRAM = "query long, wanted long, bin long, n long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
@@ -64,11 +65,12 @@ def top_k(
     if k < 1 or bins < 2:
         raise ValueError("k must be positive, and a histogram needs two bins")
     spark = queries.sparkSession
-    candidates = candidates.select("vec_id", "vector")
+    # Every pass of every block reads the candidates, so they are quantized only once.
+    candidates = stage(candidates.select("vec_id", "vector"))
     queries = stage(queries.select("vec_id", "vector").distinct())
     longest = candidates.agg(F.max(_length())).first()[0] or 0.0
     blocks = max(math.ceil(queries.count() / block_rows), 1)
-    folder = output_folder(spark, None, "top-k")
+    folder = Files(spark).session_folder(shared_folder(spark))
     for number in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), blocks) == number).toArrow()
         search = _Search.begin(rows, longest, k, bins)
