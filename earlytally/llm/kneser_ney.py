@@ -1,8 +1,9 @@
 """Interpolated Kneser-Ney character models, one per language.
 
 After Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-Spark counts the n-grams and works out their discounted shares. A finished model is a few sorted
-arrays of 64-bit hashes with their values, in which tasks look up by binary search.
+Spark counts the n-grams and works out their discounted shares. Every n-gram is kept. Small models
+become a few sorted arrays of 64-bit hashes with their values, in which tasks look up by binary
+search. Large ones stay in Spark and are joined to the texts. Both give the same probabilities.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,12 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlytally.llm import arrays
 from earlytally.operators.skew import splittable
-from earlytally.scratch import materialize
+from earlytally.scratch import materialize, stage
 
 # Below the unigrams lies an even distribution over this many characters.
 ALPHABET = 1 << 16
@@ -25,6 +26,11 @@ ALPHABET = 1 << 16
 _SLICE_BYTES = 1 << 20
 _SPACE = ord(" ")
 _TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
+_CONTEXT = "left(gram, length(gram) - 1) AS context"
+_PARTS = (
+    "length long, has_letter boolean, bits array<double>, "
+    "rare array<struct<gram: string, uses: long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,103 @@ class CharacterModels:
                 entropies[rows, language] = np.add.reduceat(bits[grams.ids], grams.offsets[:-1])
         return entropies / lengths[:, None], lengths
 
+    def measure(self, texts: DataFrame, carried: str) -> DataFrame:
+        """`carried`, `entropies` by language and `length` of each `text`.
+
+        The entropies are null for a text without a letter, and if there is no language.
+        """
+
+        @F.arrow_udf("entropies array<double>, length long")
+        def measured(batch: pa.Array) -> pa.Array:
+            entropies, lengths = self.cross_entropies(batch)
+            known = pa.array(_have_letters(batch) & bool(self.languages))
+            rows = pc.if_else(known, pa.array(entropies.tolist(), pa.list_(pa.float64())), None)
+            return pa.StructArray.from_arrays([rows, lengths], ["entropies", "length"])
+
+        return texts.select(carried, measured("text").alias("found")).select(carried, "found.*")
+
+
+@dataclass(frozen=True)
+class JoinedModels:
+    """Like `CharacterModels`, but of any size, since no process holds them whole.
+
+    `shares` has a row per `gram` and `given_out` one per `context`, each with a map by language.
+    The probabilities of the n-grams in `common` are worked out once and handed to the tasks, so
+    that only the other n-grams of a text are shuffled.
+    """
+
+    order: int
+    languages: tuple[str, ...]
+    shares: DataFrame
+    given_out: DataFrame
+    common: pa.Array
+
+    def probabilities(self, grams: pa.Array) -> np.ndarray:
+        """A row per language: how likely the last character of each n-gram is after the others."""
+        asked = self.shares.sparkSession.createDataFrame(pa.table({"gram": grams}))
+        found = self._interpolated(asked).toArrow()
+        rows = found["probabilities"].take(pc.index_in(grams, found["gram"]))
+        return pc.list_flatten(rows).to_numpy().reshape(len(grams), len(self.languages)).T
+
+    def measure(self, texts: DataFrame, carried: str) -> DataFrame:
+        """The rows of `CharacterModels.measure`, in no particular order."""
+        texts = texts.select(carried, F.xxhash64("text").alias("text_hash"), "text")
+        keys = texts.drop("text")
+        parts = texts.mapInArrow(
+            partial(_parts, self.order, self.common, -np.log2(self.probabilities(self.common))),
+            f"{keys.schema.toDDL()}, {_PARTS}",
+        )
+        rare = parts.select(*keys.columns, F.inline("rare"))
+        bits = self._interpolated(rare).select(
+            "gram", F.transform("probabilities", lambda p: -F.log2(p)).alias("bits")
+        )
+        rare = rare.join(bits, "gram").select(
+            *keys.columns, F.transform("bits", lambda each: each * F.col("uses")).alias("bits")
+        )
+        # Repeated rows are summed together, which leaves their bits per character as they are.
+        entropies = [F.sum(F.col("bits")[i]) / F.sum("length") for i in range(len(self.languages))]
+        return (
+            parts.drop("rare")
+            .unionByName(rare, allowMissingColumns=True)
+            .groupBy(*keys.columns)
+            .agg(
+                F.when(F.bool_or("has_letter"), F.array(*entropies)).alias("entropies"),
+                F.max("length").alias("length"),
+                F.count("length").alias("copies"),
+            )
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(carried, "entropies", "length")
+        )
+
+    def _interpolated(self, grams: DataFrame) -> DataFrame:
+        """Each distinct `gram` with its `probabilities` by language.
+
+        Each length builds on the distinct endings of the one before, so no join key has more rows
+        than there are characters.
+        """
+
+        def mixed(language: Column, shorter: Column) -> Column:
+            share, given_out = (
+                F.coalesce(F.try_element_at(name, language), F.lit(0.0))
+                for name in ("shares", "given_out")
+            )
+            return share + (1 - given_out) * shorter
+
+        grams, languages = materialize(grams.select("gram").distinct()), F.lit(list(self.languages))
+        even = F.array_repeat(F.lit(1 / ALPHABET), len(self.languages))
+        result = grams.sparkSession.range(1).select(F.lit(""), even)
+        for length in range(1, self.order + 1):
+            result = (
+                grams.select(F.right("gram", F.lit(length)).alias("gram"))
+                .distinct()
+                .selectExpr("gram", _CONTEXT, "substr(gram, 2) AS ending")
+                .join(result.toDF("ending", "shorter"), "ending")
+                .join(self.given_out, "context", "left")
+                .join(self.shares, "gram", "left")
+                .select("gram", F.zip_with(languages, "shorter", mixed).alias("probabilities"))
+            )
+        return stage(result)
+
 
 def character_grams(texts: pa.Array, order: int) -> arrays.Words:
     """The n-gram that ends at each character of each text, and at a closing space.
@@ -109,11 +212,11 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     )
 
 
-def estimate(counts: DataFrame, order: int, most_entries: int) -> CharacterModels:
-    """The models for `counts` (`lang`, `gram`, `uses`).
+def estimate(counts: DataFrame, order: int, most_entries: int) -> CharacterModels | JoinedModels:
+    """The models of all n-grams in `counts` (`lang`, `gram`, `uses`).
 
-    All counts enter the statistics, but only `most_entries` n-grams are stored: the shortest, then
-    the commonest. The share of any other passes to the shorter context, so the sums remain one.
+    They are collected if they have at most `most_entries` n-grams, and else stay in Spark. That
+    chooses how texts are scored, and changes no probability.
     """
     longest = counts.groupBy("lang", "gram").agg(F.sum("uses").alias("weight"))
     # A shorter n-gram weighs as many as there are different characters before it.
@@ -125,7 +228,7 @@ def estimate(counts: DataFrame, order: int, most_entries: int) -> CharacterModel
         .agg(F.count("*").alias("weight"))
     )
     grams = materialize(longest.unionByName(shorter)).selectExpr(
-        "*", "length(gram) AS length", "left(gram, length(gram) - 1) AS context"
+        "*", "length(gram) AS length", _CONTEXT
     )
     once, twice = (F.count_if(F.col("weight") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
@@ -133,25 +236,76 @@ def estimate(counts: DataFrame, order: int, most_entries: int) -> CharacterModel
     entries = (
         grams.join(totals, ["lang", "context"])
         .join(splittable(discounts), ["lang", "length"])
-        .orderBy("length", F.desc("weight"), "lang", "gram")
-        .selectExpr("lang", "gram", "(weight - discount) / total AS share")
-        .limit(most_entries)
-        .toArrow()
+        .selectExpr("lang", "gram", "context", "(weight - discount) / total AS share")
     )
+    sizes = dict(grams.groupBy("lang").count().collect())
+    languages = tuple(sorted(sizes))
+    if sum(sizes.values()) <= most_entries:
+        return _collected(entries.drop("context").toArrow(), order, languages)
 
-    languages, shares, given_out = sorted(entries["lang"].unique().to_pylist()), [], []
+    def by_language(key: str, name: str) -> DataFrame:
+        sums = entries.groupBy(key, "lang").agg(F.sum("share").alias("share"))
+        values = F.map_from_entries(F.collect_list(F.struct("lang", "share")))
+        return stage(sums.groupBy(key).agg(values.alias(name)))
+
+    uses = grams.where(F.col("length") == order).groupBy("gram").agg(F.sum("weight").alias("uses"))
+    common = uses.orderBy(F.desc("uses"), "gram").limit(max(most_entries // len(languages), 1))
+    return JoinedModels(
+        order,
+        languages,
+        by_language("gram", "shares"),
+        by_language("context", "given_out"),
+        common.toArrow()["gram"].combine_chunks(),
+    )
+
+
+def _collected(entries: pa.Table, order: int, languages: tuple[str, ...]) -> CharacterModels:
+    shares, given_out = [], []
     for language in languages:
         own = entries.filter(pc.field("lang") == language)
         strings, values = own["gram"].combine_chunks(), own["share"].to_numpy()
         shares.append(SortedTable.summing(strings, values))
         given_out.append(SortedTable.summing(_contexts(strings), values))
-    return CharacterModels(order, tuple(languages), tuple(shares), tuple(given_out))
+    return CharacterModels(order, languages, tuple(shares), tuple(given_out))
 
 
 def _contexts(grams: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(grams, 0, -1)
 
 
+def _have_letters(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text.as_py())) for text in texts], dtype=bool)
+
+
+def _parts(
+    order: int, common: pa.Array, common_bits: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per text, the `bits` by language of its `common` n-grams, and all its others as `rare`."""
+    hashes = arrays.hash_strings(common)
+    by_hash = np.argsort(hashes)
+    # A rare n-gram reads the zero after the last value.
+    hashes, common_bits = hashes[by_hash], np.pad(common_bits[:, by_hash], ((0, 0), (0, 1)))
+    for batch in arrays.small_batches(batches, _SLICE_BYTES):
+        grams = character_grams(batch["text"], order)
+        place = arrays.positions_in(hashes, arrays.hash_strings(grams.vocabulary))[grams.ids]
+        bits = [np.add.reduceat(own[place], grams.offsets[:-1]) for own in common_bits]
+        pairs = (arrays.owners(grams.offsets) << 32 | grams.ids)[place < 0]
+        pairs, uses = np.unique(pairs, return_counts=True)
+        text, gram = np.divmod(pairs, 1 << 32)
+        rare = pa.StructArray.from_arrays([grams.vocabulary.take(gram), uses], ["gram", "uses"])
+        offsets = arrays.offsets_of(np.bincount(text, minlength=len(batch)))
+        columns = {name: batch[name] for name in batch.schema.names if name != "text"}
+        yield pa.record_batch(
+            {
+                **columns,
+                "length": np.diff(grams.offsets),
+                "has_letter": _have_letters(batch["text"]),
+                "bits": np.column_stack(bits).tolist(),
+                "rare": pa.ListArray.from_arrays(offsets.astype(np.int32), rare),
+            }
+        )
+
+
 def _count(
     keys: list[str], order: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

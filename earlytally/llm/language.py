@@ -7,13 +7,11 @@ given lead over the other languages is, and how many bits are too many for a tex
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.llm.corpus import in_fold, read_corpus_table, texts_of, whole_text
-from earlytally.llm.kneser_ney import CharacterModels, count_grams, estimate
+from earlytally.llm.kneser_ney import CharacterModels, JoinedModels, count_grams, estimate
 from earlytally.scratch import materialize
 
 UNDETERMINED = "und"
@@ -40,7 +38,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 class LanguageIdentifier:
     """Models with their calibration. `limits` has bits per character by language or its band."""
 
-    models: CharacterModels
+    models: CharacterModels | JoinedModels
     sharpness: float
     limits: dict[str, float]
 
@@ -50,8 +48,9 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learns from the whole `text` of every row that has a `lang` and a letter.
 
-    `false_rejections` is the share of genuine texts that the limits may reject. `most_entries`
-    bounds the stored n-grams, and so what is collected and broadcast. Repeated rows count again.
+    `false_rejections` is the share of genuine texts that the limits may reject. Every n-gram is
+    kept: models of more than `most_entries` are joined to the texts instead of being collected and
+    broadcast, with the same results. Repeated rows count again.
     """
     if order < 2:
         raise ValueError("a model needs at least one character of context")
@@ -94,21 +93,11 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     )
 
 
-def _scored(texts: DataFrame, models: CharacterModels, carried: str) -> DataFrame:
+def _scored(texts: DataFrame, models: CharacterModels | JoinedModels, carried: str) -> DataFrame:
     """`carried`, `length`, `entropies` by language, and the `best` language with its `bits`."""
-
-    @F.arrow_udf("entropies array<double>, length long")
-    def measure(batch: pa.Array) -> pa.Array:
-        entropies, lengths = models.cross_entropies(batch)
-        has_letter = [any(map(str.isalpha, text.as_py())) for text in batch]
-        known = pa.array(np.logical_and(has_letter, bool(models.languages)))
-        rows = pc.if_else(known, pa.array(entropies.tolist(), pa.list_(pa.float64())), None)
-        return pa.StructArray.from_arrays([rows, lengths], ["entropies", "length"])
-
     languages = F.lit(list(models.languages)).cast("array<string>")
     return (
-        texts.select(carried, measure("text").alias("measured"))
-        .select(carried, "measured.*")
+        models.measure(texts, carried)
         .withColumn("bits", F.array_min("entropies"))
         .withColumn("best", F.get(languages, F.expr("int(array_position(entropies, bits)) - 1")))
     )

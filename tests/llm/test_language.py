@@ -51,8 +51,31 @@ def test_probabilities_equal_the_textbook_formula(counts):
     assert found == pytest.approx([textbook(gram) for gram in grams])
 
 
+def test_models_too_large_to_collect_equal_the_textbook_formula(counts):
+    grams = [a + b + c for a in "abc z" for b in "abc z" for c in "abc z"]
+    found = estimate(counts, 3, 9).probabilities(pa.array(grams))[0]
+    assert found == pytest.approx([textbook(gram) for gram in grams])
+
+
+def test_results_do_not_depend_on_how_much_may_be_collected(spark):
+    scripts = SYLLABLES | {"dd": "山 川 𠀋 木 雨"}
+    rows = [(lang, prose(i, 20, parts)) for lang, parts in scripts.items() for i in range(60)]
+    texts = [prose(i, i % 9, parts) for parts in scripts.values() for i in range(100, 118)]
+    odd = [(-1, None), (-1, "12 — ?!"), (None, "xyqz tari"), (None, "да 山")] * 2
+    docs = documents(spark, list(enumerate(texts)) + odd)
+
+    def found(**options) -> list:
+        results = identify_languages(docs, fit_languages(labelled(spark, rows), **options))
+        return sorted(results.collect(), key=lambda row: (str(row.doc_id), row.bits_per_char or 0))
+
+    for joined, collected in zip(found(most_entries=80), found(), strict=True):
+        assert (joined[:2], joined.rejected) == (collected[:2], collected.rejected)
+        assert joined.score == pytest.approx(collected.score, rel=1e-9)
+        assert (joined.bits_per_char or 0) == pytest.approx(collected.bits_per_char or 0, rel=1e-9)
+
+
 @pytest.mark.parametrize("most_entries", [1000, 9])
-def test_probabilities_sum_to_one_also_when_pruned(counts, most_entries):
+def test_probabilities_sum_to_one_also_when_joined(counts, most_entries):
     models = estimate(counts, 3, most_entries)
     for context in ("ab", " c", "zz"):
         *known, unknown = models.probabilities(pa.array([context + last for last in "abc z"]))[0]
