@@ -24,6 +24,8 @@ from earlytally.scratch import materialize
 THRESHOLD = 0.7
 STEM_LETTERS = (4, 5, 6, 7)
 
+_SLICE_BYTES = arrays.SLICE_BYTES // 2
+
 
 def is_held_out() -> Column:
     """The third of the documents whose labels are kept for judging the model."""
@@ -44,9 +46,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine whose features are the sorted term hashes in `terms`."""
+    """A machine over the sorted term hashes in `terms`, and `buckets` that all other terms share.
+
+    The buckets are numbered after the terms, and `used` has the number of each machine feature.
+    """
 
     terms: np.ndarray
+    buckets: int
+    used: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
@@ -55,8 +62,9 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
             result = np.empty(len(texts))
-            for rows in arrays.text_slices(texts):
-                present = _features(texts[rows], self.terms)
+            numbers = arrays.positions_in(self.used, np.arange(len(self.terms) + self.buckets))
+            for rows in arrays.text_slices(texts, _SLICE_BYTES):
+                present = _features(texts[rows], self.terms, numbers)
                 result[rows] = self.machine.probabilities(len(texts[rows]), *present)
             return pa.array(result)
 
@@ -84,31 +92,35 @@ def fit_toxicity(
     rows_per_class: int = 15_000,
     features: int = 4096,
     training: Training = Training(),
+    buckets: int = 8192,
 ) -> ToxicityModel:
     """Learns from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     The fit uses a repeatable sample of at most `rows_per_class` whole texts of each class. Half of
     the `features` are the terms that tell the classes apart best. The others are the commonest
-    terms, which may matter only in pairs. One bit per feature and sampled text is collected.
+    terms, which may matter only in pairs. Every further term is hashed into one of `buckets`
+    shared features, so none is ignored. One bit per feature and sampled text is collected.
 
     Null ids and labels are ignored, an id with both labels is toxic, and of several texts of an id
     the greatest is used. Unless both classes occur, every text gets the same score.
     """
+    if buckets < 1:
+        raise ValueError("the terms without a feature of their own need at least one bucket")
     examples = materialize(_sample(docs, labels, rows_per_class))
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         log_odds = np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
         constant = FactorizationMachine(log_odds, np.empty(0), np.empty((0, training.rank)))
-        return ToxicityModel(np.empty(0, np.uint64), constant)
+        return ToxicityModel(np.empty(0, np.uint64), buckets, np.empty(0, np.int64), constant)
 
     terms, evidence = _screen_terms(examples, sizes[0], sizes[1], features)
-    encoded = examples.mapInArrow(partial(_bitmaps, terms), "toxic int, bitmap binary").toArrow()
-    encoded = encoded.sort_by([("toxic", "ascending"), ("bitmap", "ascending")])
+    encoded = examples.mapInArrow(partial(_bitmaps, terms, buckets), "toxic int, bitmap binary")
+    encoded = encoded.toArrow().sort_by([("toxic", "ascending"), ("bitmap", "ascending")])
     bitmaps = arrays.unpack(encoded["bitmap"], np.uint8)[0].reshape(len(encoded), -1)
     # An adaptive lasso: the less a term says on its own, the more its weight costs.
-    machine = fit_machine(bitmaps, encoded["toxic"].to_numpy(), 1 / (1 + evidence), training)
-    used, machine = machine.pruned()
-    return ToxicityModel(terms[used], machine)
+    doubt = 1 / (1 + np.pad(evidence, (0, buckets)))
+    machine = fit_machine(bitmaps, encoded["toxic"].to_numpy(), doubt, training)
+    return ToxicityModel(terms, buckets, *machine.pruned())
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
@@ -190,16 +202,28 @@ def _present(words: arrays.Words, numbers: np.ndarray) -> tuple[np.ndarray, np.n
     return np.divmod(np.concatenate([once, once[np.diff(edges) > 1] + 1]), 1 << 32)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a place in `terms`."""
-    words, sought = arrays.Words.folded(texts), np.unique(terms >> 1 << 1)
-    text, place = _present(words, arrays.positions_in(sought, _terms(words.vocabulary)))
-    feature = arrays.positions_in(terms, _with_repeats(sought))[place]
-    return text[feature >= 0], feature[feature >= 0]
+def _features(
+    texts: pa.Array, terms: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature.
+
+    `numbers` has the feature of each of `terms` and then of each bucket, or -1 if it has no effect.
+    """
+    words = arrays.Words.folded(texts)
+    met, term = np.unique(_terms(words.vocabulary), return_inverse=True)
+    met = _with_repeats(met)
+    own = arrays.positions_in(terms, met)
+    bucket = (arrays.window_hashes(met, 1) % (len(numbers) - len(terms))).astype(np.int64)
+    feature = numbers[np.where(own >= 0, own, len(terms) + bucket)]
+    has_effect = (feature.reshape(-1, 2) >= 0).any(axis=1)
+    text, place = _present(words, np.where(has_effect[term], term, -1))
+    feature = feature[place]
+    pairs = np.sort((text << 32 | feature)[feature >= 0])
+    return np.divmod(pairs[arrays.run_edges(pairs)[:-1]], 1 << 32)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, arrays.SLICE_BYTES // 2):
+    for batch in arrays.small_batches(batches, _SLICE_BYTES):
         words = arrays.Words.folded(batch["text"])
         terms, numbers = np.unique(_terms(words.vocabulary), return_inverse=True)
         terms = _with_repeats(terms)
@@ -213,9 +237,12 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counts).filter(counts["texts"] > 0)
 
 
-def _bitmaps(terms: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
-        present = np.zeros((len(batch), len(terms)), dtype=bool)
-        present[_features(batch["text"], terms)] = True
+def _bitmaps(
+    terms: np.ndarray, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    numbers = np.arange(len(terms) + buckets)
+    for batch in arrays.small_batches(batches, _SLICE_BYTES):
+        present = np.zeros((len(batch), len(numbers)), dtype=bool)
+        present[_features(batch["text"], terms, numbers)] = True
         bitmaps = pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
         yield pa.record_batch({"toxic": batch["toxic"], "bitmap": bitmaps})

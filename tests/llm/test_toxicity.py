@@ -50,6 +50,16 @@ def test_pairs_are_learned_that_single_weights_cannot_express(spark):
     assert accuracy(Training(factor_penalty=1e9)) < 0.65
 
 
+def test_pairs_are_learned_from_terms_that_screening_passes_over(spark):
+    # The filler is in every text, so its terms take all the places of the commonest ones.
+    filler = " alphabetical bravissimo charleston deltaplane"
+    seen, unseen = paired_corpus(range(1500)), paired_corpus(range(2000, 2400))
+    docs, new = (documents(spark, [(r[0], r[1] + filler) for r in rows]) for rows in (seen, unseen))
+    model = fit_toxicity(docs, labels(spark, [row[::2] for row in seen]), features=16)
+    scores = dict(score_toxicity(new, model).collect())
+    assert np.mean([(scores[doc_id] >= 0.7) == toxic for doc_id, _, toxic in unseen]) > 0.97
+
+
 def test_a_term_said_again_differs_from_one_said_once(spark):
     # "grub" is a made-up insult that is harmless when said once.
     rows = [(i, f"grub {prose(i, 30)}" + " Grub!" * (i % 4 == 0)) for i in range(400)]
