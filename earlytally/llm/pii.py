@@ -19,6 +19,8 @@ LEARNED = "identifier"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 _CONTEXT_CHARS = 48
+# A shorter value, such as "42", is the same instance only between the same words.
+_UNMISTAKABLE_CHARS = 6
 
 
 class Kind(NamedTuple):
@@ -48,10 +50,6 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
-def _could_identify(value: Column) -> Column:
-    return (F.length(value) >= 6) & (F.length(_digits(value)) >= 3)
-
-
 # The look-behinds and possessive repeats change no match. They keep a search of a long run of
 # letters or digits from taking quadratic time or overflowing the stack.
 BASE_KINDS = (
@@ -65,13 +63,28 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
 
-# What a learned pattern may extract: runs of letters and digits, joined by single marks.
-_CANDIDATE = Kind(
-    LEARNED,
-    r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][._/-])(?:[A-Za-z]++[._/-]?+)*+[0-9](?:[._/-]?+[A-Za-z0-9])*+",
-    _could_identify,
+# Only letters that have a case, since scripts without one often put no space before a number.
+_ALNUM = r"[0-9\p{LC}]"
+_TOKEN_START = rf"(?<!{_ALNUM})(?<!{_ALNUM}[._/-])"
+_DIGIT_GROUP = (
+    r"(?:\(\+?[0-9]++\)"
+    r"|(?![0-9]++(?:\.[0-9]++){3})[0-9](?:[./-]?+[0-9])*+(?!@|(?:_++|[./-])?+[0-9\p{LC}]))"
+)
+
+# What a learned pattern may extract. A token is runs of letters and digits, joined by marks, that a
+# digit, an underscore, a dot or a leading @ sets apart from a plain word.
+_TOKEN = Kind(
+    "token",
+    rf"{_TOKEN_START}(?:@_*+|(?={_ALNUM})(?=(?:\p{{LC}}++[/-]?+)*+(?:[0-9]|(?:_++|\.){_ALNUM})))"
+    rf"{_ALNUM}(?:(?:_++|[./-])?+{_ALNUM})*+",
+    F.isnotnull,
+)
+_DIGIT_GROUPS = Kind(
+    "digit groups",
+    rf"(?=[0-9(+]){_TOKEN_START}\+?{_DIGIT_GROUP}(?:\h*+(?:[/-]\h*+)?+{_DIGIT_GROUP})++",
+    F.isnotnull,
 )
-_KINDS = (*BASE_KINDS, _CANDIDATE)
+_KINDS = (*BASE_KINDS, _TOKEN, _DIGIT_GROUPS)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +120,15 @@ def find_personal_data(
 
     Positions count code points, and the end is exclusive. Each base kind takes its leftmost matches
     that do not overlap, and drops those that fail its check. Learned spans have the kind
-    `identifier` and never overlap a base span. `seeds` may name more known identifiers in a column
+    `identifier` and never overlap another span. They are tokens with a digit, handles or spaced
+    groups of digits, but no plain words. `seeds` may name more known identifiers in a column
     `value`; case does not count.
 
     Null or empty text has no spans, and a long text is read whole. Repeated rows and null ids get
     their spans like any other, but copies add no evidence. Other columns are ignored, and no rows
     give no rows.
     """
-    names = F.lit([kind.name for kind in _KINDS])
+    names = F.lit([*(kind.name for kind in BASE_KINDS), LEARNED])
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     ranked = F.struct(F.array_position(names, F.col("kind")), span)
     spans = _spans(docs, seeds, trust).groupBy("key")
@@ -162,15 +176,22 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, trust: Trust) -> DataFrame:
     mentions = stage(_mentions(docs))
     known = mentions.where(F.col("kind") != LEARNED).select("instance")
     if seeds is not None:
-        known = known.unionByName(seeds.select(_instance()))
+        named = mentions.join(seeds.select(_value_hash()), "value_hash", "left_semi")
+        known = known.unionByName(named.select("instance"))
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance")
-    return mentions.join(expand_seeds(edges, known, trust), "instance").select(
-        "key", "kind", "start", "end", F.col("confidence").cast("double")
+    # Digit groups and a token among them may both be found; the longer span stands for the two.
+    longest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
+    covered = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        mentions.join(expand_seeds(edges, known, trust), "instance")
+        .withColumn("covered", F.coalesce(covered, F.lit(0)))
+        .where((F.col("kind") != LEARNED) | (F.col("end") > F.col("covered")))
+        .select("key", "kind", "start", "end", F.col("confidence").cast("double"))
     )
 
 
-def _instance() -> Column:
-    return F.xxhash64(F.lower("value")).alias("instance")
+def _value_hash() -> Column:
+    return F.xxhash64(F.lower("value")).alias("value_hash")
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -178,10 +199,14 @@ def _mentions(docs: DataFrame) -> DataFrame:
     of_kind = Window.partitionBy("key", "kind").orderBy("number")
     by_start = Window.partitionBy("key").orderBy("start")
     backwards = Window.partitionBy("key").orderBy(F.desc("start"))
-    is_base = F.col("kind") != LEARNED
+    is_base = F.col("kind").isin([kind.name for kind in BASE_KINDS])
     overlaps_base = (F.max(F.when(is_base, F.col("end"))).over(by_start) > F.col("start")) | (
         F.min(F.when(is_base, F.col("start"))).over(backwards) < F.col("end")
     )
+    is_short = (F.col("kind") == _TOKEN.name) & (F.col("length") < _UNMISTAKABLE_CHARS)
+    groups_end = F.max(F.when(F.col("kind") == _DIGIT_GROUPS.name, F.col("end"))).over(by_start)
+    is_fragment = is_short & (groups_end >= F.col("end"))
+    instance = F.when(is_base | (F.col("length") >= _UNMISTAKABLE_CHARS), F.col("value_hash"))
     return (
         _matches(docs)
         .distinct()
@@ -189,9 +214,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
         .where("is_valid")
-        .withColumn("wanted", is_base | ~F.coalesce(overlaps_base, F.lit(False)))
+        .withColumn("wanted", is_base | ~F.coalesce(overlaps_base | is_fragment, F.lit(False)))
         .where("wanted")
-        .select("key", "kind", "start", "end", "instance", "patterns")
+        .withColumn("instance", instance.otherwise(F.xxhash64("value_hash", "patterns")))
+        .withColumn("kind", F.when(is_base, F.col("kind")).otherwise(LEARNED))
+        .select("key", "kind", "start", "end", "value_hash", "instance", "patterns")
     )
 
 
@@ -208,7 +235,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     checks = [F.when(F.col("kind") == kind.name, kind.is_valid(F.col("value"))) for kind in _KINDS]
     return (
         texts_of(docs)
-        .where(F.col("text").rlike("[0-9@]"))
+        .where(F.col("text").rlike(r"[0-9@_]|\.\p{LC}"))
         .select(document_key().alias("key"), "text")
         .select("key", F.inline(F.array(*searches)))
         .withColumn("after", F.slice("before", 2, F.size("value")))
@@ -222,7 +249,7 @@ def _matches(docs: DataFrame) -> DataFrame:
             F.length("before").alias("gap"),
             F.length("value").alias("length"),
             F.coalesce(*checks).alias("is_valid"),
-            _instance(),
+            _value_hash(),
             _patterns().alias("patterns"),
         )
     )

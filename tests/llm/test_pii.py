@@ -88,6 +88,23 @@ def test_patterns_of_seeds_find_unseen_identifiers(spark):
     assert found[119] == [("identifier", 18, 24)]
 
 
+def test_trusted_patterns_extract_handles_and_spaced_digits_whole(spark):
+    # The handles and numbers are made up for the test.
+    handles = ["jdoe_42", "@jdoe", "jörg_doe", "jane.doe"]
+    numbers = ["030 555 0199", "(030) 555-0199", "42"]
+    cases = {f"Reach me at {value}.": "Reach me at [IDENTIFIER]." for value in handles}
+    cases |= {f"Tel: {value}, thanks": "Tel: [IDENTIFIER], thanks" for value in numbers}
+    cases |= {
+        "ask JDOE_42 now": "ask [IDENTIFIER] now",
+        "Tel: 5550199 12": "Tel: [IDENTIFIER]",
+        "Tel: 030 555 0188 10.0.0.1": "Tel: [IDENTIFIER] [IP]",
+    }
+    cases |= {text: text for text in ("see page 42", "sold 120 000 units", "call snake_case")}
+    rows = [(100 + i, f"reach me at u{i}@example.com Tel: +49 30 555 01{i:02d}") for i in range(60)]
+    masked = mask_personal_data(documents(spark, rows + list(enumerate(cases)))).collect()
+    assert {r.doc_id: r.text for r in masked if r.doc_id < 100} == dict(enumerate(cases.values()))
+
+
 def test_masking_changes_the_spans_alone(spark):
     rows = [(1, "🙂 a@b.cd, é 10.0.0.1"), (2, "+4111 1111 1111 1111 x 10.0.0.1@b.cd!")]
     docs = documents(spark, rows + rows[:1] + [(3, None), (4, "clean 4.0"), (5, "")])
