refresh_from_maintained_list: merge only what a morning adds

Symptom: Every morning merged both logs from their start again and fetched stored rows that could not matter.
Evidence: On 0.06 GB the ballot log was scanned 9 times and the voter updates 13 times, and the master records were shuffled for lookups that they always lose.
Fix: Split each log by morning in one pass, skip empty merges, leave the master records out of lookups and their range shuffle, and choose a large batch's key filter in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2096 -> 1316 s, shuffle 7.42 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.89 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5228 -> 4325 s, shuffle 52.12 -> 31.55 GB, spill 0.00 -> 0.00 GB, read 29.12 -> 18.47 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1534 -> 1361 s, shuffle 7.23 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from earlytally.operators.small import literal_frame
 from earlytally.plans.changes import still_present
 from earlytally.plans.elections import NoElectionError
 from earlytally.schemas import BALLOTS, MOMENT, schema_of
-from earlytally.scratch import output_folder
+from earlytally.scratch import output_folder, shared_folder, stage_parts
 from earlytally.sources.folder import read_tables
 from earlytally.storage.documents import FIELDS_SCHEMA
+from earlytally.storage.files import Files
 from earlytally.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,34 +51,86 @@ def refresh_from_maintained_list(
     """
     out_dir = output_folder(spark, out_dir, "maintained")
     load_ballot_export(spark, data_dir, out_dir=f"{out_dir}/exports")
-    runs = []
-    for number, now in enumerate(sorted(mornings), start=1):
-        record = Table(spark, f"{out_dir}/mornings/{now:%Y%m%dT%H%M%S}", FIELDS_SCHEMA)
-        if not record.exists():
-            record.replace(_run_morning(spark, data_dir, out_dir, now, source, ignore_case))
-        runs.append(record.read().select(F.lit(number).alias("run_no"), "*"))
+    mornings = sorted(mornings)
+    # Mornings within one second share a record, so only the first of them is run.
+    firsts = [next(alike) for _, alike in groupby(mornings, lambda now: now.replace(microsecond=0))]
+    due = [now for now in firsts if not _open_record(spark, out_dir, now).exists()]
+    if due:
+        _run_mornings(spark, data_dir, out_dir, due, source, ignore_case)
+    runs = [
+        _open_record(spark, out_dir, now).read().select(F.lit(number).alias("run_no"), "*")
+        for number, now in enumerate(mornings, start=1)
+    ]
     return reduce(DataFrame.unionByName, runs)
 
 
-def _run_morning(
-    spark: SparkSession, data_dir: str, out_dir: str, now: datetime, source: str, ignore_case: bool
-) -> DataFrame:
-    """Merges all that is known by `now` and publishes. Merging a change again does nothing."""
+def _open_record(spark: SparkSession, out_dir: str, now: datetime) -> Table:
+    return Table(spark, f"{out_dir}/mornings/{now:%Y%m%dT%H%M%S}", FIELDS_SCHEMA)
+
+
+def _run_mornings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    mornings: Sequence[datetime],
+    source: str,
+    ignore_case: bool,
+) -> None:
+    """Runs and records the mornings in turn, from one pass over each log."""
     changes, voters, updates, localities, calendar = read_tables(
         spark, data_dir, "ballot_changes", "voters", "voter_updates", "localities", "elections"
     )
+    with Files(spark).staging_folder(shared_folder(spark)) as scratch:
+        news = side_by_side(
+            spark,
+            lambda: _by_morning(changes, "arrived_at", mornings, scratch),
+            lambda: _by_morning(updates, "changed_at", mornings, scratch),
+        )
+        for now, new_changes, new_updates in zip(mornings, *news, strict=True):
+            edition = Edition(now, source=source, calendar=calendar, ignore_case=ignore_case)
+            fields = _run_morning(new_changes, voters, new_updates, localities, out_dir, edition)
+            _open_record(spark, out_dir, now).replace(fields)
+
+
+def _by_morning(
+    entries: DataFrame, time: str, mornings: Sequence[datetime], scratch: str
+) -> list[DataFrame]:
+    """For each morning, the entries of a log that it knows and the one before it did not.
+
+    The first gets all that it knows, since older entries may have landed after an earlier run.
+    """
+    known = [F.col(time) <= moment(now) for now in mornings]
+    entries = entries.where(known[-1])
+    if len(mornings) == 1:
+        return [entries]
+    first_known = F.coalesce(*[F.when(is_known, place) for place, is_known in enumerate(known)])
+    return stage_parts(entries, first_known, len(mornings), scratch)
+
+
+def _run_morning(
+    changes: DataFrame,
+    voters: DataFrame,
+    updates: DataFrame,
+    localities: DataFrame,
+    out_dir: str,
+    edition: Edition,
+) -> DataFrame:
+    """Merges a morning's changes and updates and publishes. Merging one again does nothing."""
+    spark, now = changes.sparkSession, edition.now
     _advance_clock(Table(spark, f"{out_dir}/clock", schema_of(now=MOMENT)), now)
-    changes = changes.where(F.col("arrived_at") <= moment(now))
-    updates = updates.where(F.col("changed_at") <= moment(now))
     records = open_ballot_records(spark, f"{out_dir}/ballot_records")
+
+    def merge_changes() -> None:
+        if not changes.isEmpty():
+            records.append(newer_changes(records, changes))
+
     _, voter_file = side_by_side(
         spark,
-        lambda: records.append(newer_changes(records, changes)),
-        lambda: merge_voter_updates(voters, updates, f"{out_dir}/voter_file"),
+        merge_changes,
+        lambda: merge_voter_updates(voters, updates, f"{out_dir}/voter_file", dated=True),
     )
     exported = ExportTables(spark, f"{out_dir}/exports").ballots.read().select(*BALLOTS.names)
     ballots = exported.unionByName(still_present(records.read()).select(*BALLOTS.names))
-    edition = Edition(now, source=source, calendar=calendar, ignore_case=ignore_case)
     try:
         publish_dashboard(ballots, voter_file, localities, f"{out_dir}/site", edition)
     except NoElectionError:

@@ -1,6 +1,6 @@
 """The stored voter file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlytally.functions.changes import latest_first
@@ -39,30 +39,44 @@ def upsert_voter_file(
     return merge_voter_updates(voters, updates, output_folder(spark, out_dir, "voter-file"))
 
 
-def merge_voter_updates(voters: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
-    """The voter file in `out_dir` after these updates. `voters` is read on first use only."""
-    spark = voters.sparkSession
-    stored = open_voter_file(voters, f"{out_dir}/voters")
-    stored.append(newer_updates(stored, updates))
+def merge_voter_updates(
+    voters: DataFrame, updates: DataFrame, out_dir: str, *, dated: bool = False
+) -> DataFrame:
+    """The voter file in `out_dir` after these updates. `voters` is read on first use only.
 
+    Set `dated` if every update has a `changed_at`. The master records have none and so always
+    lose: they are then neither looked up nor laid out for lookups.
+    """
+    spark = voters.sparkSession
+    stored = open_voter_file(voters, f"{out_dir}/voters", for_lookups=not dated)
     set_aside = KeyedTable(spark, f"{out_dir}/updates_without_id", VOTER_UPDATES, ["update_id"])
-    set_aside.append(updates.where(F.isnull("state_file_id")).distinct())
+    if not updates.isEmpty():
+        stored.append(newer_updates(stored, updates, dated=dated))
+        set_aside.append(updates.where(F.isnull("state_file_id")).distinct())
     return still_present(stored.read()).selectExpr(*VOTERS.names, "update_id AS last_update_id")
 
 
-def open_voter_file(voters: DataFrame, path: str) -> KeyedTable:
+def open_voter_file(voters: DataFrame, path: str, *, for_lookups: bool = True) -> KeyedTable:
     """The table of each voter's latest update, which starts out as the master records.
 
     Removals stay in it, so that an older update that arrives late cannot bring a voter back.
+    `for_lookups` gives each file of master records its own range of ids, at one more shuffle.
     """
     table = KeyedTable(voters.sparkSession, path, VOTER_UPDATES, ["state_file_id"])
     if not table.exists():
         no_update = {f.name: F.lit(None).cast(f.dataType) for f in VOTER_UPDATES if f not in VOTERS}
-        table.replace(master_records(voters).withColumns(no_update))
+        write = table.replace if for_lookups else table.append
+        write(master_records(voters).withColumns(no_update))
     return table
 
 
-def newer_updates(stored: KeyedTable, updates: DataFrame) -> DataFrame:
-    """Each voter's latest update, if it is later than the stored one."""
+def newer_updates(stored: KeyedTable, updates: DataFrame, *, dated: bool = False) -> DataFrame:
+    """Each voter's latest update, if it is later than the stored one.
+
+    `dated` updates can lose only to stored rows that have a `changed_at` too.
+    """
     usable = usable_updates(updates)
-    return improvements(usable, stored.rows_for(usable), stored.keys, latest_first("update_id"))
+    # Version 1 is all master records. Spark skips files by a number, but not by a local time.
+    updated = (F.col("_version") > 1) & F.isnotnull("changed_at")
+    held = stored.rows_for(usable, among=updated if dated else None)
+    return improvements(usable, held, stored.keys, latest_first("update_id"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _NAMED_VALUES = 500
 # Spark hands Parquet a longer IN list as a mere range.
 _VALUES_PER_LIST = 10
+# So many rows mostly hold all values of a batch, or else show that they are too many to name.
+_FIRST_ROWS = 4 * _NAMED_VALUES
 
 
 def join_null_safe(
@@ -45,7 +47,10 @@ def overlay(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame
 def _covering(batch: DataFrame, key: str) -> Column:
     """A condition of bounded size that holds for every value of `key` in the batch."""
     column = F.col(key)
-    values = [value for (value,) in batch.select(key).distinct().take(_NAMED_VALUES + 1)]
+    rows = batch.select(key).take(_FIRST_ROWS)
+    if len(rows) == _FIRST_ROWS and len(set(rows)) <= _NAMED_VALUES:
+        rows = batch.select(key).distinct().take(_NAMED_VALUES + 1)
+    values = [value for (value,) in dict.fromkeys(rows)]
     if len(values) > _NAMED_VALUES:
         low, high, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(column.isNull())).first()
         parts = [column.between(low, high)]

@@ -4,7 +4,7 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from earlytally.storage.files import Files
 
@@ -58,3 +58,13 @@ def stage(rows: DataFrame, parent: str | None = None) -> DataFrame:
     folder = f"{parent}/rows-{uuid.uuid4().hex}"
     rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_parts(rows: DataFrame, part: Column, count: int, parent: str) -> list[DataFrame]:
+    """Stages `rows` in one pass as `count` frames; `part` numbers each row's frame from 0."""
+    folder = f"{parent}/parts-{uuid.uuid4().hex}"
+    numbered = rows.withColumn("staged_part", part)
+    writer = numbered.write.option("parquet.compression.codec.zstd.level", 1)
+    writer.parquet(folder, partitionBy="staged_part", compression="zstd")
+    staged = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return [staged.where(f"staged_part = {number}").drop("staged_part") for number in range(count)]

@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -211,11 +211,18 @@ class KeyedTable(Table):
         """The rows as they are now; later writes do not change the frame."""
         return self._newest(super().read())
 
-    def rows_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose key, or its leading columns `keys`, occurs in a staged batch."""
+    def rows_for(
+        self, batch: DataFrame, keys: Sequence[str] | None = None, among: Column | None = None
+    ) -> DataFrame:
+        """The rows whose key, or its leading columns `keys`, occurs in a staged batch.
+
+        `among` filters the scan, and may name the `_version` that wrote a row. If it passes a row,
+        it must pass that key's later rows too.
+        """
         if not self.exists():
             return self.read()
-        return self._newest(with_keys_in(super().read(), batch, keys or self.keys))
+        rows = super().read() if among is None else super().read().where(among)
+        return self._newest(with_keys_in(rows, batch, keys or self.keys))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Inserts or replaces one row per key."""
