@@ -21,13 +21,13 @@ from earlytally.functions.ballots import names_election
 from earlytally.functions.dates import iso_date
 from earlytally.functions.text import folder_name
 from earlytally.operators.parallel import side_by_side
-from earlytally.plans.ballots import kept_records
+from earlytally.plans.ballots import gathered_by_voter, kept_records
 from earlytally.plans.elections import NoElectionError, choose_election, of_election
 from earlytally.plans.tally import condensed, tally_ballots
 from earlytally.reports.daily import count_days
 from earlytally.reports.precincts import PRECINCT, count_precincts, sum_counties, sum_state
 from earlytally.rules import STANDARD_RULES, Rules
-from earlytally.scratch import materialize, output_folder
+from earlytally.scratch import materialize, output_folder, shared_folder, stage
 from earlytally.sources.folder import read_tables
 from earlytally.storage.documents import array_lines, whole_object, write_lines
 from earlytally.storage.files import Files
@@ -109,10 +109,10 @@ def publish_election_dashboards(
     if election is not None:
         ballots = of_election(ballots, choose_election(ballots, election))
     named = ballots.where(names_election()).select(*_BY).distinct().join(calendar, _BY, "left")
-    named, tally = side_by_side(
+    named, (precincts, votes) = side_by_side(
         spark,
         lambda: materialize(named.withColumn("folder", folder_name("election_name"))),
-        lambda: materialize(condensed(tally_ballots(kept_records(ballots), voters, _BY))),
+        lambda: _count_elections(ballots, voters, localities),
     )
     if named.isEmpty():
         raise NoElectionError
@@ -120,7 +120,7 @@ def publish_election_dashboards(
     out_dir = output_folder(spark, out_dir, "election-dashboards")
     mark_public(spark, out_dir)
     with Files(spark).staging_folder(out_dir) as staging:
-        lines = _dashboard_lines(named, tally, localities, now, source)
+        lines = _dashboard_lines(named, precincts, votes, now, source)
         staged = write_lines(lines, f"{staging}/parts")
         folders = sorted({name.rpartition(".")[0] for name in staged})
         for folder in folders:
@@ -130,8 +130,28 @@ def publish_election_dashboards(
     return named.select("folder", *_BY).join(fields, "folder").drop("folder")
 
 
+def _count_elections(
+    ballots: DataFrame, voters: DataFrame, localities: DataFrame
+) -> list[DataFrame]:
+    """Every election's precinct report, and its tally of votes by day, channel and party.
+
+    Places and days are summed apart. Together they have nearly as many combinations as a task
+    has ballots, so hardly any rows would merge before the shuffle.
+    """
+    spark = ballots.sparkSession
+    kept = kept_records(gathered_by_voter(ballots))
+    with Files(spark).staging_folder(shared_folder(spark)) as scratch:
+        tally = stage(tally_ballots(kept, voters, _BY), scratch)
+        votes = tally.where("voted").drop("locality_name", "county_name", "precinct_name")
+        return side_by_side(
+            spark,
+            lambda: materialize(count_precincts(tally, localities, _BY)),
+            lambda: materialize(condensed(votes)),
+        )
+
+
 def _dashboard_lines(
-    elections: DataFrame, tally: DataFrame, localities: DataFrame, now: datetime, source: str
+    elections: DataFrame, precincts: DataFrame, votes: DataFrame, now: datetime, source: str
 ) -> DataFrame:
     """The lines of all five files of every election, named ``<folder>.<document>``."""
 
@@ -147,8 +167,7 @@ def _dashboard_lines(
         empty = single(document, elections.join(rows, _BY, "left_anti"), F.lit("[]"))
         return array_lines(rows, name(document), place, rows.drop(*_BY).columns).unionByName(empty)
 
-    precincts = materialize(count_precincts(tally, localities, _BY))
-    days = count_days(tally.join(elections, _BY), F.col("start_date"), now.date(), _BY)
+    days = count_days(votes.join(elections, _BY), F.col("start_date"), now.date(), _BY)
     summaries = elections.select(*_BY).join(sum_state(precincts, _BY), _BY, "left").fillna(0)
     metadata = {
         "last_updated": F.lit(f"{now:%Y-%m-%d %H:%M}"),
