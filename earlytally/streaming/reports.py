stream_county_report_two_feeds: rank a batch's voter updates once

Symptom: Every batch scanned both feeds five times and ranked its voter updates three times.
Evidence: No filter reaches the scans of a batch, so each of the four uses of the voter updates also read the whole ballot log: 1.03M rows each time, for 0.17M updates.
Fix: Stage the batch's usable voter updates, and those that beat the stored ones, until the batch ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 786 s, shuffle 3.92 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.93 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2501 -> 2624 s, shuffle 23.97 -> 20.91 GB, spill 0.00 -> 0.00 GB, read 18.72 -> 12.30 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 602 -> 795 s, shuffle 3.84 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.88 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -123,14 +123,18 @@ def stream_county_report_two_feeds(
     def update(batch: Batch) -> None:
         from_log = F.col("is_ballot_change")
         changes, per_voter = records.news(batch.rows.where(from_log), batch)
+        # No filter reaches the scans of a batch, so each use of its rows reads both feeds whole.
         arrived = usable_updates(batch.rows.where(~from_log))
+        arrived = batch.stage(arrived.select(*voter_file.schema.names))
         touched = batch.stage(per_voter.select(*VOTER).union(arrived.select("state_file_id")))
         old_records, old_voters = side_by_side(
             spark,
             lambda: batch.fetch(records.by_voter, touched, VOTER),
             lambda: batch.fetch(voter_file, touched.toDF("state_file_id"), voter_file.keys),
         )
-        updates = improvements(arrived, old_voters, voter_file.keys, latest_first("update_id"))
+        updates = batch.stage(
+            improvements(arrived, old_voters, voter_file.keys, latest_first("update_id"))
+        )
         new_records = overlay(old_records, per_voter, records.by_voter.keys)
         new_voters = overlay(old_voters, updates, voter_file.keys)
         change = net_change(
