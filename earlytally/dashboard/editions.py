@@ -111,7 +111,8 @@ def publish_election_dashboards(
     named = ballots.where(names_election()).select(*_BY).distinct().join(calendar, _BY, "left")
     named, (precincts, votes) = side_by_side(
         spark,
-        lambda: materialize(named.withColumn("folder", folder_name("election_name"))),
+        # Staged, so that Spark knows its size before it would shuffle what is joined to it.
+        lambda: stage(named.withColumn("folder", folder_name("election_name"))),
         lambda: _count_elections(ballots, voters, localities),
     )
     if named.isEmpty():

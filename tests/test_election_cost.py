@@ -60,3 +60,12 @@ def test_a_heavy_id_is_reduced_before_it_is_gathered(spark, odd_dir, heavy_keys)
     is_hot = F.col("identification_number") == HOT_ID
     assert_same_rows(gathered.where(is_hot).collect(), kept.where(is_hot).collect())
     assert_same_rows(kept_records(gathered).collect(), kept.collect())
+
+
+def test_fields_are_not_shuffled_to_meet_a_few_election_names(spark, odd_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        fields = publish_election_dashboards(spark, odd_dir)
+        plan = fields._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    names = {row.election_name for row in read_table(spark, odd_dir, "ballots").collect()}
+    assert {row.election_name for row in fields.collect()} == names - {None}
